@@ -83,6 +83,18 @@ def table_summary(df: DataFrame, table: str, converted: bool = True) -> DataFram
     ).select(F.lit(table).alias("table_name"), "entity", "period", "rows", "amount_total", "converted_total")
 
 
+def _settled(frames) -> DataFrame:
+    """Union of summary frames, materialized in a reliable checkpoint.
+
+    A summary read lazily from the tables would break once a later run
+    replaces them; the checkpoint keeps what this run wrote.
+    """
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.checkpoint(eager=True)
+
+
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
     return ledger_errors(inputs.ledger_rows, wb).unionByName(report_errors(inputs.report_rows, wb, trim))
@@ -117,10 +129,7 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
     alert_month = (as_date(as_of) - _dt.timedelta(days=2)).replace(day=1)
     replace_periods(alerts.select("file_path", "entity", "day", "period"), wh.alerts, [alert_month])
     replace_periods(_errors(inputs, months), wh.load_errors, months)
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return _settled(summaries)
 
 
 def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -138,10 +147,7 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
         written = spark.read.parquet(wh.closed(table)).filter(F.col("period") == F.lit(period))
         summaries.append(table_summary(written, table))
     replace_periods(_errors(inputs, [period]), wh.load_errors, [period])
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return _settled(summaries)
 
 
 def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
@@ -162,10 +168,7 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
         written = spark.read.parquet(wh.closed(table)).filter(F.col("period").isin(periods))
         summaries.append(table_summary(written, table, converted=pairs is not None))
     replace_periods(_errors(inputs, periods, trim="from"), wh.load_errors, periods)
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out
+    return _settled(summaries)
 
 
 def backfill_tables(
@@ -244,10 +247,7 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
             spark.read.parquet(path).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("dataset"), "tier", "rows")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return _settled(counts)
 
 
 def _schema(spark, ddl):
