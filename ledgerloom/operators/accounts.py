@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import parse_text_date
 from ledgerloom.functions.text import is_numeric_text, null_sentinel, numeric_text, strip_number
+from ledgerloom.sources.tables import derived_from
 from ledgerloom.sources.workbooks import attach_workbooks, latest_account_files
 
 ACCOUNT_TEXT = (
@@ -29,7 +30,7 @@ def clean_accounts(account_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     rows = attach_workbooks(account_rows.filter(F.col("account_alias").isNotNull()), workbooks)
     stripped = {"account_no": strip_number("account_no"), "phone": strip_number("phone")}
     text = {c: null_sentinel(stripped.get(c, F.col(c))).alias(c) for c in ACCOUNT_TEXT}
-    return rows.select(
+    out = rows.select(
         "entity",
         "file_path",
         "row_no",
@@ -41,9 +42,11 @@ def clean_accounts(account_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
         parse_text_date(null_sentinel("purchase_date")).alias("purchase_date"),
         text["status"], text["card_bank"], text["handler"], text["memo"],
     )
+    # One output row per account row: the listing has one row per file.
+    return derived_from(out, account_rows)
 
 
 def current_accounts(account_rows: DataFrame, workbooks: DataFrame, as_of) -> DataFrame:
     """The account dimension at ``as_of``: clean accounts of the latest workbook per file name."""
     sources = latest_account_files(workbooks, as_of)
-    return clean_accounts(account_rows, sources.select("file_path", "entity", "period"))
+    return clean_accounts(account_rows, derived_from(sources.select("file_path", "entity", "period"), workbooks))

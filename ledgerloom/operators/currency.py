@@ -60,8 +60,8 @@ def with_rates(df: DataFrame, entity_map: DataFrame, fx_rates: DataFrame, rate_m
     Both lookups are small and broadcast after a size check; the fact side is
     never shuffled.
     """
-    foreign = bounded_broadcast(ringgit_entities(entity_map))
-    rates = bounded_broadcast(month_rates(fx_rates), RATE_TABLE_MAX_ROWS)
+    foreign = bounded_broadcast(ringgit_entities(entity_map), bound_by=entity_map)
+    rates = bounded_broadcast(month_rates(fx_rates), RATE_TABLE_MAX_ROWS, bound_by=fx_rates)
     out = df.withColumn("_entity_key", norm_key("entity")).join(foreign, "_entity_key", "left")
     out = out.withColumn("_rate_month", rate_month).join(rates, "_rate_month", "left")
     return out.withColumn("_foreign", F.coalesce(F.col("_foreign"), F.lit(False)))
@@ -154,7 +154,7 @@ def restate_pairs(df, entity_map, fx_rates, columns, pairs) -> DataFrame:
 def previous_month_rate(workbooks: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per loaded period: the month before it and that month's checked ringgit rate."""
     periods = workbooks.select("period").distinct()
-    rates = bounded_broadcast(month_rates(fx_rates), RATE_TABLE_MAX_ROWS)
+    rates = bounded_broadcast(month_rates(fx_rates), RATE_TABLE_MAX_ROWS, bound_by=fx_rates)
     out = periods.withColumn("_rate_month", F.add_months("period", -1)).join(rates, "_rate_month", "left")
     return out.select(
         "period",

@@ -24,7 +24,7 @@ def join_entities(df: DataFrame, entity_map: DataFrame) -> DataFrame:
     dim = entity_map.select(norm_key("entity").alias("_ek"), *ENTITY_ATTRS)
     return (
         df.withColumn("_ek", norm_key("entity"))
-        .join(bounded_broadcast(dim), "_ek", "left")
+        .join(bounded_broadcast(dim, bound_by=entity_map), "_ek", "left")
         .drop("_ek")
     )
 
@@ -36,17 +36,19 @@ def join_subjects(df: DataFrame, subject_map: DataFrame) -> DataFrame:
     )
     return (
         df.withColumn("_sk", norm_key("item"))
-        .join(bounded_broadcast(dim), "_sk", "left")
+        .join(bounded_broadcast(dim, bound_by=subject_map), "_sk", "left")
         .drop("_sk")
     )
 
 
-def account_attributes(accounts: DataFrame, provider_map: DataFrame) -> DataFrame:
-    """The account dimension joined to its provider attributes, keyed by alias and entity.
+def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -> DataFrame:
+    """Left join on (alias, entity) to the account dimension, then to its provider's attributes.
 
-    Both sides are small, so they are joined once before meeting the facts.
+    Adds ``acc_alias``, ``acc_provider``, ``acc_memo``, ``acc_card_bank``,
+    ``provider_code`` and ``bank_tier``.  The provider is the one the matched
+    account names, not the fact's own.  Each side is broadcast after its
+    bound is checked, so the fact side never shuffles.
     """
-    providers = provider_map.select(norm_key("provider_name").alias("_pk"), "provider_code", "bank_tier")
     acc = accounts.select(
         norm_key("account_alias").alias("_ak"),
         norm_key("entity").alias("_aek"),
@@ -54,15 +56,12 @@ def account_attributes(accounts: DataFrame, provider_map: DataFrame) -> DataFram
         F.col("provider_name").alias("acc_provider"),
         F.col("memo").alias("acc_memo"),
         F.col("card_bank").alias("acc_card_bank"),
-        norm_key("provider_name").alias("_pk"),
     )
-    return acc.join(bounded_broadcast(providers), "_pk", "left").drop("_pk")
-
-
-def join_accounts(df: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Left join on (alias, entity) to :func:`account_attributes`."""
+    providers = provider_map.select(norm_key("provider_name").alias("_pk"), "provider_code", "bank_tier")
     keyed = df.withColumn("_ak", norm_key("account_alias")).withColumn("_aek", norm_key("entity"))
-    return keyed.join(bounded_broadcast(attrs), ["_ak", "_aek"], "left").drop("_ak", "_aek")
+    out = keyed.join(bounded_broadcast(acc, bound_by=accounts), ["_ak", "_aek"], "left").drop("_ak", "_aek")
+    out = out.withColumn("_pk", norm_key("acc_provider"))
+    return out.join(bounded_broadcast(providers, bound_by=provider_map), "_pk", "left").drop("_pk")
 
 
 def week_bounds(days: DataFrame, keys=("tier",), by_year: bool = False) -> DataFrame:

@@ -31,8 +31,6 @@ from ledgerloom.functions.text import (
     integer_text,
     is_numeric_text,
     numeric_text,
-    part,
-    part_count,
     without_commas,
 )
 from ledgerloom.sources.workbooks import attach_workbooks
@@ -60,43 +58,52 @@ _SHORT_PATTERN = "|".join(SHORT_MEMO_SUBJECTS)
 def _typed(rows: DataFrame) -> DataFrame:
     """Typed ledger columns plus the expense parse of every row.
 
-    One projection computes everything, including ``_reject``: the load-error
-    reason of a structured expense row, NULL for a good row.
+    The memo is upper-cased and split once in a first projection and the
+    parsed fields read that array, so the split is not repeated per field.
+    ``_reject`` is the load-error reason of a structured expense row, NULL
+    for a good row.
     """
-    d = F.to_date("txn_date")
-    is_expense = F.col("sheet") == EXPENSE_SHEET
-    structured = is_expense & (d >= F.lit(EXPENSE_CUTOVER))
-    short = F.col("subject_l3").rlike(_SHORT_PATTERN)
-    memo_u = F.upper("memo")
-
-    # Parts of the upper-cased memo, long and short layouts.
-    long_note = part(memo_u, "/", 5)
-    short_note = part(memo_u, "/", 2)
-    star_note = without_commas(long_note)
-    has_star = F.coalesce(long_note.contains("*"), F.lit(False))
-    star_ok = has_star & (part_count(long_note, r"\*") >= 3)
-
-    is_long = structured & ~short
-    is_short = structured & short
-
-    reject = (
-        F.when(structured & F.col("subject_l3").isNull(), "expense_no_subject")
-        .when(is_short & F.col("memo").isNull(), "expense_no_memo")
-        .when(is_long & has_star & ~star_ok, "note_one_star")
+    c = F.col
+    staged = rows.select(
+        "*",
+        F.to_date("txn_date").alias("_d"),
+        F.upper("memo").alias("_mu"),
+        F.split(F.upper("memo"), "/").alias("_mp"),
+        F.coalesce(F.col("subject_l3").rlike(_SHORT_PATTERN), F.lit(False)).alias("_short"),
+    )
+    staged = staged.select(
+        "*",
+        ((c("sheet") == EXPENSE_SHEET) & (c("_d") >= F.lit(EXPENSE_CUTOVER))).alias("_structured"),
+        F.get(c("_mp"), 5).alias("_lnote"),
     )
+    staged = staged.select(
+        "*",
+        (c("_structured") & ~c("_short")).alias("_long"),
+        (c("_structured") & c("_short")).alias("_shortl"),
+        F.split(without_commas(c("_lnote")), r"\*").alias("_sp"),
+        F.coalesce(c("_lnote").contains("*"), F.lit(False)).alias("_star"),
+    )
+    is_long, is_short, structured = c("_long"), c("_shortl"), c("_structured")
+    star_ok = c("_star") & (F.size(c("_sp")) >= 3)
+    mp = c("_mp")
 
-    def long_only(c):
-        return F.when(is_long, c)
+    def long_only(x):
+        return F.when(is_long, x)
 
-    currency_part = part(star_note, r"\*", 1)
-    return rows.select(
+    reject = (
+        F.when(structured & c("subject_l3").isNull(), "expense_no_subject")
+        .when(is_short & c("memo").isNull(), "expense_no_memo")
+        .when(is_long & c("_star") & ~star_ok, "note_one_star")
+    )
+    foreign = is_long & star_ok
+    return staged.select(
         "file_path",
         "sheet",
         "row_no",
         "entity",
         "period",
         "serial_no",
-        d.alias("txn_date"),
+        c("_d").alias("txn_date"),
         "subject_l1",
         "subject_l2",
         "subject_l3",
@@ -109,20 +116,20 @@ def _typed(rows: DataFrame) -> DataFrame:
         "other_card",
         "txn_type",
         "handler",
-        F.when(structured, memo_u).otherwise(F.col("memo")).alias("memo"),
-        F.when(is_long, part(memo_u, "/", 0)).when(is_short, part(memo_u, "/", 0)).alias("subject_l4"),
-        long_only(comma_number(part(memo_u, "/", 1))).alias("quantity"),
-        long_only(comma_number(part(memo_u, "/", 2))).alias("unit_price"),
-        long_only(comma_number(part(memo_u, "/", 3))).alias("duration"),
-        F.when(is_long, part(memo_u, "/", 4)).when(is_short, part(memo_u, "/", 1)).alias("counterparty"),
-        F.when(is_long, long_note).when(is_short, short_note).alias("note"),
-        long_only(F.when(long_note.contains(PREPAID_WORD), F.lit("Y"))).alias("prepaid"),
-        long_only(F.when(long_note.contains(PACKAGE_WORD), F.lit("Y"))).alias("package"),
-        F.when(is_long & star_ok, F.regexp_replace(currency_part, r"[\p{Nd}()+?:.]", "")).alias("currency"),
-        F.when(is_long & star_ok, first_unsigned_number(currency_part, MONEY)).alias("foreign_amount"),
-        F.when(is_long & star_ok, first_unsigned_number(part(star_note, r"\*", 2), MEMO_RATE)).alias("memo_rate"),
+        F.when(structured, c("_mu")).otherwise(c("memo")).alias("memo"),
+        F.when(is_long | is_short, F.get(mp, 0)).alias("subject_l4"),
+        long_only(comma_number(F.get(mp, 1))).alias("quantity"),
+        long_only(comma_number(F.get(mp, 2))).alias("unit_price"),
+        long_only(comma_number(F.get(mp, 3))).alias("duration"),
+        F.when(is_long, F.get(mp, 4)).when(is_short, F.get(mp, 1)).alias("counterparty"),
+        F.when(is_long, c("_lnote")).when(is_short, F.get(mp, 2)).alias("note"),
+        long_only(F.when(c("_lnote").contains(PREPAID_WORD), F.lit("Y"))).alias("prepaid"),
+        long_only(F.when(c("_lnote").contains(PACKAGE_WORD), F.lit("Y"))).alias("package"),
+        F.when(foreign, F.regexp_replace(F.get(c("_sp"), 1), r"[\p{Nd}()+?:.]", "")).alias("currency"),
+        F.when(foreign, first_unsigned_number(F.get(c("_sp"), 1), MONEY)).alias("foreign_amount"),
+        F.when(foreign, first_unsigned_number(F.get(c("_sp"), 2), MEMO_RATE)).alias("memo_rate"),
         reject.alias("_reject"),
-        (is_expense & d.isNull()).alias("_undated_expense"),
+        ((c("sheet") == EXPENSE_SHEET) & c("_d").isNull()).alias("_undated_expense"),
     )
 
 

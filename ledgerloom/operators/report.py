@@ -20,7 +20,7 @@ from ledgerloom.constants import (
 )
 from ledgerloom.functions.dates import as_date, day_header_text, is_day_header, parse_day_header
 from ledgerloom.functions.text import numeric_text
-from ledgerloom.sources.tables import bounded_broadcast
+from ledgerloom.sources.tables import bounded_broadcast, derived_from
 
 MARKER_COLUMNS = {
     PROFIT_MARKER: "profit_row",
@@ -59,7 +59,8 @@ def sheet_frame(report_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     (much larger) report rows.
     """
     markers = marker_rows(report_rows)
-    return workbooks.select("file_path", "entity", "period").join(markers, "file_path", "inner")
+    out = workbooks.select("file_path", "entity", "period").join(markers, "file_path", "inner")
+    return derived_from(out, workbooks)
 
 
 def keep_rows(trim) -> F.Column:
@@ -132,14 +133,14 @@ def reshape_daily_report(
 
 def cutoff_days(report_rows: DataFrame, workbooks: DataFrame, cutoff) -> DataFrame:
     """Cells kept by the cutoff, per report row of discovered workbooks (no trim)."""
-    rows = report_rows.join(bounded_broadcast(workbooks.select("file_path")), "file_path", "inner")
+    rows = report_rows.join(bounded_broadcast(workbooks.select("file_path"), bound_by=workbooks), "file_path", "inner")
     rows = rows.withColumn("cells", cut_cells(F.col("cells"), cutoff))
     return cells_long(rows).select("file_path", "row_no", "col_no", "header")
 
 
 def unpivot_days(report_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Every cell of every report row, header unchecked, value as typed and parsed."""
-    rows = report_rows.join(bounded_broadcast(workbooks.select("file_path")), "file_path", "inner")
+    rows = report_rows.join(bounded_broadcast(workbooks.select("file_path"), bound_by=workbooks), "file_path", "inner")
     return cells_long(rows).select(
         "file_path", "row_no", "col_no", "item", "header", "value",
         numeric_text("value").alias("amount"),
@@ -165,7 +166,7 @@ def zero_profit_alerts(report_rows: DataFrame, workbooks: DataFrame, as_of) -> D
 
     day = as_date(as_of) - _dt.timedelta(days=2)
     period = day.replace(day=1)
-    current = workbooks.filter(F.col("period") == F.lit(period))
+    current = derived_from(workbooks.filter(F.col("period") == F.lit(period)), workbooks)
     long = reshape_daily_report(report_rows, current, "between", cutoff=day)
     profit = long.filter(F.col("item") == PROFIT_MARKER)
     first = profit.groupBy("file_path", "entity", "period").agg(
@@ -194,7 +195,7 @@ def report_errors(report_rows: DataFrame, workbooks: DataFrame, trim="between")
         "file_path", F.lit(REPORT_SHEET).alias("sheet"), F.lit(None).cast("int").alias("row_no"),
         F.lit("missing_marker").alias("reason"), "detail", "period",
     )
-    lineage = bounded_broadcast(workbooks.select("file_path", "period"))
+    lineage = bounded_broadcast(workbooks.select("file_path", "period"), bound_by=workbooks)
     headers = (
         report_rows.select("file_path", F.explode("cells").alias("c"))
         .filter((F.col("c.col_no") >= 2) & ~is_day_header(F.col("c.header")))

@@ -46,7 +46,7 @@ def duplicate_ledger_lines(spark: SparkSession, root: str) -> DataFrame:
     """Transaction lines typed more than once in the same sheet of the same workbook."""
     inputs, wb = _clean(spark, root)
     rows = inputs.ledger_rows.filter(is_numeric_text("amount")).join(
-        bounded_broadcast(wb.select("file_path")), "file_path", "left_semi"
+        bounded_broadcast(wb.select("file_path"), bound_by=wb), "file_path", "left_semi"
     )
     groups = rows.groupBy("file_path", "sheet", *LEDGER_ROW_FIELDS).agg(
         F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies")
@@ -72,7 +72,7 @@ def unmatched_dimension_keys(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
 
     def unmatched(facts, fact_key, dim, dim_key, name):
         keys = dim.select(dim_key.alias("_k")).distinct()
-        missing = facts.withColumn("_k", fact_key).join(bounded_broadcast(keys), "_k", "left_anti")
+        missing = facts.withColumn("_k", fact_key).join(bounded_broadcast(keys, bound_by=dim), "_k", "left_anti")
         return missing.groupBy(F.col("_k").alias("key_value")).agg(
             F.count(F.lit(1)).alias("fact_rows")
         ).select(F.lit(name).alias("dimension"), "key_value", "fact_rows")
@@ -122,7 +122,7 @@ def rate_coverage(spark: SparkSession, root: str) -> DataFrame:
     if not currencies:
         return spark.createDataFrame([], "currency string, rate_month date, rows bigint, status string")
     counts = inputs.fx_rates.groupBy("rate_month").pivot("currency", currencies).count()
-    wide = needed.join(bounded_broadcast(counts, 100_000), "rate_month", "left")
+    wide = needed.join(bounded_broadcast(counts, 100_000, bound_by=inputs.fx_rates), "rate_month", "left")
     aliases = [f"c{i}" for i in range(len(currencies))]
     wide = wide.select("rate_month", *[F.col(f"`{c}`").alias(a) for c, a in zip(currencies, aliases)])
     long = wide.unpivot("rate_month", aliases, "_c", "rows")
@@ -201,7 +201,7 @@ def balance_continuity(spark: SparkSession, root: str) -> DataFrame:
 def marker_position(spark: SparkSession, root: str) -> DataFrame:
     """Per report sheet and marker item, the row number of its first occurrence."""
     inputs, wb = _clean(spark, root)
-    rows = inputs.report_rows.join(bounded_broadcast(wb.select("file_path")), "file_path", "left_semi")
+    rows = inputs.report_rows.join(bounded_broadcast(wb.select("file_path"), bound_by=wb), "file_path", "left_semi")
     out = marker_positions(rows)
     return out.filter(F.col("marker").isin(*REPORT_MARKERS))
 

@@ -13,7 +13,6 @@ from ledgerloom.constants import DEFAULT_AS_OF
 from ledgerloom.functions.dates import us_week_no
 from ledgerloom.operators.balances import BALANCE_MONEY
 from ledgerloom.operators.dimensions import (
-    account_attributes,
     join_accounts,
     join_entities,
     join_subjects,
@@ -40,8 +39,8 @@ def daily_report_mart_of(t: Tiers) -> DataFrame:
 
 
 def balance_mart_of(t: Tiers) -> DataFrame:
-    attrs = account_attributes(t.accounts(), t.inputs.provider_map)
-    out = join_entities(join_accounts(t.balances(), attrs), t.inputs.entity_map)
+    accounts = join_accounts(t.balances(), t.accounts(), t.inputs.provider_map)
+    out = join_entities(accounts, t.inputs.entity_map)
     money = {c: F.col(f"{c}_converted").alias(c) for c in BALANCE_MONEY}
     return out.select(
         "tier",
@@ -63,8 +62,8 @@ def balance_mart_of(t: Tiers) -> DataFrame:
 
 
 def ledger_mart_of(t: Tiers) -> DataFrame:
-    attrs = account_attributes(t.accounts(), t.inputs.provider_map)
-    out = join_entities(join_accounts(t.ledger(), attrs), t.inputs.entity_map)
+    accounts = join_accounts(t.ledger(), t.accounts(), t.inputs.provider_map)
+    out = join_entities(accounts, t.inputs.entity_map)
     return out.select(
         "tier", "subject_l1", "subject_l2", "subject_l3",
         F.upper("subject_l4").alias("subject_l4"),

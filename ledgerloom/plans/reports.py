@@ -238,7 +238,9 @@ def account_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
     """Accounts added to or removed from each entity's list between M-1 and M."""
     inputs, wb = _clean(spark, root)
     m, prev = shift_month(as_of, 0), shift_month(as_of, -1)
-    lineage = bounded_broadcast(wb.filter(F.col("period").isin([m, prev])).select("file_path", "entity", "period"))
+    lineage = bounded_broadcast(
+        wb.filter(F.col("period").isin([m, prev])).select("file_path", "entity", "period"), bound_by=wb
+    )
     rows = inputs.account_rows.filter(F.col("account_alias").isNotNull()).join(lineage, "file_path", "inner")
     keyed = rows.groupBy(norm_key("entity").alias("entity"), norm_key("account_alias").alias("account_alias")).agg(
         F.max((F.col("period") == F.lit(m)).cast("int")).alias("_now"),

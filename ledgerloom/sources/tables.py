@@ -6,6 +6,8 @@ the hand-kept mappings (``entity_map``, ``provider_map``, ``subject_map``,
 ``fx_rates``) each live in ``<root>/<name>.parquet``.
 """
 
+import weakref
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,68 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+_ROWS = weakref.WeakKeyDictionary()
+_SOURCE = weakref.WeakKeyDictionary()
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of a base table, counted once per DataFrame object."""
+    if df not in _ROWS:
+        _ROWS[df] = df.count()
+    return _ROWS[df]
+
+
+def derived_from(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Record that ``df`` has at most as many rows as ``source``.
+
+    True for filters, projections, distinct and grouping of ``source``, and
+    for joins to a table with a unique key.  The bound of ``df`` is then the
+    row count of ``source`` (or of what ``source`` itself derives from).
+    """
+    _SOURCE[df] = source
+    return df
+
+
+def _base(df: DataFrame) -> DataFrame:
+    while df in _SOURCE:
+        df = _SOURCE[df]
+    return df
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large.
+
+def row_bound(df: DataFrame, max_rows: int, bound_by: DataFrame = None) -> int:
+    """A proven upper bound of the rows of ``df`` (capped at ``max_rows + 1``)."""
+    if bound_by is not None or df in _SOURCE:
+        return row_count(_base(bound_by if bound_by is not None else df))
+    return df.limit(max_rows + 1).count()
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_by: DataFrame = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when its row count is proven to be at most ``max_rows``.
+
+    The bound is the row count of the base table ``df`` derives from
+    (``bound_by`` or a recorded :func:`derived_from`), counted once; without
+    one, ``df`` itself is counted, reading at most ``max_rows + 1`` rows.
+    Beyond the bound the join is left to a shuffle join, which adaptive
+    execution may still turn into a broadcast from measured sizes.
     """
-    n = df.limit(max_rows + 1).count()
+    n = row_bound(df, max_rows, bound_by)
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A sheet table stored as one large row group scans in a single task;
+    spreading it round-robin lets every core work on it.  Inputs split into
+    at least as many partitions as there are cores (any large table) are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Inputs:
     """Lazy access to the input tables under ``root``."""
 
@@ -46,9 +100,15 @@ class Inputs:
         self.root = root.rstrip("/")
         self._frames = {}
 
+    # Decoded sheet tables; the rest are small listings and mappings.
+    SHEET_TABLES = ("ledger_rows", "balance_rows", "report_rows", "operation_rows", "account_rows")
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            if name in Inputs.SHEET_TABLES:
+                df = derived_from(spread(df), df)
+            self._frames[name] = df
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import as_date, shift_month, period_of_folder
-from ledgerloom.sources.tables import bounded_broadcast
+from ledgerloom.sources.tables import bounded_broadcast, derived_from
 
 LOCK_MARK = "~$"
 
@@ -32,7 +32,7 @@ def discover_workbooks(files: DataFrame, periods=None) -> DataFrame:
     if periods is not None:
         wanted = [as_date(p) for p in periods]
         out = out.filter(F.col("period").isin(wanted))
-    return out
+    return derived_from(out, files)
 
 
 def ignored_files(files: DataFrame, *sheet_tables: DataFrame) -> DataFrame:
@@ -70,11 +70,12 @@ def latest_account_files(workbooks: DataFrame, as_of) -> DataFrame:
     m, prev = shift_month(as_of, 0), shift_month(as_of, -1)
     current = workbooks.filter(F.col("period") == F.lit(m))
     previous = workbooks.filter(F.col("period") == F.lit(prev))
-    names_now = bounded_broadcast(current.select("file_name").distinct())
+    names_now = bounded_broadcast(current.select("file_name").distinct(), bound_by=workbooks)
     kept_previous = previous.join(names_now, "file_name", "left_anti")
-    return current.withColumn("source", F.lit("current")).unionByName(
+    out = current.withColumn("source", F.lit("current")).unionByName(
         kept_previous.withColumn("source", F.lit("previous"))
     ).select("file_path", "file_name", "entity", "period", "source")
+    return derived_from(out, workbooks)
 
 
 def attach_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -83,5 +84,5 @@ def attach_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     The workbook listing has one short row per file; it is broadcast when its
     size is checked to be small, otherwise both sides shuffle on file_path.
     """
-    lineage = bounded_broadcast(workbooks.select("file_path", "entity", "period"))
+    lineage = bounded_broadcast(workbooks.select("file_path", "entity", "period"), bound_by=workbooks)
     return rows.join(lineage, "file_path", "inner")

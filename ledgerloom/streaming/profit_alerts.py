@@ -35,7 +35,9 @@ def marker_cells(rows: DataFrame, workbooks: DataFrame, day: _dt.date) -> DataFr
     cutoff day (after the cutoff trim) and that cell's amount.
     """
     period = day.replace(day=1)
-    current = bounded_broadcast(workbooks.filter(F.col("period") == F.lit(period)).select("file_path", "entity", "period"))
+    current = bounded_broadcast(
+        workbooks.filter(F.col("period") == F.lit(period)).select("file_path", "entity", "period"), bound_by=workbooks
+    )
     marked = rows.filter(F.col("item").isin(PROFIT_MARKER, CASH_MARKER, BAD_DEBT_MARKER)).join(current, "file_path")
     cells = F.filter(cut_cells(F.col("cells"), day), lambda c: parse_day_header(c["header"]) == F.lit(day))
     first = F.get(F.array_sort(cells), 0)

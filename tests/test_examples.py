@@ -12,7 +12,7 @@ from ledgerloom.functions.text import is_numeric_text, numeric_text, strip_numbe
 from ledgerloom.operators import currency, report
 from ledgerloom.operators.accounts import clean_accounts
 from ledgerloom.operators.balances import clean_balances
-from ledgerloom.operators.dimensions import account_attributes, join_accounts
+from ledgerloom.operators.dimensions import join_accounts
 from ledgerloom.operators.ledger import clean_ledger, ledger_errors, parse_expenses
 from ledgerloom.operators.operations import clean_operations
 from ledgerloom.sources.workbooks import discover_workbooks, latest_account_files
@@ -224,9 +224,8 @@ def test_account_join_multiplies_and_keeps_fact_alias(spark):
         "entity string, account_alias string, provider_name string, memo string, card_bank string",
     )
     providers = spark.createDataFrame([("P", "code", "1")], "provider_name string, provider_code string, bank_tier string")
-    attrs = account_attributes(accounts, providers)
     facts = spark.createDataFrame([("E ", "abc"), ("e", "zzz")], "entity string, account_alias string")
-    got = join_accounts(facts, attrs).collect()
+    got = join_accounts(facts, accounts, providers).collect()
     assert len(got) == 3
     assert sorted((r["account_alias"], r["acc_alias"]) for r in got if r["account_alias"] == "abc") == [
         ("abc", "ABC"), ("abc", "Abc")]
