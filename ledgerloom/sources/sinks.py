@@ -5,6 +5,7 @@ so a month can be replaced without touching the others, and a re-run of a
 job replaces the same partitions instead of appending twice.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,7 +45,9 @@ def replace_periods(df: DataFrame, path: str, periods) -> None:
     """
     spark = df.sparkSession
     wanted = sorted({as_date(p) for p in periods})
-    df = df.filter(F.col("period").isin(wanted))
+    # Persisted once so finding the periods with rows does not recompute the
+    # job; lost blocks are recomputed from lineage.
+    df = df.filter(F.col("period").isin(wanted)).persist(StorageLevel.DISK_ONLY)
     present = {r[0] for r in df.select("period").distinct().collect()}
     (
         df.write.mode("overwrite")
@@ -52,6 +55,7 @@ def replace_periods(df: DataFrame, path: str, periods) -> None:
         .partitionBy("period")
         .parquet(path)
     )
+    df.unpersist()
     stale = _stored_periods(spark, path, [p for p in wanted if p not in present], df.schema)
     for p in sorted(stale):
         empty = df.limit(0).drop("period")
