@@ -213,3 +213,44 @@ def ignored_files(spark: SparkSession, root: str) -> DataFrame:
         inputs.workbook_files, inputs.ledger_rows, inputs.balance_rows, inputs.report_rows,
         inputs.operation_rows, inputs.account_rows,
     )
+
+
+def workbook_month_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per discovered workbook: its tier, cleaned line counts, load errors, alert and late edit.
+
+    One row per workbook from per-file aggregates, each computed with a
+    partial aggregation and joined on the workbook path, so a month's state
+    (what loaded, what was rejected, what needs a reload) reads at a glance.
+    """
+    from ledgerloom.operators.ledger import ledger_errors
+    from ledgerloom.operators.report import report_errors, zero_profit_alerts
+    from ledgerloom.plans.tiers import hot_months
+
+    inputs, wb = _clean(spark, root)
+    hot = hot_months(as_of)
+
+    def per_file(df, name):
+        return df.groupBy("file_path").agg(F.count(F.lit(1)).alias(name))
+
+    ledger = per_file(clean_ledger(inputs.ledger_rows, wb), "ledger_lines")
+    balance = per_file(clean_balances(inputs.balance_rows, wb), "balance_lines")
+    report = per_file(reshape_daily_report(inputs.report_rows, wb, "between"), "report_cells")
+    errors = per_file(ledger_errors(inputs.ledger_rows, wb).unionByName(report_errors(inputs.report_rows, wb)),
+                      "load_errors")
+    alerts = zero_profit_alerts(inputs.report_rows, wb, as_of).select("file_path", F.lit(True).alias("_alert"))
+    files = inputs.workbook_files.select("file_path", "modified_at")
+    out = wb.join(files, "file_path", "left")
+    for df in (ledger, balance, report, errors, alerts):
+        out = out.join(df, "file_path", "left")
+    m = shift_month(as_of, 0)
+    tier = (F.when(F.col("period") > F.lit(m), "future").when(F.col("period").isin(hot), "hot")
+            .otherwise("closed"))
+    late = (F.col("period") <= F.lit(shift_month(as_of, -2))) & (
+        F.col("modified_at") >= F.add_months("period", 2).cast("timestamp"))
+    return out.select(
+        "file_path", "entity", "period", tier.alias("tier"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("ledger_lines", "balance_lines", "report_cells", "load_errors")],
+        F.coalesce("_alert", F.lit(False)).alias("zero_profit_alert"),
+        F.coalesce(late, F.lit(False)).alias("edited_after_close"),
+    )

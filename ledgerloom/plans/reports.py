@@ -250,3 +250,30 @@ def account_changes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Data
         "entity", "account_alias",
         F.when(F.col("_now") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change"),
     )
+
+
+def fx_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per ringgit-booking entity and month: the rate applied and ledger totals before and after.
+
+    An audit of the conversion: which rate month and rate each loaded month
+    used, how many ledger lines it converted and whether any stayed
+    unconverted because the rate was missing.
+    """
+    from ledgerloom.operators.currency import month_rates, ringgit_entities
+
+    t = _tiers(spark, root, as_of)
+    foreign = bounded_broadcast(ringgit_entities(t.inputs.entity_map), bound_by=t.inputs.entity_map)
+    rates = bounded_broadcast(month_rates(t.inputs.fx_rates), bound_by=t.inputs.fx_rates)
+    led = t.ledger().withColumn("_entity_key", norm_key("entity")).join(foreign, "_entity_key", "left_semi")
+    totals = led.groupBy("entity", "period", "tier").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount_total"),
+        F.sum("amount_converted").cast(CONVERTED_TOTAL).alias("converted_total"),
+        F.count(F.when(F.col("amount").isNotNull() & F.col("amount_converted").isNull(), 1)).alias("unconverted_lines"),
+    )
+    out = totals.withColumn("_rate_month", F.add_months("period", -1)).join(rates, "_rate_month", "left")
+    return out.select(
+        "entity", "period", "tier", F.col("_rate_month").alias("rate_month"),
+        F.when(F.col("_rate_rows") == 1, F.col("_rate")).alias("rate"),
+        "lines", "amount_total", "converted_total", "unconverted_lines",
+    )

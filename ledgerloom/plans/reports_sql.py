@@ -161,3 +161,17 @@ SELECT tier, entity, period, file_path, row_no, op_date, channel, order_count, s
        stake_converted, amount_converted
 FROM ({TIER_OPERATIONS_SQL}) t
 """
+
+FX_EXPOSURE_SQL = f"""
+WITH t AS (SELECT * FROM ({TIER_LEDGER_SQL}) l
+           WHERE upper(rtrim(entity, ' ')) IN (SELECT upper(rtrim(entity, ' ')) FROM entity_map WHERE book_currency = '林吉特')),
+g AS (SELECT entity, period, tier, count(*) AS lines, CAST(sum(amount) AS DECIMAL(38,4)) AS amount_total,
+             CAST(sum(amount_converted) AS DECIMAL(38,8)) AS converted_total,
+             count(CASE WHEN amount IS NOT NULL AND amount_converted IS NULL THEN 1 END) AS unconverted_lines
+      FROM t GROUP BY ALL),
+r AS (SELECT rate_month, count(*) AS n, max(CAST(round(rate, 4) AS DECIMAL(16,4))) AS rate
+      FROM fx_rates WHERE currency = '林吉特' GROUP BY rate_month)
+SELECT g.entity, g.period, g.tier, CAST(g.period - INTERVAL 1 MONTH AS DATE) AS rate_month,
+       CASE WHEN r.n = 1 THEN r.rate END AS rate, g.lines, g.amount_total, g.converted_total, g.unconverted_lines
+FROM g LEFT JOIN r ON r.rate_month = CAST(g.period - INTERVAL 1 MONTH AS DATE)
+"""

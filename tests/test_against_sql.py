@@ -64,6 +64,7 @@ CASES = {
     "workbook_sheet_coverage": (checks.workbook_sheet_coverage, checks_sql.WORKBOOK_SHEET_COVERAGE_SQL),
     "balance_reconciliation": (checks.balance_reconciliation, checks_sql.BALANCE_RECONCILIATION_SQL),
     "balance_continuity": (checks.balance_continuity, checks_sql.BALANCE_CONTINUITY_SQL),
+    "fx_exposure": (reports.fx_exposure, reports_sql.FX_EXPOSURE_SQL),
 }
 
 
