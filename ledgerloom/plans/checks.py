@@ -27,7 +27,7 @@ def edited_after_close(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> D
     close_start = F.add_months("period", 2)
     out = wb.join(files, "file_path", "inner").filter(
         (F.col("period") <= F.lit(shift_month(as_of, -2)))
-        & (F.col("modified_at") >= close_start.cast("timestamp"))
+        & (F.col("modified_at") >= close_start.cast("timestamp_ntz"))
     )
     return out.select(
         "file_path", "entity", "period", "modified_at",
@@ -246,7 +246,7 @@ def workbook_month_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
     tier = (F.when(F.col("period") > F.lit(m), "future").when(F.col("period").isin(hot), "hot")
             .otherwise("closed"))
     late = (F.col("period") <= F.lit(shift_month(as_of, -2))) & (
-        F.col("modified_at") >= F.add_months("period", 2).cast("timestamp"))
+        F.col("modified_at") >= F.add_months("period", 2).cast("timestamp_ntz"))
     return out.select(
         "file_path", "entity", "period", tier.alias("tier"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
