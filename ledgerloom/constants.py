@@ -45,3 +45,7 @@ NUMBER_WHITESPACE = " \t\n\r"
 
 # Default run date of the daily jobs.
 DEFAULT_AS_OF = _dt.date(2023, 6, 15)
+
+# Level-2 subjects of the deposit sheet: deposits and withdrawals.
+DEPOSIT_SUBJECT = "充值"
+WITHDRAWAL_SUBJECT = "提现"

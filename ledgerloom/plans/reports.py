@@ -277,3 +277,40 @@ def fx_exposure(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFram
         F.when(F.col("_rate_rows") == 1, F.col("_rate")).alias("rate"),
         "lines", "amount_total", "converted_total", "unconverted_lines",
     )
+
+
+def ledger_balance_tieout(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity, account and day: ledger deposits and withdrawals next to balance income and outgo.
+
+    Both sides are aggregated to (entity, account, day) first, with map-side
+    combining, and only the aggregates meet in a full outer join.  The gaps
+    are balance minus ledger, with a missing side counted as 0.
+    """
+    from ledgerloom.constants import DEPOSIT_SUBJECT, WITHDRAWAL_SUBJECT
+    from ledgerloom.operators.balances import clean_balances
+
+    inputs, wb = _clean(spark, root)
+    led = clean_ledger(inputs.ledger_rows, wb).filter(
+        (F.col("sheet") == DEPOSIT_SHEET) & F.col("txn_date").isNotNull() & F.col("account_alias").isNotNull()
+    )
+    ledger_side = led.groupBy(
+        F.col("entity"), norm_key("account_alias").alias("account_alias"), F.col("txn_date").alias("day")
+    ).agg(
+        F.sum(F.when(F.col("subject_l2") == DEPOSIT_SUBJECT, F.col("amount"))).alias("deposits"),
+        F.sum(F.when(F.col("subject_l2") == WITHDRAWAL_SUBJECT, F.col("amount"))).alias("withdrawals"),
+    )
+    bal = clean_balances(inputs.balance_rows, wb).filter(F.col("account_alias").isNotNull())
+    balance_side = bal.groupBy(
+        F.col("entity"), norm_key("account_alias").alias("account_alias"), F.col("balance_date").alias("day")
+    ).agg(F.sum("income").alias("income"), F.sum("outgo").alias("outgo"))
+    both = ledger_side.join(balance_side, ["entity", "account_alias", "day"], "full")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    return both.select(
+        "entity", "account_alias", "day",
+        *[F.col(c).cast(MONEY_TOTAL).alias(c) for c in ("deposits", "withdrawals", "income", "outgo")],
+        (z("income") - z("deposits")).cast(MONEY_TOTAL).alias("deposit_gap"),
+        (z("outgo") - z("withdrawals")).cast(MONEY_TOTAL).alias("withdrawal_gap"),
+    )

@@ -1,6 +1,7 @@
 """DuckDB SQL stating what the reporting queries and marts return (run date 2023-06-15)."""
 
 from ledgerloom.plans.cleaning_sql import (
+    CLEAN_BALANCES_SQL,
     CLEAN_LEDGER_SQL,
     CLEAN_OPERATIONS_SQL,
     PARSE_EXPENSES_SQL,
@@ -175,3 +176,23 @@ SELECT g.entity, g.period, g.tier, CAST(g.period - INTERVAL 1 MONTH AS DATE) AS
        CASE WHEN r.n = 1 THEN r.rate END AS rate, g.lines, g.amount_total, g.converted_total, g.unconverted_lines
 FROM g LEFT JOIN r ON r.rate_month = CAST(g.period - INTERVAL 1 MONTH AS DATE)
 """
+
+LEDGER_BALANCE_TIEOUT_SQL = f"""
+WITH l AS (
+  SELECT entity, upper(rtrim(account_alias, ' ')) AS account_alias, txn_date AS day,
+         sum(CASE WHEN subject_l2 = '充值' THEN amount END) AS deposits,
+         sum(CASE WHEN subject_l2 = '提现' THEN amount END) AS withdrawals
+  FROM ({CLEAN_LEDGER_SQL}) c
+  WHERE sheet = '充值提现' AND txn_date IS NOT NULL AND account_alias IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT entity, upper(rtrim(account_alias, ' ')) AS account_alias, balance_date AS day,
+         sum(income) AS income, sum(outgo) AS outgo
+  FROM ({CLEAN_BALANCES_SQL}) x WHERE account_alias IS NOT NULL GROUP BY ALL)
+SELECT coalesce(l.entity, b.entity) AS entity, coalesce(l.account_alias, b.account_alias) AS account_alias,
+       coalesce(l.day, b.day) AS day,
+       CAST(l.deposits AS DECIMAL(38,4)) AS deposits, CAST(l.withdrawals AS DECIMAL(38,4)) AS withdrawals,
+       CAST(b.income AS DECIMAL(38,4)) AS income, CAST(b.outgo AS DECIMAL(38,4)) AS outgo,
+       CAST(coalesce(b.income, 0) - coalesce(l.deposits, 0) AS DECIMAL(38,4)) AS deposit_gap,
+       CAST(coalesce(b.outgo, 0) - coalesce(l.withdrawals, 0) AS DECIMAL(38,4)) AS withdrawal_gap
+FROM l FULL JOIN b ON l.entity = b.entity AND l.account_alias = b.account_alias AND l.day = b.day
+"""

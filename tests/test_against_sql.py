@@ -65,6 +65,7 @@ CASES = {
     "balance_reconciliation": (checks.balance_reconciliation, checks_sql.BALANCE_RECONCILIATION_SQL),
     "balance_continuity": (checks.balance_continuity, checks_sql.BALANCE_CONTINUITY_SQL),
     "fx_exposure": (reports.fx_exposure, reports_sql.FX_EXPOSURE_SQL),
+    "ledger_balance_tieout": (reports.ledger_balance_tieout, reports_sql.LEDGER_BALANCE_TIEOUT_SQL),
 }
 
 
