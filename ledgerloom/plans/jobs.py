@@ -28,7 +28,7 @@ from ledgerloom.operators.report import report_errors, zero_profit_alerts as zer
 from ledgerloom.plans.conversion import KEYS, MEASURES, closed_table, hot_table, loaded, result_columns
 from ledgerloom.plans.marts import MARTS
 from ledgerloom.plans.tiers import Tiers, hot_months
-from ledgerloom.session import fresh_folder
+from ledgerloom.session import fresh_folder, shared_folder
 from ledgerloom.sources.sinks import read_table, replace_periods, replace_table
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks
@@ -92,6 +92,7 @@ def _settled(frames) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
+    shared_folder(out.sparkSession)
     return out.checkpoint(eager=True)
 
 
@@ -213,6 +214,7 @@ def restate_table(spark, inputs: Inputs, warehouse: str, table: str, rate_month,
     p = as_date(period)
     current = spark.read.parquet(wh.closed(table)).filter(F.col("period") == F.lit(p))
     restated = restate_of(current, inputs.entity_map, inputs.fx_rates, MEASURES[table], rate_month, p)
+    shared_folder(spark)
     staged = restated.checkpoint(eager=True)
     replace_periods(staged, wh.closed(table), [p])
     return spark.read.parquet(wh.closed(table))
