@@ -73,8 +73,13 @@ def spread(df: DataFrame) -> DataFrame:
     at least as many partitions as there are cores (any large table) are
     returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores)
 
