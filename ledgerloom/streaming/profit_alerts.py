@@ -5,7 +5,9 @@ seen so far and the profit rows with their cell on the cutoff day; every
 batch that touches a workbook re-evaluates its alert and emits the status.
 A status that turns false withdraws an earlier alert.  Statuses are written
 per batch id, so a replayed batch overwrites itself, and the state store in
-the checkpoint carries the workbook states across restarts.
+the checkpoint carries the workbook states across restarts.  Only changes
+are written: each alert once per workbook, and a withdrawal only for an
+alert that was raised.
 """
 
 import datetime as _dt
@@ -25,7 +27,7 @@ from ledgerloom.sources.tables import Inputs, bounded_broadcast
 from ledgerloom.sources.workbooks import discover_workbooks
 
 STATUS_SCHEMA = "file_path string, entity string, period date, day date, alert boolean"
-STATE_SCHEMA = "entity string, period date, cash_row int, bad_row int, profits string"
+STATE_SCHEMA = "entity string, period date, cash_row int, bad_row int, profits string, alerted boolean"
 
 
 def marker_cells(rows: DataFrame, workbooks: DataFrame, day: _dt.date) -> DataFrame:
@@ -63,11 +65,11 @@ def update_status(day: _dt.date):
 
     def step(key, batches, state):
         if state.exists:
-            entity, period, cash_row, bad_row, profits = state.get
+            entity, period, cash_row, bad_row, profits, alerted = state.get
             profits = [tuple(p) for p in json.loads(profits)]
         else:
             entity = period = cash_row = bad_row = None
-            profits = []
+            profits, alerted = [], False
         for pdf in batches:
             for row in pdf.itertuples(index=False):
                 entity, period = row.entity, row.period
@@ -79,16 +81,13 @@ def update_status(day: _dt.date):
                 else:
                     amount = None if pd.isna(row.amount) else float(row.amount)
                     profits.append((r, bool(row.has_day), amount))
-        state.update((entity, period, cash_row, bad_row, json.dumps(profits)))
-        yield pd.DataFrame(
-            {
-                "file_path": [key[0]],
-                "entity": [entity],
-                "period": [period],
-                "day": [day],
-                "alert": [_alert_of(cash_row, bad_row, profits)],
-            }
-        )
+        alert = _alert_of(cash_row, bad_row, profits)
+        state.update((entity, period, cash_row, bad_row, json.dumps(profits), alert))
+        # Only changes are written: an alert once, and its withdrawal if disproved.
+        if alert != bool(alerted):
+            yield pd.DataFrame(
+                {"file_path": [key[0]], "entity": [entity], "period": [period], "day": [day], "alert": [alert]}
+            )
 
     return step
 
@@ -111,7 +110,9 @@ def start_profit_alerts(rows: DataFrame, workbooks: DataFrame, as_of, events: st
 
 def current_alerts(spark: SparkSession, events: str) -> DataFrame:
     """The alerts in force: the latest status of each workbook, where it is an alert."""
-    statuses = spark.read.parquet(events)
+    from ledgerloom.sources.sinks import read_table
+
+    statuses = read_table(spark, events, f"{STATUS_SCHEMA}, batch_id bigint")
     latest = statuses.groupBy("file_path").agg(
         F.max_by(F.struct("entity", "period", "day", "alert"), "batch_id").alias("s")
     )
