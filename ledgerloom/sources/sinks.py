@@ -60,3 +60,13 @@ def replace_periods(df: DataFrame, path: str, periods) -> None:
     for p in sorted(stale):
         empty = df.limit(0).drop("period")
         empty.write.mode("overwrite").parquet(f"{path}/period={p.isoformat()}")
+
+
+def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Append one micro-batch to the table at ``path``, exactly once.
+
+    The batch lands in its own ``batch_id=<n>`` folder, written in overwrite
+    mode, so a batch replayed after a restart replaces itself instead of
+    being appended twice.
+    """
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -100,10 +100,14 @@ class Inputs:
         "fx_rates",
     )
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: dict = None):
+        """``tables`` supplies some tables as DataFrames instead of files under ``root``.
+
+        For example a mapping kept in a database, read with ``spark.read.jdbc``.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
-        self._frames = {}
+        self._frames = dict(tables or {})
 
     # Decoded sheet tables; the rest are small listings and mappings.
     SHEET_TABLES = ("ledger_rows", "balance_rows", "report_rows", "operation_rows", "account_rows")

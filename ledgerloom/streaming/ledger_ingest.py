@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.ledger import LEDGER_COLUMNS, ledger_errors_from_typed, ledger_from_typed, typed_ledger_rows
 from ledgerloom.session import fresh_folder
+from ledgerloom.sources.sinks import append_batch
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks
 
@@ -27,8 +28,8 @@ def start_ledger_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         typed = typed_ledger_rows(batch, workbooks).persist()
-        ledger_from_typed(typed).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-        ledger_errors_from_typed(typed).write.mode("overwrite").parquet(f"{errors}/batch_id={batch_id}")
+        append_batch(ledger_from_typed(typed), table, batch_id)
+        append_batch(ledger_errors_from_typed(typed), errors, batch_id)
         typed.unpersist()
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

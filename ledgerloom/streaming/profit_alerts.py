@@ -23,6 +23,7 @@ from ledgerloom.functions.dates import as_date, parse_day_header
 from ledgerloom.functions.text import numeric_text
 from ledgerloom.operators.report import cut_cells
 from ledgerloom.session import fresh_folder, ship_package
+from ledgerloom.sources.sinks import append_batch
 from ledgerloom.sources.tables import Inputs, bounded_broadcast
 from ledgerloom.sources.workbooks import discover_workbooks
 
@@ -101,7 +102,7 @@ def start_profit_alerts(rows: DataFrame, workbooks: DataFrame, as_of, events: st
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{events}/batch={batch_id}")
+        append_batch(batch, events, batch_id)
 
     writer = statuses.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -65,8 +65,7 @@ def test_reload_empties_listed_period_without_workbooks(spark, inputs, scratch):
     assert spark.read.parquet(wh.closed("ledger")).filter(F.col("period") == "2023-04-01").count() > 0
     # A share listing without the April workbooks: reloading April must leave it empty.
     files = inputs.workbook_files.filter(~F.col("folder").isin("2023-4"))
-    trimmed = Inputs(spark, inputs.root)
-    trimmed._frames["workbook_files"] = files
+    trimmed = Inputs(spark, inputs.root, tables={"workbook_files": files})
     summary = jobs.reload_tables(spark, trimmed, scratch, ["2023-04"]).collect()
     assert summary == []
     assert spark.read.parquet(wh.closed("ledger")).filter(F.col("period") == "2023-04-01").count() == 0
