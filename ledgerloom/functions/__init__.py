@@ -9,7 +9,6 @@ from ledgerloom.functions.text import (
     integer_text,
     first_number,
     first_unsigned_number,
-    part,
 )
 from ledgerloom.functions.dates import (
     period_of_folder,
@@ -30,7 +29,6 @@ __all__ = [
     "integer_text",
     "first_number",
     "first_unsigned_number",
-    "part",
     "period_of_folder",
     "month_start",
     "parse_text_date",

@@ -88,15 +88,3 @@ def first_number(c, dtype: str = MONEY) -> Column:
 def first_unsigned_number(c, dtype: str = MONEY) -> Column:
     """The first unsigned integer or decimal found in the text."""
     return F.regexp_substr(_col(c), F.lit(UNSIGNED_NUMBER)).try_cast(dtype)
-
-
-def part(c, sep_regex: str, i: int) -> Column:
-    """Part ``i`` (0-based) of the text split on ``sep_regex``.
-
-    Missing parts are NULL, extra parts are ignored and empty parts stay ``''``.
-    """
-    return F.get(F.split(_col(c), sep_regex), F.lit(i))
-
-
-def part_count(c, sep_regex: str) -> Column:
-    return F.size(F.split(_col(c), sep_regex))

@@ -112,19 +112,21 @@ def convert(
 
 
 def convert_hot(df, entity_map, fx_rates, columns, as_of) -> DataFrame:
-    """Hot tier (months M and M-1): ringgit rows at the rate of the month before their period."""
+    """Hot tier (months M and M-1 of ``as_of``): ringgit rows at the rate of the month before, others copied."""
     from ledgerloom.functions.dates import shift_month
 
     hot = [shift_month(as_of, 0), shift_month(as_of, -1)]
     return convert(df.filter(F.col("period").isin(hot)), entity_map, fx_rates, columns, others="copy")
 
 
-def convert_closed(df, entity_map, fx_rates, columns, as_of, others="keep") -> DataFrame:
-    """The newly closed month M-2: ringgit rows at the rate of M-3."""
-    from ledgerloom.functions.dates import shift_month
+def convert_period(df, entity_map, fx_rates, columns, period, others="keep") -> DataFrame:
+    """One closed month: ringgit rows at the rate of the month before it.
 
-    closed = shift_month(as_of, -2)
-    return convert(df.filter(F.col("period") == F.lit(closed)), entity_map, fx_rates, columns, others=others)
+    ``others='keep'`` leaves other rows' converted values as they were (a
+    fresh load has none); ``others='copy'`` copies their originals.
+    """
+    p = as_date(period)
+    return convert(df.filter(F.col("period") == F.lit(p)), entity_map, fx_rates, columns, others=others)
 
 
 def restate(df, entity_map, fx_rates, columns, rate_month, period) -> DataFrame:

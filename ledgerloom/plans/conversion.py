@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerloom.constants import DEFAULT_AS_OF
 from ledgerloom.functions.dates import shift_month
 from ledgerloom.operators.balances import BALANCE_MONEY, clean_balances
-from ledgerloom.operators.currency import convert
+from ledgerloom.operators.currency import convert_hot, convert_period
 from ledgerloom.operators.ledger import clean_ledger
 from ledgerloom.operators.operations import clean_operations
 from ledgerloom.operators.report import reshape_daily_report
@@ -59,13 +59,13 @@ def hot_table(inputs: Inputs, table: str, as_of) -> DataFrame:
     """Months M and M-1 of a table, converted: ringgit rows at the previous month's rate, others copied."""
     cutoff = cutoff_day(as_of) if table == "daily_report" else None
     df = loaded(inputs, table, hot_months(as_of), cutoff=cutoff)
-    return convert(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], others="copy")
+    return convert_hot(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], as_of)
 
 
 def closed_table(inputs: Inputs, table: str, period, others="copy", trim="between") -> DataFrame:
     """One closed month of a table converted at the rate of the month before it."""
     df = loaded(inputs, table, [period], trim=trim)
-    return convert(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], others=others)
+    return convert_period(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], period, others=others)
 
 
 def _hot(spark, root, table, as_of):
