@@ -105,3 +105,27 @@ def test_publish_marts_overwrites_datasets(spark, inputs, scratch):
     for name in ("Daily", "ThirdParty", "log", "Operation"):
         total = sum(int(r[2]) for r in first if r[0] == name)
         assert spark.read.parquet(f"{scratch}/{name}").count() == total
+
+
+def _with_duplicate_rate(spark, inputs, month):
+    from decimal import Decimal
+
+    extra = spark.createDataFrame([(dt.date.fromisoformat(month), "林吉特", Decimal("9.9"))],
+                                  "rate_month date, currency string, rate decimal(18,6)")
+    return Inputs(spark, inputs.root, tables={"fx_rates": inputs.fx_rates.unionByName(extra)})
+
+
+def test_refresh_fails_on_duplicate_needed_rate(spark, inputs, scratch):
+    # May 2023 is the rate month of June, a hot month with ringgit rows.
+    bad = _with_duplicate_rate(spark, inputs, "2023-05-01")
+    with pytest.raises(Exception, match="duplicate exchange rate"):
+        jobs.refresh_hot_tables(spark, bad, scratch, AS_OF)
+
+
+def test_close_fails_on_duplicate_rate_of_its_month(spark, inputs, scratch):
+    bad = _with_duplicate_rate(spark, inputs, "2023-03-01")
+    with pytest.raises(Exception, match="duplicate exchange rate"):
+        jobs.close_period_tables(spark, bad, scratch, AS_OF)
+    # A duplicate for a month no job needs changes nothing.
+    fine = _with_duplicate_rate(spark, inputs, "2019-01-01")
+    assert jobs.close_period_tables(spark, fine, scratch, AS_OF).count() > 0
