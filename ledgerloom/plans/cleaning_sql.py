@@ -274,3 +274,25 @@ r AS (SELECT rate_month, count(*) AS n, max(CAST(round(rate, 4) AS DECIMAL(16,4)
 SELECT p.period, CAST(p.period - INTERVAL 1 MONTH AS DATE) AS rate_month, r.rate
 FROM p LEFT JOIN r ON r.rate_month = CAST(p.period - INTERVAL 1 MONTH AS DATE)
 """
+
+LOAD_ERRORS_SQL = f"""
+WITH m AS ({MARKERS_SQL}),
+missing AS (
+  SELECT file_path, '日报' AS sheet, CAST(NULL AS INTEGER) AS row_no, 'missing_marker' AS reason, '九、可分配现金' AS detail
+  FROM m WHERE cash_row IS NULL
+  UNION ALL
+  SELECT file_path, '日报', NULL, 'missing_marker', '坏帐' FROM m WHERE bad_debt_row IS NULL
+),
+headers AS (
+  SELECT DISTINCT r.file_path, '日报' AS sheet, CAST(NULL AS INTEGER) AS row_no, 'bad_day_header' AS reason,
+         c.header AS detail
+  FROM (SELECT file_path, unnest(cells) AS c FROM report_rows) r
+  WHERE r.file_path IN (SELECT file_path FROM ({WORKBOOKS_SQL}) w) AND c.col_no >= 2
+    AND NOT coalesce(regexp_full_match(c.header, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}'), false)
+),
+expenses AS (
+  SELECT file_path, sheet, row_no, reject AS reason, CAST(NULL AS VARCHAR) AS detail
+  FROM ({TYPED_LEDGER_SQL}) t WHERE reject IS NOT NULL
+)
+SELECT DISTINCT * FROM (SELECT * FROM missing UNION ALL SELECT * FROM headers UNION ALL SELECT * FROM expenses) u
+"""

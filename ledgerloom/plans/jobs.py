@@ -98,7 +98,8 @@ def _settled(frames) -> DataFrame:
 
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
-    return ledger_errors(inputs.ledger_rows, wb).unionByName(report_errors(inputs.report_rows, wb, trim))
+    # One row per rejected row or sheet and reason, even when a row was copied.
+    return ledger_errors(inputs.ledger_rows, wb).unionByName(report_errors(inputs.report_rows, wb, trim)).distinct()
 
 
 def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:

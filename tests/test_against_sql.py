@@ -26,6 +26,7 @@ CASES = {
     "week_bounds": (cleaning.week_bounds, cleaning_sql.WEEK_BOUNDS_SQL),
     "week_bounds_by_year": (cleaning.week_bounds_by_year, cleaning_sql.WEEK_BOUNDS_BY_YEAR_SQL),
     "previous_month_rate": (cleaning.previous_month_rate, cleaning_sql.PREVIOUS_MONTH_RATE_SQL),
+    "load_errors": (jobs.load_errors, cleaning_sql.LOAD_ERRORS_SQL),
     "convert_hot_report": (conversion.convert_hot_report, conversion_sql.CONVERT_HOT_REPORT_SQL),
     "convert_hot_ledger": (conversion.convert_hot_ledger, conversion_sql.CONVERT_HOT_LEDGER_SQL),
     "convert_hot_operations": (conversion.convert_hot_operations, conversion_sql.CONVERT_HOT_OPERATIONS_SQL),
