@@ -3,7 +3,7 @@
 import pytest
 
 from oracle import assert_same, data_dir, duck
-from ledgerloom.plans import checks, checks_sql, cleaning, cleaning_sql, conversion, conversion_sql, jobs
+from ledgerloom.plans import checks, checks_sql, cleaning, cleaning_sql, conversion, conversion_sql, jobs, jobs_sql
 from ledgerloom.plans import marts, reports, reports_sql
 
 CASES = {
@@ -67,6 +67,12 @@ CASES = {
     "balance_continuity": (checks.balance_continuity, checks_sql.BALANCE_CONTINUITY_SQL),
     "fx_exposure": (reports.fx_exposure, reports_sql.FX_EXPOSURE_SQL),
     "ledger_balance_tieout": (reports.ledger_balance_tieout, reports_sql.LEDGER_BALANCE_TIEOUT_SQL),
+    "zero_profit_alerts": (jobs.zero_profit_alerts, jobs_sql.ZERO_PROFIT_ALERTS_SQL),
+    "refresh_hot": (jobs.refresh_hot, jobs_sql.REFRESH_HOT_SQL),
+    "close_period": (jobs.close_period, jobs_sql.CLOSE_PERIOD_SQL),
+    "reload_periods": (jobs.reload_periods, jobs_sql.RELOAD_PERIODS_SQL),
+    "backfill_periods": (jobs.backfill_periods, jobs_sql.BACKFILL_PERIODS_SQL),
+    "publish_marts": (jobs.publish_marts, jobs_sql.PUBLISH_MARTS_SQL),
 }
 
 
