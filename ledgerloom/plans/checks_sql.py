@@ -98,3 +98,29 @@ WITH b AS (
 SELECT file_path, sheet, row_no, account_alias, balance_date, prev_closing, opening
 FROM b WHERE opening IS NOT NULL AND prev_closing IS NOT NULL AND opening <> prev_closing
 """
+
+
+def _workbook_month_status_sql() -> str:
+    from ledgerloom.plans.cleaning_sql import LOAD_ERRORS_SQL
+    from ledgerloom.plans.jobs_sql import ZERO_PROFIT_ALERTS_SQL
+
+    def per_file(sql, name):
+        return f"(SELECT file_path, count(*) AS {name} FROM ({sql}) x GROUP BY file_path)"
+
+    return f"""
+SELECT w.file_path, w.entity, w.period,
+  CASE WHEN w.period > DATE '2023-06-01' THEN 'future'
+       WHEN w.period IN (DATE '2023-05-01', DATE '2023-06-01') THEN 'hot' ELSE 'closed' END AS tier,
+  coalesce(l.ledger_lines, 0) AS ledger_lines, coalesce(b.balance_lines, 0) AS balance_lines,
+  coalesce(r.report_cells, 0) AS report_cells, coalesce(e.load_errors, 0) AS load_errors,
+  w.file_path IN (SELECT file_path FROM ({ZERO_PROFIT_ALERTS_SQL}) a) AS zero_profit_alert,
+  w.file_path IN (SELECT file_path FROM ({EDITED_AFTER_CLOSE_SQL}) c) AS edited_after_close
+FROM ({WORKBOOKS_SQL}) w
+LEFT JOIN {per_file(CLEAN_LEDGER_SQL, "ledger_lines")} l USING (file_path)
+LEFT JOIN {per_file(CLEAN_BALANCES_SQL, "balance_lines")} b USING (file_path)
+LEFT JOIN {per_file(RESHAPE_DAILY_REPORT_SQL, "report_cells")} r USING (file_path)
+LEFT JOIN {per_file(LOAD_ERRORS_SQL, "load_errors")} e USING (file_path)
+"""
+
+
+WORKBOOK_MONTH_STATUS_SQL = _workbook_month_status_sql()

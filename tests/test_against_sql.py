@@ -73,6 +73,7 @@ CASES = {
     "reload_periods": (jobs.reload_periods, jobs_sql.RELOAD_PERIODS_SQL),
     "backfill_periods": (jobs.backfill_periods, jobs_sql.BACKFILL_PERIODS_SQL),
     "publish_marts": (jobs.publish_marts, jobs_sql.PUBLISH_MARTS_SQL),
+    "workbook_month_status": (checks.workbook_month_status, checks_sql.WORKBOOK_MONTH_STATUS_SQL),
 }
 
 
