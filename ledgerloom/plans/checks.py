@@ -43,12 +43,24 @@ LEDGER_ROW_FIELDS = (
 
 
 def duplicate_ledger_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Transaction lines typed more than once in the same sheet of the same workbook."""
+    """Transaction lines typed more than once in the same sheet of the same workbook.
+
+    Two phases keep the shuffle small: first only (workbook, sheet, 64-bit
+    hash of the line) is shuffled to find candidate groups; then the lines of
+    candidate groups alone are grouped by their actual values, so hash
+    collisions can never merge different lines.
+    """
     inputs, wb = _clean(spark, root)
     rows = inputs.ledger_rows.filter(is_numeric_text("amount")).join(
         bounded_broadcast(wb.select("file_path"), bound_by=wb), "file_path", "left_semi"
     )
-    groups = rows.groupBy("file_path", "sheet", *LEDGER_ROW_FIELDS).agg(
+    hashed = rows.withColumn("_h", F.xxhash64(*LEDGER_ROW_FIELDS))
+    candidates = (
+        hashed.groupBy("file_path", "sheet", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") >= 2).select("file_path", "sheet", "_h")
+    )
+    suspects = hashed.join(bounded_broadcast(candidates), ["file_path", "sheet", "_h"], "left_semi")
+    groups = suspects.groupBy("file_path", "sheet", *LEDGER_ROW_FIELDS).agg(
         F.min("row_no").alias("first_row_no"), F.count(F.lit(1)).alias("copies")
     )
     return groups.filter(F.col("copies") >= 2).select("file_path", "sheet", "first_row_no", "copies")

@@ -278,3 +278,22 @@ def test_clean_operations_rows(spark):
 def test_month_range():
     assert month_range("2023-03", "2023-01") == []
     assert month_range("2022-11", "2023-02")[-1] == dt.date(2023, 2, 1)
+
+
+def test_duplicate_lines_survive_hash_collisions(spark, scratch):
+    from ledgerloom.plans.checks import duplicate_ledger_lines
+
+    path = "/s/2023-6/e.xlsx"
+    b.files(spark, [path]).write.parquet(f"{scratch}/workbook_files.parquet")
+    rows = b.table(spark, b.LEDGER_FIELDS, [
+        # These two lines hash alike (NULLs are skipped by the hash) but differ.
+        {"file_path": path, "sheet": "充值提现", "row_no": 3, "amount": "5", "handler": None, "memo": "x"},
+        {"file_path": path, "sheet": "充值提现", "row_no": 4, "amount": "5", "handler": "x", "memo": None},
+        # A real copy, pasted twice.
+        {"file_path": path, "sheet": "充值提现", "row_no": 5, "amount": "7", "memo": "m"},
+        {"file_path": path, "sheet": "充值提现", "row_no": 6, "amount": "7", "memo": "m"},
+        {"file_path": path, "sheet": "冻结", "row_no": 6, "amount": "7", "memo": "m"},
+    ])
+    rows.write.parquet(f"{scratch}/ledger_rows.parquet")
+    got = [(r["sheet"], r["first_row_no"], r["copies"]) for r in duplicate_ledger_lines(spark, scratch).collect()]
+    assert got == [("充值提现", 5, 2)]
