@@ -297,3 +297,12 @@ def test_duplicate_lines_survive_hash_collisions(spark, scratch):
     rows.write.parquet(f"{scratch}/ledger_rows.parquet")
     got = [(r["sheet"], r["first_row_no"], r["copies"]) for r in duplicate_ledger_lines(spark, scratch).collect()]
     assert got == [("充值提现", 5, 2)]
+
+
+def test_padded_header_does_not_match_cutoff(spark, workbooks):
+    rows = b.report(spark, BOOK, ["2022/03/01", "2022/03/02", "2022/3/3"], [(3, "收入", ["1", "2", "3"])])
+    kept = report.cutoff_days(rows, workbooks, dt.date(2022, 3, 2)).count()
+    assert kept == 3
+    assert report.cutoff_days(rows, workbooks, dt.date(2022, 3, 3)).count() == 3
+    b2 = b.report(spark, BOOK, ["2022/3/1", "2022/3/2", "2022/3/3"], [(3, "收入", ["1", "2", "3"])])
+    assert sorted(r["col_no"] for r in report.cutoff_days(b2, workbooks, dt.date(2022, 3, 2)).collect()) == [2, 3]

@@ -68,3 +68,28 @@ def test_profit_alert_is_withdrawn_when_disproved(spark, scratch):
     statuses = spark.read.parquet(f"{scratch}/ev").orderBy("batch_id").select("alert").collect()
     assert [r[0] for r in statuses] == [True, False]
     assert profit_alerts.current_alerts(spark, f"{scratch}/ev").count() == 0
+
+
+def test_profit_alert_state_survives_restart(spark, scratch):
+    import builders as b
+
+    path = "/s/2023-6/e.xlsx"
+    wb = discover_workbooks(b.files(spark, [path]))
+    headers = ["2023/6/12", "2023/6/13"]
+    markers = b.report(spark, path, headers, [(6, "九、可分配现金", ["1", "1"]), (7, "坏帐", ["1", "1"])])
+    profit = b.report(spark, path, headers, [(4, "三、利润", ["3", "0.00"])])
+    schema = markers.schema
+    markers.coalesce(1).write.parquet(f"{scratch}/in/a")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in/*")
+        profit_alerts.start_profit_alerts(stream, wb, dt.date(2023, 6, 15), f"{scratch}/ev", f"{scratch}/ck") \
+            .awaitTermination()
+
+    run()
+    assert profit_alerts.current_alerts(spark, f"{scratch}/ev").count() == 0
+    # The profit line arrives after a restart; the markers seen before are kept in state.
+    profit.coalesce(1).write.parquet(f"{scratch}/in/b")
+    run()
+    got = [(r["file_path"], r["day"]) for r in profit_alerts.current_alerts(spark, f"{scratch}/ev").collect()]
+    assert got == [(path, dt.date(2023, 6, 13))]
