@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.constants import RINGGIT
+from ledgerloom.functions.cache import per_application
 from ledgerloom.functions.dates import as_date
 from ledgerloom.functions.text import CONVERTED, RATE, norm_key
 from ledgerloom.sources.tables import bounded_broadcast
@@ -91,14 +92,33 @@ def convert(
     if others not in ("copy", "keep"):
         raise ValueError("others must be 'copy' or 'keep'")
     if rate_month is None:
-        rate_month = F.add_months(F.col("period"), -1)
+        rate_month = _previous_month()
     out = with_rates(df, entity_map, fx_rates, rate_month)
+    present = set(df.columns)
+    existing = tuple(f"{c}_converted" in present for c in columns)
+    if scope is None:
+        updates = _updates(tuple(columns), others, existing)
+    else:
+        updates = _build_updates(tuple(columns), others, existing, scope)
+    return _drop_helpers(out.withColumns(updates))
+
+
+@per_application
+def _previous_month():
+    return F.add_months(F.col("period"), -1)
+
+
+@per_application
+def _updates(columns, others, existing):
+    return _build_updates(columns, others, existing, None)
+
+
+def _build_updates(columns, others, existing, scope):
     in_scope = F.lit(True) if scope is None else F.coalesce(scope, F.lit(False))
-    existing_cols = set(df.columns)
     updates = {}
-    for c in columns:
+    for c, has_previous in zip(columns, existing):
         target = f"{c}_converted"
-        previous = F.col(target).cast(CONVERTED) if target in existing_cols else F.lit(None).cast(CONVERTED)
+        previous = F.col(target).cast(CONVERTED) if has_previous else F.lit(None).cast(CONVERTED)
         foreign_value = F.when(F.col(c).isNull(), F.lit(None).cast(CONVERTED)).otherwise(
             (F.col(c) * checked_rate()).cast(CONVERTED)
         )
@@ -108,7 +128,7 @@ def convert(
             .when(F.col("_foreign"), foreign_value)
             .otherwise(other_value)
         )
-    return _drop_helpers(out.withColumns(updates))
+    return updates
 
 
 def convert_hot(df, entity_map, fx_rates, columns, as_of) -> DataFrame:

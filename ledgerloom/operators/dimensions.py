@@ -9,6 +9,7 @@ the facts and is broadcast after a size check, so facts never shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.cache import per_application
 from ledgerloom.functions.dates import us_week_no
 from ledgerloom.functions.text import norm_key
 from ledgerloom.sources.tables import bounded_broadcast
@@ -41,6 +42,21 @@ def join_subjects(df: DataFrame, subject_map: DataFrame) -> DataFrame:
     )
 
 
+@per_application
+def _account_join_columns():
+    acc = [
+        norm_key("account_alias").alias("_ak"),
+        norm_key("entity").alias("_aek"),
+        F.col("account_alias").alias("acc_alias"),
+        F.col("provider_name").alias("acc_provider"),
+        F.col("memo").alias("acc_memo"),
+        F.col("card_bank").alias("acc_card_bank"),
+    ]
+    providers = [norm_key("provider_name").alias("_pk"), F.col("provider_code"), F.col("bank_tier")]
+    fact_keys = [norm_key("account_alias").alias("_ak"), norm_key("entity").alias("_aek")]
+    return acc, providers, fact_keys, norm_key("acc_provider").alias("_pk")
+
+
 def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -> DataFrame:
     """Left join on (alias, entity) to the account dimension, then to its provider's attributes.
 
@@ -49,18 +65,12 @@ def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -
     account names, not the fact's own.  Each side is broadcast after its
     bound is checked, so the fact side never shuffles.
     """
-    acc = accounts.select(
-        norm_key("account_alias").alias("_ak"),
-        norm_key("entity").alias("_aek"),
-        F.col("account_alias").alias("acc_alias"),
-        F.col("provider_name").alias("acc_provider"),
-        F.col("memo").alias("acc_memo"),
-        F.col("card_bank").alias("acc_card_bank"),
-    )
-    providers = provider_map.select(norm_key("provider_name").alias("_pk"), "provider_code", "bank_tier")
-    keyed = df.withColumn("_ak", norm_key("account_alias")).withColumn("_aek", norm_key("entity"))
+    acc_cols, provider_cols, fact_keys, provider_key = _account_join_columns()
+    acc = accounts.select(*acc_cols)
+    providers = provider_map.select(*provider_cols)
+    keyed = df.select("*", *fact_keys)
     out = keyed.join(bounded_broadcast(acc, bound_by=accounts), ["_ak", "_aek"], "left").drop("_ak", "_aek")
-    out = out.withColumn("_pk", norm_key("acc_provider"))
+    out = out.select("*", provider_key)
     return out.join(bounded_broadcast(providers, bound_by=provider_map), "_pk", "left").drop("_pk")
 
 

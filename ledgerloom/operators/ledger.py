@@ -33,6 +33,7 @@ from ledgerloom.functions.text import (
     numeric_text,
     without_commas,
 )
+from ledgerloom.functions.cache import per_application
 from ledgerloom.sources.workbooks import attach_workbooks
 
 LEDGER_COLUMNS = [
@@ -55,34 +56,26 @@ ERROR_COLUMNS = ["file_path", "sheet", "row_no", "reason", "detail"]
 _SHORT_PATTERN = "|".join(SHORT_MEMO_SUBJECTS)
 
 
-def _typed(rows: DataFrame) -> DataFrame:
-    """Typed ledger columns plus the expense parse of every row.
-
-    The memo is upper-cased and split once in a first projection and the
-    parsed fields read that array, so the split is not repeated per field.
-    ``_reject`` is the load-error reason of a structured expense row, NULL
-    for a good row.
-    """
+@per_application
+def _typed_columns():
+    """The three projections of :func:`_typed`, built once per application."""
     c = F.col
-    staged = rows.select(
-        "*",
+    stage1 = [
         F.to_date("txn_date").alias("_d"),
         F.upper("memo").alias("_mu"),
         F.split(F.upper("memo"), "/").alias("_mp"),
         F.coalesce(F.col("subject_l3").rlike(_SHORT_PATTERN), F.lit(False)).alias("_short"),
-    )
-    staged = staged.select(
-        "*",
+    ]
+    stage2 = [
         ((c("sheet") == EXPENSE_SHEET) & (c("_d") >= F.lit(EXPENSE_CUTOVER))).alias("_structured"),
         F.get(c("_mp"), 5).alias("_lnote"),
-    )
-    staged = staged.select(
-        "*",
+    ]
+    stage3 = [
         (c("_structured") & ~c("_short")).alias("_long"),
         (c("_structured") & c("_short")).alias("_shortl"),
         F.split(without_commas(c("_lnote")), r"\*").alias("_sp"),
         F.coalesce(c("_lnote").contains("*"), F.lit(False)).alias("_star"),
-    )
+    ]
     is_long, is_short, structured = c("_long"), c("_shortl"), c("_structured")
     star_ok = c("_star") & (F.size(c("_sp")) >= 3)
     mp = c("_mp")
@@ -96,26 +89,26 @@ def _typed(rows: DataFrame) -> DataFrame:
         .when(is_long & c("_star") & ~star_ok, "note_one_star")
     )
     foreign = is_long & star_ok
-    return staged.select(
-        "file_path",
-        "sheet",
-        "row_no",
-        "entity",
-        "period",
-        "serial_no",
+    final = [
+        c("file_path"),
+        c("sheet"),
+        c("row_no"),
+        c("entity"),
+        c("period"),
+        c("serial_no"),
         c("_d").alias("txn_date"),
-        "subject_l1",
-        "subject_l2",
-        "subject_l3",
-        "account_alias",
-        "provider_name",
+        c("subject_l1"),
+        c("subject_l2"),
+        c("subject_l3"),
+        c("account_alias"),
+        c("provider_name"),
         numeric_text("amount").alias("amount"),
         integer_text("txn_count").alias("txn_count"),
         integer_text("user_count").alias("user_count"),
-        "own_card",
-        "other_card",
-        "txn_type",
-        "handler",
+        c("own_card"),
+        c("other_card"),
+        c("txn_type"),
+        c("handler"),
         F.when(structured, c("_mu")).otherwise(c("memo")).alias("memo"),
         F.when(is_long | is_short, F.get(mp, 0)).alias("subject_l4"),
         long_only(comma_number(F.get(mp, 1))).alias("quantity"),
@@ -130,7 +123,20 @@ def _typed(rows: DataFrame) -> DataFrame:
         F.when(foreign, first_unsigned_number(F.get(c("_sp"), 2), MEMO_RATE)).alias("memo_rate"),
         reject.alias("_reject"),
         ((c("sheet") == EXPENSE_SHEET) & c("_d").isNull()).alias("_undated_expense"),
-    )
+    ]
+    return stage1, stage2, stage3, final
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    """Typed ledger columns plus the expense parse of every row.
+
+    The memo is upper-cased and split once in a first projection and the
+    parsed fields read that array, so the split is not repeated per field.
+    ``_reject`` is the load-error reason of a structured expense row, NULL
+    for a good row.
+    """
+    stage1, stage2, stage3, final = _typed_columns()
+    return rows.select("*", *stage1).select("*", *stage2).select("*", *stage3).select(*final)
 
 
 def typed_ledger_rows(ledger_rows: DataFrame, workbooks: DataFrame) -> DataFrame:

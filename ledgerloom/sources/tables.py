@@ -19,12 +19,21 @@ BROADCAST_MAX_ROWS = 500_000
 
 _ROWS = weakref.WeakKeyDictionary()
 _SOURCE = weakref.WeakKeyDictionary()
+_OWNER = weakref.WeakKeyDictionary()
 
 
 def row_count(df: DataFrame) -> int:
-    """Row count of a base table, counted once per DataFrame object."""
+    """Row count of a base table, counted once per DataFrame object.
+
+    Base tables of an :class:`Inputs` are counted together in one job the
+    first time any of them is needed.
+    """
     if df not in _ROWS:
-        _ROWS[df] = df.count()
+        owner = _OWNER.get(df)
+        if owner is not None:
+            owner.count_bases()
+        if df not in _ROWS:
+            _ROWS[df] = df.count()
     return _ROWS[df]
 
 
@@ -107,19 +116,52 @@ class Inputs:
         """
         self.spark = spark
         self.root = root.rstrip("/")
-        self._frames = dict(tables or {})
+        self._given = dict(tables or {})
+        self._bases = {}
+        self._frames = {}
 
     # Decoded sheet tables; the rest are small listings and mappings.
     SHEET_TABLES = ("ledger_rows", "balance_rows", "report_rows", "operation_rows", "account_rows")
+    # Tables whose row counts bound the broadcast sides of the joins.
+    BOUND_TABLES = ("workbook_files", "entity_map", "provider_map", "subject_map", "fx_rates", "account_rows")
+
+    def _base(self, name: str) -> DataFrame:
+        if name not in self._bases:
+            df = self._given.get(name)
+            if df is None:
+                df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
+            _OWNER[df] = self
+            self._bases[name] = df
+        return self._bases[name]
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
-            if name in Inputs.SHEET_TABLES:
+            df = self._base(name)
+            if name in Inputs.SHEET_TABLES and name not in self._given:
                 df = derived_from(spread(df), df)
             self._frames[name] = df
         return self._frames[name]
 
+    def count_bases(self) -> None:
+        """Count every bounding table that exists in one Spark job."""
+        from pyspark.errors import AnalysisException
+
+        parts = []
+        for name in Inputs.BOUND_TABLES:
+            try:
+                parts.append(self._base(name).select(F.lit(name).alias("table")))
+            except AnalysisException:
+                continue
+        if not parts:
+            return
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        counts = {r[0]: r[1] for r in union.groupBy("table").count().collect()}
+        for name in Inputs.BOUND_TABLES:
+            if name in self._bases:
+                _ROWS[self._bases[name]] = counts.get(name, 0)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in Inputs.NAMES:
             return self.table(name)
