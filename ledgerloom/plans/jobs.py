@@ -14,8 +14,10 @@ Warehouse layout under ``warehouse``::
 """
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from ledgerloom.constants import DEFAULT_AS_OF
@@ -96,6 +98,22 @@ def _settled(frames) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
+# Independent table writes submitted at once; Spark's scheduler runs their
+# jobs side by side, so one table's last tasks overlap the next table's work.
+CONCURRENT_WRITES = 4
+
+
+def _run_all(spark: SparkSession, steps) -> list:
+    """Run independent write steps concurrently; results in the order given.
+
+    The first failure is raised after the other steps have finished, and each
+    step replaces whole tables or periods, so a rerun repairs a partial run.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
     # One row per rejected row or sheet and reason, even when a row was copied.
@@ -111,27 +129,35 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
     """
     wh = Warehouse(spark, warehouse)
     months = hot_months(as_of)
-    summaries = []
-    for table in FACT_TABLES:
-        df = hot_table(inputs, table, as_of)
-        replace_table(df, wh.hot(table))
-        summaries.append(table_summary(spark.read.parquet(wh.hot(table)), table))
-    accounts = current_accounts(inputs.account_rows, discover_workbooks(inputs.workbook_files), as_of)
-    replace_table(accounts.select(*ACCOUNT_COLUMNS), wh.accounts)
-    acc = spark.read.parquet(wh.accounts).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
-    summaries.append(
-        acc.select(
+
+    def fact(table):
+        def step():
+            replace_table(hot_table(inputs, table, as_of), wh.hot(table))
+            return table_summary(spark.read.parquet(wh.hot(table)), table)
+
+        return step
+
+    def account_step():
+        accounts = current_accounts(inputs.account_rows, discover_workbooks(inputs.workbook_files), as_of)
+        replace_table(accounts.select(*ACCOUNT_COLUMNS), wh.accounts)
+        acc = spark.read.parquet(wh.accounts).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
+        return acc.select(
             F.lit("accounts").alias("table_name"), "entity", F.lit(None).cast("date").alias("period"), "rows",
             F.lit(None).cast("decimal(38,4)").alias("amount_total"),
             F.lit(None).cast("decimal(38,8)").alias("converted_total"),
         )
-    )
-    wb = discover_workbooks(inputs.workbook_files)
-    alerts = zero_profit_alerts_of(inputs.report_rows, wb, as_of)
-    alert_month = (as_date(as_of) - _dt.timedelta(days=2)).replace(day=1)
-    replace_periods(alerts.select("file_path", "entity", "day", "period"), wh.alerts, [alert_month])
-    replace_periods(_errors(inputs, months), wh.load_errors, months)
-    return _settled(summaries)
+
+    def alert_step():
+        wb = discover_workbooks(inputs.workbook_files)
+        alerts = zero_profit_alerts_of(inputs.report_rows, wb, as_of)
+        alert_month = (as_date(as_of) - _dt.timedelta(days=2)).replace(day=1)
+        replace_periods(alerts.select("file_path", "entity", "day", "period"), wh.alerts, [alert_month])
+
+    def error_step():
+        replace_periods(_errors(inputs, months), wh.load_errors, months)
+
+    results = _run_all(spark, [fact(t) for t in FACT_TABLES] + [account_step, alert_step, error_step])
+    return _settled(results[: len(FACT_TABLES) + 1])
 
 
 def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -142,14 +168,20 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
     """
     wh = Warehouse(spark, warehouse)
     period = shift_month(as_of, -2)
-    summaries = []
-    for table in FACT_TABLES:
-        df = closed_table(inputs, table, period, others="copy")
-        replace_periods(df, wh.closed(table), [period])
-        written = spark.read.parquet(wh.closed(table)).filter(F.col("period") == F.lit(period))
-        summaries.append(table_summary(written, table))
-    replace_periods(_errors(inputs, [period]), wh.load_errors, [period])
-    return _settled(summaries)
+
+    def fact(table):
+        def step():
+            replace_periods(closed_table(inputs, table, period, others="copy"), wh.closed(table), [period])
+            written = spark.read.parquet(wh.closed(table)).filter(F.col("period") == F.lit(period))
+            return table_summary(written, table)
+
+        return step
+
+    def error_step():
+        replace_periods(_errors(inputs, [period]), wh.load_errors, [period])
+
+    results = _run_all(spark, [fact(t) for t in FACT_TABLES] + [error_step])
+    return _settled(results[: len(FACT_TABLES)])
 
 
 def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
@@ -159,18 +191,26 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
     month; without, converted columns stay NULL.
     """
     wh = Warehouse(spark, warehouse)
-    summaries = []
-    for table in ("ledger", "balance", "daily_report"):
-        df = loaded(inputs, table, periods, trim="from")
-        if pairs is not None:
-            df = restate_pairs(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], pairs)
-        else:
-            df = df.withColumns({f"{c}_converted": F.lit(None).cast(CONVERTED) for c in MEASURES[table]})
-        replace_periods(df, wh.closed(table), periods)
-        written = spark.read.parquet(wh.closed(table)).filter(F.col("period").isin(periods))
-        summaries.append(table_summary(written, table, converted=pairs is not None))
-    replace_periods(_errors(inputs, periods, trim="from"), wh.load_errors, periods)
-    return _settled(summaries)
+    tables = ("ledger", "balance", "daily_report")
+
+    def fact(table):
+        def step():
+            df = loaded(inputs, table, periods, trim="from")
+            if pairs is not None:
+                df = restate_pairs(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], pairs)
+            else:
+                df = df.withColumns({f"{c}_converted": F.lit(None).cast(CONVERTED) for c in MEASURES[table]})
+            replace_periods(df, wh.closed(table), periods)
+            written = spark.read.parquet(wh.closed(table)).filter(F.col("period").isin(periods))
+            return table_summary(written, table, converted=pairs is not None)
+
+        return step
+
+    def error_step():
+        replace_periods(_errors(inputs, periods, trim="from"), wh.load_errors, periods)
+
+    results = _run_all(spark, [fact(t) for t in tables] + [error_step])
+    return _settled(results[: len(tables)])
 
 
 def backfill_tables(
