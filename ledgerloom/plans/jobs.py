@@ -282,15 +282,19 @@ def write_alerts(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFA
 def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Overwrite the four analyst datasets under ``dest``; rows written per dataset and tier."""
     t = Tiers(inputs, as_of)
-    counts = []
-    for name, build in MARTS.items():
-        path = f"{dest.rstrip('/')}/{name}"
-        replace_table(build(t), path)
-        counts.append(
-            spark.read.parquet(path).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("dataset"), "tier", "rows")
-        )
-    return _settled(counts)
+
+    def publish(name, build):
+        def step():
+            path = f"{dest.rstrip('/')}/{name}"
+            replace_table(build(t), path)
+            return (
+                spark.read.parquet(path).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("dataset"), "tier", "rows")
+            )
+
+        return step
+
+    return _settled(_run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
 
 
 def _schema(spark, ddl):
