@@ -129,3 +129,21 @@ def test_close_fails_on_duplicate_rate_of_its_month(spark, inputs, scratch):
     # A duplicate for a month no job needs changes nothing.
     fine = _with_duplicate_rate(spark, inputs, "2019-01-01")
     assert jobs.close_period_tables(spark, fine, scratch, AS_OF).count() > 0
+
+
+def test_concurrent_writes_fail_after_the_other_steps_finish(spark, scratch):
+    written = []
+
+    def slow_write():
+        spark.range(1000).write.mode("overwrite").parquet(f"{scratch}/slow")
+        written.append("slow")
+        return "slow"
+
+    def failing():
+        raise ValueError("step failed")
+
+    with pytest.raises(ValueError, match="step failed"):
+        jobs._run_all(spark, [failing, slow_write])
+    assert written == ["slow"]
+    assert spark.read.parquet(f"{scratch}/slow").count() == 1000
+    assert jobs._run_all(spark, [lambda: 1, lambda: 2, slow_write]) == [1, 2, "slow"]
