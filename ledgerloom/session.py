@@ -47,24 +47,25 @@ def shared_folder(spark: SparkSession) -> str:
     the setting is unset the folder is only created for a local master (tests,
     development); on a cluster the job refuses to guess a machine-local path.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not folder and not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="ledgerloom-")
-    spark.sparkContext.setCheckpointDir(folder)
+        # Set once: Spark adds a folder of its own below each one it is given.
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgerloom-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the shared folder, one per job run."""
-    base = shared_folder(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder under the shared folder, one per job run.
+
+    It is an address for Spark's readers and writers and may lie in any store they
+    reach; nothing is created yet.
+    """
+    return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED = set()
@@ -73,8 +74,9 @@ _SHIPPED = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (pandas functions run there).
 
-    The package is zipped once per application into the shared folder and
-    added with ``addPyFile``; workers that can already import it are unaffected.
+    The package is zipped once per application into a temporary file on this machine,
+    from which Spark serves it to the workers; those that can already import it are
+    unaffected.
     """
     import zipfile
 
@@ -82,13 +84,11 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_folder(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "ledgerloom.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgerloom-py-"), "ledgerloom.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
