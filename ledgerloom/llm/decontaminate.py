@@ -15,11 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.llm import bitmap
 from ledgerloom.llm.bytescan import gram_hashes, lists, text_slices, words
 
 WINDOW, GRAM = 13, 6
-#: Bits of the filter that every task holds (8 MB, whatever the benchmark's size).
-FILTER_BITS = 26
 
 _WINDOW_TYPE = pa.struct([("start", pa.int32()), ("size", pa.int32()), ("mark", pa.int64()), ("h1", pa.int64()), ("h2", pa.int64())])
 _WINDOW_SQL = "array<struct<start:int,size:int,mark:bigint,h1:bigint,h2:bigint>>"
@@ -56,8 +55,7 @@ def _scan(sizes: list[int], known: np.ndarray | None, short: bool):
                         whole = count[found.row[start]] == size
                         start, mark = start[whole], mark[whole]
                     if known is not None:
-                        bit = mark & np.uint64((1 << FILTER_BITS) - 1)
-                        keep = (known[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+                        keep = bitmap.passes(known, mark)
                         start, mark = start[keep], mark[keep]
                     if len(start):
                         h1, h2 = (gram_hashes(found.hash, size, seed)[start] for seed in (17, 91))
@@ -92,16 +90,6 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     )
 
 
-def _filter(windows: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with one bit set for each benchmark fingerprint."""
-    bit = F.col("mark").bitwiseAND((1 << FILTER_BITS) - 1)
-    cells = windows.select(F.shiftright(bit, 6).alias("cell"), F.expr(f"shiftleft(1L, cast((mark & 63) as int))").alias("bits"))
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    for cell, bits in cells.groupBy("cell").agg(F.bit_or("bits")).toLocalIterator():
-        bitmap[cell] = bits
-    return bitmap.view(np.uint64)
-
-
 def contamination(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", doc_text: str = "text", item_id: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -117,7 +105,7 @@ def contamination(
     """
     windows = benchmark_windows(benchmark, item_id, item_text).checkpoint()
     sizes = sorted(r[0] for r in windows.select("size").distinct().collect())
-    scanned = _scanned(docs, doc_id, doc_text, sizes, _filter(windows), short=False).checkpoint()
+    scanned = _scanned(docs, doc_id, doc_text, sizes, bitmap.build(windows, "mark"), short=False).checkpoint()
     key = ["size", "mark", "h1", "h2"]
     hits = (
         scanned.select("id", "text_key", F.explode("windows").alias("w"))
