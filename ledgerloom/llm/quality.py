@@ -162,17 +162,18 @@ def _pool(vectors: np.ndarray):
     return run
 
 
-def fit_quality_model(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn word vectors from all ``docs``, and quality from ``labelled`` (``text``, ``label`` of 0 or 1).
+def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """Learn word vectors from all ``docs`` (``doc_id``, ``text``), and quality from ``labels`` (``doc_id``, ``label`` of 0 or 1).
 
-    Of the labelled rows, ``sample_rows`` at most are used, chosen by a hash of their text.  Rows with
-    a null label teach nothing; without any labelled row, every score is one half.
+    At most ``sample_rows`` labels are used, chosen by a hash of their document's id.  Null labels
+    and ids teach nothing; without any label, every score is one half.
     """
     vectors = word_vectors(docs)
-    known = labelled.filter("label IS NOT NULL").select("text", F.col("label").cast("int").alias("label"))
+    known = labels.filter("label IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("label").cast("int").alias("label"))
     share = min(1.0, 0.9 * sample_rows / max(1, known.count()))
-    chosen = known.filter(F.pmod(F.xxhash64("text", "label"), F.lit(1_000_000)) < share * 1_000_000)
-    rows = sorted(tuple(r) for r in chosen.mapInArrow(_pool(vectors), "label int, features binary").limit(sample_rows).collect())
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).limit(sample_rows)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").mapInArrow(_pool(vectors), "label int, features binary")
+    rows = sorted(tuple(r) for r in sample.limit(2 * sample_rows).collect())
     features = np.frombuffer(b"".join(f for _, f in rows), np.float32)
     return train(vectors, features, np.array([y for y, _ in rows]))
 
@@ -192,6 +193,6 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """For each document: its quality score, and whether it was kept out of training."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = fit_quality_model(docs, docs.filter(~held_out()).join(labels, "doc_id"))
+    model = fit_quality_model(docs, labels.filter(~held_out()))
     scored = score_quality(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

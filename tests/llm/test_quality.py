@@ -26,10 +26,10 @@ def test_held_out_accuracy_and_odd_rows(spark):
     rows = [(i, " ".join(rng.choices(GOOD if i % 4 else BAD, k=rng.randrange(4, 60))), int(i % 4 > 0)) for i in range(800)]
     rows += [(900, None, 1), (901, "", None), (902, " ".join(BAD * 9000), None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = fit_quality_model(docs, docs.filter("doc_id < 500"))
+    model = fit_quality_model(docs, docs.filter("doc_id < 500").select("doc_id", "label"))
     found = {r.doc_id: r.score for r in score_quality(docs, model).collect()}
     tested = [r for r in rows if 500 <= r[0] < 900]
     assert sum((found[i] >= 0.5) == (y == 1) for i, _, y in tested) >= 0.97 * len(tested)
     assert all(0 <= s <= 1 for s in found.values()) and found[902] < 0.5
-    untaught = fit_quality_model(docs.limit(0), docs.limit(0))
+    untaught = fit_quality_model(docs.limit(0), docs.limit(0).select("doc_id", "label"))
     assert {r.score for r in score_quality(docs, untaught).collect()} == {0.5}
