@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ledgerloom.llm import bitmap
 from ledgerloom.llm.bytescan import gram_hashes, lists, mix, row_hashes, span_hashes, text_slices, words
 from ledgerloom.llm.graph import components
 from ledgerloom.session import fresh_folder
@@ -36,7 +38,7 @@ def bag_minhash(row: np.ndarray, item: np.ndarray, count: np.ndarray, rows: int,
     """
     parts, low = [(row, mix(item), np.zeros(len(row)), count)], 1
     while len(more := np.flatnonzero(count > low)):
-        parts.append((row[more], mix(item[more] + np.uint64(low) * _STEP), np.full(len(more), float(low)), count[more]))
+        parts.append((row[more], mix(item[more] + np.uint64(low * int(_STEP) % 2**64)), np.full(len(more), float(low)), count[more]))
         low *= 2
     row, seed, base, weight = map(np.concatenate, zip(*parts))
     time, drawn = np.zeros(len(row)), np.uint64(0)
@@ -70,11 +72,14 @@ def _shingles(h: np.ndarray, row: np.ndarray, count: np.ndarray, size: int) -> t
     return np.concatenate([row[start], short]), np.concatenate([grams[start], whole])
 
 
+_SIGNED = "k1 bigint, k2 bigint, bands array<bigint>, shingles binary"
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: a key equal for equal word sequences, band hashes, and its multiset as sorted 32-bit hashes."""
+    """To the columns after the text: a key equal for equal word sequences, band hashes, and the text's multiset as sorted 32-bit hashes."""
     salt = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column(1)):
+        for first, data, offsets in text_slices(batch.column(0)):
             rows = len(offsets) - 1
             found = words(data, offsets)
             n_words = np.bincount(found.row, minlength=rows)
@@ -99,12 +104,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=rows))]).astype(np.int32) * 4
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(first, rows),
+                    *(c.slice(first, rows) for c in batch.columns[1:]),
                     *(pa.array(k.view(np.int64)) for k in keys),
                     lists(pa.array(bands.ravel().view(np.int64)), np.where(n_words > 0, BANDS, 0)),
                     pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(sizes), pa.py_buffer(element)]),
                 ],
-                ["row", "k1", "k2", "bands", "shingles"],
+                [*batch.schema.names[1:], "k1", "k2", "bands", "shingles"],
             )
 
 
@@ -125,22 +130,35 @@ def _similar(limit: float):
     return check
 
 
-def _links(signed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
+def _among(known: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(bitmap.passes(known, batch.column(0).to_numpy())))
+
+    return run
+
+
+def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Classes (``node``, ``component``) of the texts ``nodes``, linked where candidates are similar enough.
 
     In each band's group, a few pivots are compared with all other members and then
     leave the group; members that the links found so far already join need no more
-    comparing.  Pivots grow eightfold from round to round until every pair of a group
+    comparing.  Pivots grow fourfold from round to round until every pair of a group
     is either compared or in one class.  A large group of near copies is done after
     its first pivots, and no link that could join two classes is missed.
     """
-    texts = signed.select(F.col("row"), "shingles")
     members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"))
-    groups = members.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most")
-    members = members.join(groups.select("band", "least"), "band").checkpoint()
-    pairs = members.filter("node != least").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
+    # Four orders of the texts: the bands of a large group of near copies don't all start from the same pivot.
+    order = F.struct(F.xxhash64("node", F.col("band").bitwiseAND(3)), "node")
+    groups = members.groupBy("band").agg(F.min(order).alias("least"), F.max("node").alias("most"), F.min("node").alias("low")).filter("low != most")
+    members = members.join(groups.select("band", F.col("least.node").alias("least")), "band").checkpoint()
+    pairs = members.filter("node != least").select(F.least("least", "node").alias("a"), F.greatest("least", "node").alias("b")).distinct().checkpoint()
+    # Only texts with a candidate are moved to be compared.
+    known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
+    signed.select("row", "shingles").mapInArrow(_among(known), "row bigint, shingles binary").write.parquet(f"{folder}/compared")
+    texts = signed.sparkSession.read.parquet(f"{folder}/compared")
     members = members.filter("node != least").select("band", "node")
-    tested, found, width = pairs, None, 8
+    tested, found, width = pairs, None, 1
     while True:
         sides = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
         links = sides.mapInArrow(_similar(similarity), "a bigint, b bigint")
@@ -150,7 +168,8 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         classed = classed.join(open_groups, "band").checkpoint()
         if classed.isEmpty():
             return found
-        rank = F.row_number().over(Window.partitionBy("band").orderBy("node"))
+        # Classes are named by their smallest member, so stragglers of a large class tend to come first.
+        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("component"), "node"))
         pivots = classed.withColumn("rank", rank).filter(F.col("rank") <= width).drop("rank").checkpoint()
         pairs = (
             classed.alias("m").join(pivots.alias("p"), "band").filter("m.component != p.component")
@@ -159,42 +178,41 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float) -> DataFrame:
         )
         tested = tested.union(pairs)
         members = classed.select("band", "node").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
-        width *= 8
+        width *= 4
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with ``class_id``, the smallest ``doc_id`` of its class, ``class_row`` and ``row``.
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (all, unless given) with ``class_id`` and ``first``.
 
-    Documents are in one class if a chain of pairs with a weighted Jaccard similarity
-    of at least ``similarity`` joins them.  Equal word sequences (A-Z lower-cased) are
-    one text, so copies are compared once.  Texts of fewer than five words equal only
-    themselves; texts without words must be equal byte by byte, null counting as empty.
-    ``row`` numbers the rows; the one that equals ``class_row`` is its class's first, with
-    the smallest ``doc_id`` (null ids last).
+    ``class_id`` is the smallest ``doc_id`` of the document's class, and ``first`` marks one
+    document of each class, which has that id (null ids come last).  Documents are in one
+    class if a chain of pairs with a weighted Jaccard similarity of at least ``similarity``
+    joins them.  Equal word sequences (A-Z lower-cased) are one text, so copies are
+    compared once.  Texts of fewer than five words equal only themselves; texts without
+    words must be equal byte by byte, null counting as empty.
     """
-    spark = docs.sparkSession
+    spark, keep = docs.sparkSession, docs.columns if keep is None else keep
     folder = fresh_folder(spark, "near-duplicates")
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    numbered.write.parquet(f"{folder}/rows")
-    numbered = spark.read.parquet(f"{folder}/rows")
-    schema = "row bigint, k1 bigint, k2 bigint, bands array<bigint>, shingles binary"
-    numbered.select("row", "text").mapInArrow(_sign, schema).write.parquet(f"{folder}/signed")
+    # Prefixed, so that no column of the documents clashes; written once, so that row numbers hold.
+    passed = docs.select(F.col("text").alias("t"), F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id"), *(F.col(c).alias(f"c_{c}") for c in keep))
+    schema = StructType([*passed.schema.fields[1:], *StructType.fromDDL(_SIGNED).fields])
+    passed.mapInArrow(_sign, schema).write.parquet(f"{folder}/signed")
     signed = spark.read.parquet(f"{folder}/signed")
     nodes = signed.groupBy("k1", "k2").agg(F.min("row").alias("node")).checkpoint()
-    classes = _links(signed, nodes.select("node"), similarity)
+    classes = _links(signed, nodes.select("node"), similarity, folder)
     nodes = nodes.join(classes, "node", "left").select("k1", "k2", F.coalesce("component", "node").alias("component"))
-    labelled = signed.select("row", "k1", "k2").join(nodes, ["k1", "k2"]).select("row", "component")
-    labelled = labelled.join(numbered.select("row", "doc_id"), "row").checkpoint()
-    best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
-    firsts = labelled.groupBy("component").agg(best).select("component", F.col("first.doc_id").alias("class_id"), F.col("first.row").alias("class_row"))
-    return numbered.join(labelled.join(firsts, "component").select("row", "class_id", "class_row"), "row")
+    labelled = signed.select("row", "id", "k1", "k2").join(nodes, ["k1", "k2"]).select("row", "id", "component").checkpoint()
+    best = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("best")
+    classed = labelled.join(labelled.groupBy("component").agg(best), "component").select("row", F.col("best.id").alias("class_id"), (F.col("row") == F.col("best.row")).alias("first"))
+    return signed.select("row", *(f"c_{c}" for c in keep)).join(classed, "row").select(*(F.col(f"c_{c}").alias(c) for c in keep), "class_id", "first")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest ``doc_id``."""
-    return near_duplicates(docs).filter("row = class_row").select(docs.columns)
+    return near_duplicates(docs).filter("first").drop("class_id", "first")
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """For each document: the smallest ``doc_id`` among its near duplicates, itself included."""
-    return near_duplicates(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")).select("doc_id", "class_id")
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return near_duplicates(docs, keep=["doc_id"]).select("doc_id", "class_id")

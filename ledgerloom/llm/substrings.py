@@ -1,10 +1,10 @@
 """Removal of long strings that repeat anywhere in the corpus, byte by byte.
 
 Every run of neighbouring ``SPAN``-byte strings with the same minimizer (the smallest
-hash of the ``GRAM``-byte strings in it) is a segment.  Equal strings have equal
+hash of the shorter strings in it) is a segment.  Equal strings have equal
 minimizers, so only segments whose minimizer occurs again can hold repeated strings.
-Whole segments that occur twice are settled at once; of the others, single strings are
-counted.  Nothing is grouped beyond hashes with counts, so frequent passages cost no
+Whole segments that occur twice are settled at once; the others are cut again by longer
+minimizers, and of those still open, single strings are counted.  Nothing is grouped beyond hashes with counts, so frequent passages cost no
 more than rare ones of the same length.
 """
 
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm import bitmap
 from ledgerloom.llm.bytescan import mix, span_hashes, text_slices
 
-SPAN, GRAM = 400, 64
+SPAN = 400
+#: Lengths of the strings that name segments, from coarse segments to fine ones.
+GRAMS = (64, 368)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -31,8 +33,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:n], values[width - reach :][:n])
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, span: int = SPAN, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Segments of each text: text number, first string, number of strings, minimizer, and whether the minimizer may occur again near by."""
+def segments(data: np.ndarray, offsets: np.ndarray, span: int, gram: int, area: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Segments of each text: text number, first string, number of strings, minimizer, and whether the minimizer may occur again near by.
+
+    Only strings that start in ``area`` count, if it is given.
+    """
     long = np.flatnonzero(np.diff(offsets) >= span)
     if not len(long):
         return *(np.empty(0, np.int64) for _ in range(3)), np.empty(0, np.uint64), np.empty(0, bool)
@@ -43,12 +48,16 @@ def segments(data: np.ndarray, offsets: np.ndarray, span: int = SPAN, gram: int
     edge[offsets[long]] += 1
     edge[offsets[long + 1] - span + 1] -= 1
     inside = np.cumsum(edge[:n], dtype=np.int8) > 0
+    if area is not None:
+        inside &= area[:n]
     new = inside.copy()
-    new[1:] &= least[1:] != least[:-1]
-    new[offsets[long]] = True
+    new[1:] &= (least[1:] != least[:-1]) | ~inside[:-1]
+    new[offsets[long]] = inside[offsets[long]]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | new[1:]
     first = np.flatnonzero(new)
+    count = np.flatnonzero(last) - first + 1
     row = np.searchsorted(offsets, first, "right") - 1
-    count = np.minimum(np.append(first[1:], n), offsets[row + 1] - span + 1) - first
     # A gram is a minimizer if it is as small as the least hash of some string around it.
     around = _sliding(np.pad(np.where(inside, least, np.uint64(0)), width - 1), width, np.maximum)
     places = np.sort(grams[grams == around])
@@ -60,36 +69,51 @@ def _segment_ids(keys: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.nda
     return mix(keys[row].view(np.uint64) + start.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def _survey(span: int, gram: int):
-    """All segments, each with a hash of its bytes."""
+#: Segments to look into: the length of the strings that name them, and a filter of their ids.
+Level = tuple[int, np.ndarray]
+
+
+def _area(data: np.ndarray, offsets: np.ndarray, keys: np.ndarray, span: int, levels: list[Level]) -> np.ndarray | None:
+    """Which strings lie in segments that every level wants."""
+    area = None
+    for gram, wanted in levels:
+        row, first, count, *_ = segments(data, offsets, span, gram, area)
+        some = bitmap.passes(wanted, _segment_ids(keys, row, first - offsets[row]))
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[first[some]] += 1
+        edges[first[some] + count[some]] -= 1
+        area = np.cumsum(edges, dtype=np.int8) > 0
+    return area
+
+
+def _survey(span: int, gram: int, levels: list[Level]):
+    """All segments within the wanted ones of earlier levels, each with a hash of its bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
             for top, data, offsets in text_slices(batch.column(1)):
-                row, first, count, mark, near = segments(data, offsets, span, gram)
+                keys = batch.column(0).to_numpy()[top : top + len(offsets) - 1]
+                row, first, count, mark, near = segments(data, offsets, span, gram, _area(data, offsets, keys, span, levels))
                 start = first - offsets[row]
                 content = span_hashes(data, first, first + count + span - 1, fold=False)
-                values = [keys[top + row], _segment_ids(keys[top:], row, start), start, count, mark, content]
+                values = [keys[row], _segment_ids(keys, row, start), start, count, mark, content]
                 yield pa.RecordBatch.from_arrays([*(pa.array(v.view(np.int64)) for v in values), pa.array(near)], ["key", "id", "start", "n", "mark", "content", "near"])
 
     return run
 
 
-def _strings(span: int, gram: int, wanted: np.ndarray):
+def _strings(span: int, levels: list[Level]):
     """Every single string of the segments wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
             for top, data, offsets in text_slices(batch.column(1)):
-                row, first, count, mark, _ = segments(data, offsets, span, gram)
-                some = bitmap.passes(wanted, _segment_ids(keys[top:], row, first - offsets[row]))
-                row, first, count, mark = row[some], first[some], count[some], mark[some]
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                row, mark = np.repeat(row, count), np.repeat(mark, count)
-                values = [keys[top + row], at - offsets[row], mark, span_hashes(data, at, at + span, fold=False)]
-                yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in values], ["key", "start", "mark", "string"])
+                keys = batch.column(0).to_numpy()[top : top + len(offsets) - 1]
+                at = np.flatnonzero(_area(data, offsets, keys, span, levels))
+                row = np.searchsorted(offsets, at, "right") - 1
+                once = span_hashes(data, at, at + span, fold=False)
+                values = [keys[row], at - offsets[row], once, span_hashes(data[::-1], len(data) - at - span, len(data) - at, fold=False)]
+                yield pa.RecordBatch.from_arrays([pa.array(v.view(np.int64)) for v in values], ["key", "start", "h1", "h2"])
 
     return run
 
@@ -106,7 +130,7 @@ def _cut(text: str | None, spans: list | None) -> tuple[int, int, int, bytes]:
     return len(data), removed, runs, b"".join([*kept, data[at:]])
 
 
-def remove_repeats(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataFrame:
+def remove_repeats(docs: DataFrame, span: int = SPAN, grams: tuple[int, ...] = GRAMS) -> DataFrame:
     """``doc_id`` of every row of ``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     A byte of the UTF-8 text goes if some string of ``span`` bytes over it also starts anywhere
@@ -117,19 +141,22 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, gram: int = GRAM) -> DataF
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.filter(F.octet_length("text") >= span).select("key", "text")
     schema = "key bigint, id bigint, start bigint, n bigint, mark bigint, content bigint, near boolean"
-    found = texts.mapInArrow(_survey(span, gram), schema).checkpoint()
-    contents = found.groupBy("mark", "content").agg(F.count("*").alias("copies"), F.max("near").alias("near"), F.min("id").alias("id")).checkpoint()
-    marks = contents.groupBy("mark").agg(
-        F.count("*").alias("contents"), F.min("copies").alias("least"), F.max("near").alias("near")
-    ).filter("least = 1 AND (contents > 1 OR near)").select("mark")
-    # One copy of each segment whose minimizer other segments share is looked into.
-    wanted = bitmap.build(contents.join(marks, "mark").select("id"), "id")
-    strings = texts.mapInArrow(_strings(span, gram, wanted), "key bigint, start bigint, mark bigint, string bigint").checkpoint()
-    again = strings.groupBy("mark", "string").count().filter("count > 1").select("mark", "string")
-    singles = strings.join(again, ["mark", "string"]).select("key", "start", (F.col("start") + span).alias("end"))
-    settled = contents.filter("copies > 1").select("mark", "content")
-    whole = found.join(settled, ["mark", "content"]).select("key", "start", (F.col("start") + F.col("n") + (span - 1)).alias("end"))
-    spans = whole.union(singles).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    levels: list[Level] = []
+    spans = None
+    for gram in grams:
+        found = texts.mapInArrow(_survey(span, gram, levels), schema).checkpoint()
+        contents = found.groupBy("mark", "content").agg(F.count("*").alias("copies"), F.max("near").alias("near"), F.min("id").alias("id")).checkpoint()
+        settled = contents.filter("copies > 1").select("mark", "content")
+        whole = found.join(settled, ["mark", "content"]).select("key", "start", (F.col("start") + F.col("n") + (span - 1)).alias("end"))
+        spans = whole if spans is None else spans.union(whole)
+        shared = contents.groupBy("mark").agg(F.count("*").alias("contents"), F.min("copies").alias("least"), F.max("near").alias("near"))
+        # One copy of each segment whose minimizer other segments share is looked into.
+        open_ = contents.join(shared.filter("least = 1 AND (contents > 1 OR near)").select("mark"), "mark")
+        levels = [*levels, (gram, bitmap.build(open_.select("id"), "id"))]
+    strings = texts.mapInArrow(_strings(span, levels), "key bigint, start bigint, h1 bigint, h2 bigint").checkpoint()
+    again = strings.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2")
+    singles = strings.join(again, ["h1", "h2"]).select("key", "start", (F.col("start") + span).alias("end"))
+    spans = spans.union(singles).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for text, found in batches:

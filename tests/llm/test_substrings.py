@@ -22,8 +22,8 @@ def expected(docs, span):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("span, gram", [(40, 8), (400, 64)])
-def test_matches_direct_count(spark, span, gram):
+@pytest.mark.parametrize("span, grams", [(40, (8, 32)), (400, (64, 368))])
+def test_matches_direct_count(spark, span, grams):
     rng = random.Random(span)
     make = lambda n: "".join(rng.choice("abcdé \n") for _ in range(n))
     shared = [make(span * 3), make(span + 3), make(span - 20)]
@@ -32,7 +32,7 @@ def test_matches_direct_count(spark, span, gram):
     line = make(span // 3)
     docs += [(58, line * 5), (59, make(9) + shared[0][: span + 5] + shared[1]), docs[2], (2, docs[3][1]), (None, shared[1])]
     frame = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, key int").repartition(3)
-    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(frame, span, gram).collect()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(frame, span, grams).collect()]
     assert sorted(got, key=str) == expected(docs, span)
 
 
