@@ -25,6 +25,8 @@ from ledgerloom.session import fresh_folder
 SHINGLE, SIMILARITY = 5, 0.8
 #: A pair at the similarity limit shares no band with a probability of (1 - 0.8**7)**32, about 0.0005.
 BANDS, ROWS = 32, 7
+#: Row numbers with these bits flipped give four orders of the same rows.
+_ORDERS = (0, 0x155555555, 0x2CCCCCCCC, 0x30F0F0F0F)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -149,9 +151,10 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
     """
     members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"))
     # Four orders of the texts: the bands of a large group of near copies don't all start from the same pivot.
-    order = F.struct(F.xxhash64("node", F.col("band").bitwiseAND(3)), "node")
-    groups = members.groupBy("band").agg(F.min(order).alias("least"), F.max("node").alias("most"), F.min("node").alias("low")).filter("low != most")
-    members = members.join(groups.select("band", F.col("least.node").alias("least")), "band").checkpoint()
+    turn = F.element_at(F.array(*(F.lit(x) for x in _ORDERS)), (F.col("band").bitwiseAND(3) + 1).cast("int"))
+    groups = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(turn)).alias("least"), F.max("node").alias("most"), F.min("node").alias("low"))
+    groups = groups.filter("low != most").select("band", F.col("least").bitwiseXOR(turn).alias("least"))
+    members = members.join(groups, "band").checkpoint()
     pairs = members.filter("node != least").select(F.least("least", "node").alias("a"), F.greatest("least", "node").alias("b")).distinct().checkpoint()
     # Only texts with a candidate are moved to be compared.
     known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
