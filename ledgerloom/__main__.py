@@ -23,7 +23,7 @@ from ledgerloom.sources.tables import Inputs
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ledgerloom", description=__doc__.split("\n\n")[0])
-    p.add_argument("job", choices=["refresh-hot", "close-period", "backfill", "reload", "refresh-accounts", "publish"])
+    p.add_argument("job", choices=["refresh-hot", "close-period", "backfill", "reload", "refresh-accounts", "restate", "publish"])
     p.add_argument("--tables", required=True, help="folder of the input tables")
     p.add_argument("--warehouse", help="folder of the job tables")
     p.add_argument("--dest", help="folder of the published datasets")
@@ -32,6 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--end", help="last period of a backfill (yyyy-MM)")
     p.add_argument("--rate-months", nargs="*", help="rate month per backfill period, in order")
     p.add_argument("--periods", nargs="*", help="periods to reload (yyyy-MM)")
+    p.add_argument("--table", choices=["ledger", "balance", "daily_report", "operations"], help="table to restate")
+    p.add_argument("--period", help="closed period to restate (yyyy-MM)")
+    p.add_argument("--rate-month", help="month whose rate the restated period takes (yyyy-MM)")
     p.add_argument("--local", type=int, help="run on a local session with this many cores")
     return p
 
@@ -54,6 +57,8 @@ def main(argv=None) -> None:
         out = jobs.reload_tables(spark, inputs, args.warehouse, args.periods)
     elif args.job == "refresh-accounts":
         out = jobs.refresh_account_table(spark, inputs, args.warehouse, args.as_of)
+    elif args.job == "restate":
+        out = jobs.restate_table(spark, inputs, args.warehouse, args.table, args.rate_month, args.period)
     else:
         out = jobs.publish_mart_datasets(spark, inputs, args.dest, args.as_of)
     out.show(1000, truncate=False)

@@ -16,9 +16,10 @@ RATE = "decimal(16,4)"
 MEMO_RATE = "decimal(20,8)"
 
 # Optional sign, ASCII digits, optional '.' fraction.  Java's [0-9] does not
-# match full-width digits, which is what we want.
-NUMERIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# match full-width digits, which is what we want, and \z, unlike $, does not
+# overlook a final line break.
+NUMERIC_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 SIGNED_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
 UNSIGNED_NUMBER = r"[0-9]+(\.[0-9]+)?"
 

@@ -198,7 +198,9 @@ def report_errors(report_rows: DataFrame, workbooks: DataFrame, trim="between")
     lineage = bounded_broadcast(workbooks.select("file_path", "period"), bound_by=workbooks)
     headers = (
         report_rows.select("file_path", F.explode("cells").alias("c"))
-        .filter((F.col("c.col_no") >= 2) & ~is_day_header(F.col("c.header")))
+        .filter((F.col("c.col_no") >= 2) & (
+            ~is_day_header(F.col("c.header")) | (is_day_header(F.col("c.header")) & parse_day_header(F.col("c.header")).isNull())
+        ))
         .select("file_path", F.col("c.header").alias("detail"))
         .distinct()
         .join(lineage, "file_path", "inner")

@@ -171,8 +171,9 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
 
     def fact(table):
         def step():
-            replace_periods(closed_table(inputs, table, period, others="copy"), wh.closed(table), [period])
-            written = spark.read.parquet(wh.closed(table)).filter(F.col("period") == F.lit(period))
+            df = closed_table(inputs, table, period, others="copy")
+            replace_periods(df, wh.closed(table), [period])
+            written = read_table(spark, wh.closed(table), df.schema).filter(F.col("period") == F.lit(period))
             return table_summary(written, table)
 
         return step
@@ -201,7 +202,7 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
             else:
                 df = df.withColumns({f"{c}_converted": F.lit(None).cast(CONVERTED) for c in MEASURES[table]})
             replace_periods(df, wh.closed(table), periods)
-            written = spark.read.parquet(wh.closed(table)).filter(F.col("period").isin(periods))
+            written = read_table(spark, wh.closed(table), df.schema).filter(F.col("period").isin(periods))
             return table_summary(written, table, converted=pairs is not None)
 
         return step

@@ -8,9 +8,9 @@ never gathered whole into one task.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.constants import DEFAULT_AS_OF, DEPOSIT_SHEET, EXPENSE_CUTOVER
+from ledgerloom.constants import DEFAULT_AS_OF, DEPOSIT_SHEET, EXPENSE_CUTOVER, NUMBER_WHITESPACE
 from ledgerloom.functions.dates import shift_month, us_week_no
-from ledgerloom.functions.text import norm_key, strip_number
+from ledgerloom.functions.text import norm_key
 from ledgerloom.operators.dimensions import join_subjects
 from ledgerloom.operators.ledger import clean_ledger, parse_expenses
 from ledgerloom.operators.operations import clean_operations
@@ -157,16 +157,16 @@ def prepaid_package_expenses(spark: SparkSession, root: str) -> DataFrame:
 def foreign_expense_check(spark: SparkSession, root: str) -> DataFrame:
     """Foreign-currency expenses next to their memo's foreign amount times memo rate.
 
-    Operands are narrowed so the product and the difference are exact decimals
-    (a DECIMAL(20,4) x DECIMAL(20,8) product would otherwise lose scale).
+    The rate's whole and fractional parts are multiplied apart, so that the product keeps
+    all its decimals.  A product beyond DECIMAL(37,12) is NULL, and so is its difference.
     """
     inputs, wb = _clean(spark, root)
     exp = parse_expenses(inputs.ledger_rows, wb).filter(
         F.col("foreign_amount").isNotNull() & F.col("memo_rate").isNotNull()
     )
-    implied = (F.col("foreign_amount").cast("decimal(22,4)") * F.col("memo_rate").cast("decimal(15,8)")).cast(
-        "decimal(37,12)"
-    )
+    whole = F.floor("memo_rate").cast("decimal(13,0)")
+    parts = [F.col("foreign_amount").cast("decimal(20,4)") * x for x in (whole, (F.col("memo_rate") - whole).cast("decimal(9,8)"))]
+    implied = F.try_add(*(x.try_cast("decimal(37,12)") for x in parts)).try_cast("decimal(37,12)")
     return exp.select(
         "file_path", "row_no", "entity", "period", "currency", "foreign_amount", "memo_rate", "amount",
         implied.cast("decimal(38,12)").alias("implied_amount"),
@@ -197,7 +197,7 @@ def approx_distinct_cards(spark: SparkSession, root: str) -> DataFrame:
     """
     inputs, wb = _clean(spark, root)
     led = clean_ledger(inputs.ledger_rows, wb).filter(F.col("other_card").isNotNull())
-    card = strip_number("other_card")
+    card = F.translate("other_card", NUMBER_WHITESPACE, "")
     return led.groupBy("entity", "period").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(card, 14)).cast("double").alias("distinct_cards")
     )

@@ -23,7 +23,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a job table back; a table never written reads as empty."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -7,6 +7,8 @@ own folder, so the table neither loses nor repeats rows; progress lives in
 the stream's checkpoint.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,16 +20,19 @@ from ledgerloom.sources.workbooks import discover_workbooks
 
 
 def start_ledger_ingest(
-    rows: DataFrame, workbooks: DataFrame, table: str, errors: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame, workbooks: DataFrame | Callable[[], DataFrame], table: str, errors: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the ingestion of a streaming DataFrame of ledger sheet rows.
 
-    ``workbooks`` is the static workbook listing; cleaned rows go to ``table``
-    and rejected rows to ``errors``, one sub-folder per micro-batch.
+    ``workbooks`` is the workbook listing, or a function that reads it; the function is
+    called for every micro-batch, so workbooks listed after the start are loaded too.
+    Cleaned rows go to ``table`` and rejected rows to ``errors``, one sub-folder per
+    micro-batch.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_ledger_rows(batch, workbooks).persist()
+        listed = workbooks() if callable(workbooks) else workbooks
+        typed = typed_ledger_rows(batch, listed).persist()
         append_batch(ledger_from_typed(typed), table, batch_id)
         append_batch(ledger_errors_from_typed(typed), errors, batch_id)
         typed.unpersist()
@@ -37,24 +42,22 @@ def start_ledger_ingest(
     return writer.start()
 
 
-def ledger_rows_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
-    """The ledger sheet rows under ``root`` read as a file stream."""
+def ledger_rows_stream(spark: SparkSession, root: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ledger sheet rows under ``root``, one file or a folder of files, read as a file stream."""
     schema = spark.read.parquet(f"{root}/ledger_rows.parquet").schema
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", "ledger_rows*.parquet")
-        .parquet(root)
+        .parquet(f"{root}/ledger_rows.parque[t]")  # as a pattern, it may name a single file
     )
 
 
 def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingestion over all ledger rows under ``root``; the cleaned table read back."""
     out = fresh_folder(spark, "ledger_stream")
-    inputs = Inputs(spark, root)
     query = start_ledger_ingest(
         ledger_rows_stream(spark, root),
-        discover_workbooks(inputs.workbook_files),
+        lambda: discover_workbooks(Inputs(spark, root).workbook_files),
         f"{out}/ledger",
         f"{out}/load_errors",
         f"{out}/_checkpoint",

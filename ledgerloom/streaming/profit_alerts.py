@@ -124,9 +124,8 @@ def report_rows_stream(spark: SparkSession, root: str) -> DataFrame:
     schema = spark.read.parquet(f"{root}/report_rows.parquet").schema
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
-        .option("pathGlobFilter", "report_rows*.parquet")
-        .parquet(root)
+        .option("maxFilesPerTrigger", 1000)
+        .parquet(f"{root}/report_rows.parque[t]")  # as a pattern, it may name a single file
     )
 
 

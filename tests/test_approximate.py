@@ -5,7 +5,6 @@ import math
 from pyspark.sql import functions as F
 
 from oracle import data_dir
-from ledgerloom.functions.text import strip_number
 from ledgerloom.operators.ledger import clean_ledger
 from ledgerloom.plans import reports
 from ledgerloom.sources.tables import Inputs
@@ -19,7 +18,7 @@ def test_distinct_cards_within_tolerance(spark):
         F.col("other_card").isNotNull())
     exact = {
         (r[0], r[1]): r[2]
-        for r in led.groupBy("entity", "period").agg(F.count_distinct(strip_number("other_card"))).collect()
+        for r in led.groupBy("entity", "period").agg(F.count_distinct(F.regexp_replace("other_card", r"[ \t\r\n]", ""))).collect()
     }
     approx = {(r[0], r[1]): r[2] for r in reports.approx_distinct_cards(spark, root).collect()}
     assert approx.keys() == exact.keys()
