@@ -5,7 +5,12 @@
     python -m ledgerloom backfill --tables /data/in --warehouse /shared/wh --start 2021-07 --end 2023-04
     python -m ledgerloom reload --tables /data/in --warehouse /shared/wh --periods 2023-03 2023-04
     python -m ledgerloom refresh-accounts --tables /data/in --warehouse /shared/wh --as-of 2023-06-15
-    python -m ledgerloom publish --tables /data/in --dest /shared/marts --as-of 2023-06-15
+    python -m ledgerloom catch-up --tables /data/in --warehouse /shared/wh --as-of 2023-06-15
+    python -m ledgerloom restate --tables /data/in --warehouse /shared/wh --table ledger --period 2023-03 --rate-month 2023-01
+    python -m ledgerloom publish --tables /data/in --warehouse /shared/wh --dest /shared/marts
+
+``publish`` reads the stored tables of ``--warehouse``; without it, it rebuilds all months
+from the sheet rows.
 
 Each prints the job's summary rows.  The session comes from the submitting
 environment (``spark-submit`` settings); ``--local N`` starts a local one.
@@ -23,7 +28,7 @@ from ledgerloom.sources.tables import Inputs
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="ledgerloom", description=__doc__.split("\n\n")[0])
-    p.add_argument("job", choices=["refresh-hot", "close-period", "backfill", "reload", "refresh-accounts", "restate", "publish"])
+    p.add_argument("job", choices=["refresh-hot", "close-period", "catch-up", "backfill", "reload", "refresh-accounts", "restate", "publish"])
     p.add_argument("--tables", required=True, help="folder of the input tables")
     p.add_argument("--warehouse", help="folder of the job tables")
     p.add_argument("--dest", help="folder of the published datasets")
@@ -51,6 +56,8 @@ def main(argv=None) -> None:
         out = jobs.refresh_hot_tables(spark, inputs, args.warehouse, args.as_of)
     elif args.job == "close-period":
         out = jobs.close_period_tables(spark, inputs, args.warehouse, args.as_of)
+    elif args.job == "catch-up":
+        out = jobs.catch_up_tables(spark, inputs, args.warehouse, args.as_of)
     elif args.job == "backfill":
         out = jobs.backfill_tables(spark, inputs, args.warehouse, args.start, args.end, args.rate_months or None)
     elif args.job == "reload":
@@ -60,7 +67,7 @@ def main(argv=None) -> None:
     elif args.job == "restate":
         out = jobs.restate_table(spark, inputs, args.warehouse, args.table, args.rate_month, args.period)
     else:
-        out = jobs.publish_mart_datasets(spark, inputs, args.dest, args.as_of)
+        out = jobs.publish_mart_datasets(spark, inputs, args.dest, args.as_of, args.warehouse)
     out.show(1000, truncate=False)
 
 

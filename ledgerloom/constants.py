@@ -11,6 +11,8 @@ import datetime as _dt
 LEDGER_SHEETS = ("充值提现", "收支调整", "冻结", "借入借出", "借出台湾", "费用")
 EXPENSE_SHEET = "费用"
 DEPOSIT_SHEET = "充值提现"
+# Sheets of funds that come back: frozen funds, loans, loans to Taiwan.
+FUND_SHEETS = ("冻结", "借入借出", "借出台湾")
 
 # Balance sheets: banks and payment providers.
 BALANCE_SHEETS = ("余额表-银行", "余额表-三方")

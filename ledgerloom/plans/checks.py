@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.constants import DEFAULT_AS_OF, REPORT_MARKERS
+from ledgerloom.constants import DEFAULT_AS_OF, PROFIT_MARKER, REPORT_MARKERS
 from ledgerloom.functions.dates import months_between_periods, shift_month
 from ledgerloom.functions.text import is_numeric_text, norm_key
 from ledgerloom.operators.balances import clean_balances
 from ledgerloom.operators.ledger import clean_ledger
+from ledgerloom.operators.operations import clean_operations
 from ledgerloom.operators.report import marker_positions, reshape_daily_report
 from ledgerloom.plans.tiers import Tiers
 from ledgerloom.sources.tables import Inputs, bounded_broadcast
@@ -266,3 +267,30 @@ def workbook_month_status(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
         F.coalesce("_alert", F.lit(False)).alias("zero_profit_alert"),
         F.coalesce(late, F.lit(False)).alias("edited_after_close"),
     )
+
+
+def operations_profit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per entity and day: the operations sheets' amount next to the daily report's profit.
+
+    Only the first profit line of a report counts, and the leftmost of several columns
+    with the same day.  Both sides are summed per entity and day before they meet.
+    """
+    inputs, wb = _clean(spark, root)
+    money = "decimal(38,4)"
+    operations = clean_operations(inputs.operation_rows, wb).filter(F.col("op_date").isNotNull()).select(
+        "entity", F.col("op_date").alias("day"), F.col("amount").alias("operations_amount"), F.lit(None).cast("decimal(20,4)").alias("profit")
+    )
+    lines = reshape_daily_report(inputs.report_rows, wb, "between").filter(F.col("item") == PROFIT_MARKER)
+    days = lines.groupBy("file_path", "entity", "day").agg(F.min(F.struct("row_no", "col_no", "amount")).alias("first"))
+    # At most one row per day and report is left for the window.
+    first_line = F.min("first.row_no").over(Window.partitionBy("file_path"))
+    profits = days.withColumn("line", first_line).filter(F.col("first.row_no") == F.col("line")).select(
+        "entity", "day", F.lit(None).cast("decimal(20,4)").alias("operations_amount"), F.col("first.amount").alias("profit")
+    )
+    both = operations.union(profits).groupBy("entity", "day").agg(*(F.sum(c).cast(money).alias(c) for c in ("operations_amount", "profit")))
+    difference = (F.col("operations_amount") - F.col("profit")).cast(money)
+    status = (
+        F.when(F.col("operations_amount").isNull(), "no_operations").when(F.col("profit").isNull(), "no_profit")
+        .when(difference == 0, "equal").otherwise("different")
+    )
+    return both.filter("operations_amount IS NOT NULL OR profit IS NOT NULL").withColumn("difference", difference).withColumn("status", status)

@@ -74,6 +74,39 @@ class Warehouse:
         return read_table(self.spark, path, schema)
 
 
+class StoredTiers:
+    """The tier tables as the jobs stored them, in the form the marts take.
+
+    Unlike :class:`~ledgerloom.plans.tiers.Tiers` it reads no sheet rows, so restated and
+    backfilled months show the values that were written.
+    """
+
+    def __init__(self, inputs: Inputs, warehouse: str):
+        self.inputs = inputs
+        self.warehouse = Warehouse(inputs.spark, warehouse)
+
+    def table(self, name: str) -> DataFrame:
+        """Both tiers of a fact table, with ``tier``."""
+        hot = self.inputs.spark.read.parquet(self.warehouse.hot(name))
+        closed = self.warehouse.read(self.warehouse.closed(name), hot.schema)
+        return hot.withColumn("tier", F.lit("hot")).unionByName(closed.withColumn("tier", F.lit("closed")))
+
+    def ledger(self) -> DataFrame:
+        return self.table("ledger")
+
+    def balances(self) -> DataFrame:
+        return self.table("balance")
+
+    def operations(self) -> DataFrame:
+        return self.table("operations")
+
+    def daily_report(self) -> DataFrame:
+        return self.table("daily_report")
+
+    def accounts(self) -> DataFrame:
+        return self.inputs.spark.read.parquet(self.warehouse.accounts)
+
+
 def table_summary(df: DataFrame, table: str, converted: bool = True) -> DataFrame:
     """Rows and totals per entity and period of a written table."""
     amount = SUMMARY_AMOUNT[table]
@@ -185,6 +218,42 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
     return _settled(results[: len(FACT_TABLES)])
 
 
+def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Close every month before the hot tier that is not stored yet, then rebuild the hot tier.
+
+    Months already closed stay as they are.  Closing comes first, so a run stopped half-way
+    loses no month and can be repeated.  Works on an empty warehouse too.  Returns rows and
+    totals per table, tier and period.
+    """
+    wh, stored = Warehouse(spark, warehouse), StoredTiers(inputs, warehouse)
+    first_hot = min(hot_months(as_of))
+    periods = discover_workbooks(inputs.workbook_files).select("period").filter(F.col("period") < F.lit(first_hot)).distinct()
+    periods = sorted(r[0] for r in periods.collect())
+
+    def fact(table):
+        def step():
+            known = wh.read(wh.closed(table), _schema(spark, "period date")).distinct().collect()
+            missing = sorted(set(periods) - {r[0] for r in known})
+            if missing:
+                df = convert(loaded(inputs, table, missing), inputs.entity_map, inputs.fx_rates, MEASURES[table])
+                replace_periods(df, wh.closed(table), missing)
+
+        return step
+
+    _run_all(spark, [fact(t) for t in FACT_TABLES])
+    refresh_hot_tables(spark, inputs, warehouse, as_of)
+    return _settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
+
+
+def _tier_totals(df: DataFrame, table: str) -> DataFrame:
+    amount = SUMMARY_AMOUNT[table]
+    return df.groupBy("tier", "period").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(amount).cast("decimal(38,4)").alias("amount_total"),
+        F.sum(f"{amount}_converted").cast("decimal(38,8)").alias("converted_total"),
+    ).select(F.lit(table).alias("table_name"), "tier", "period", "rows", "amount_total", "converted_total")
+
+
 def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
     """Reload ledger, balance and daily report for ``periods`` (from-marker trim).
 
@@ -280,9 +349,13 @@ def write_alerts(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFA
     return wh.read(wh.alerts, _schema(spark, ALERT_SCHEMA))
 
 
-def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Overwrite the four analyst datasets under ``dest``; rows written per dataset and tier."""
-    t = Tiers(inputs, as_of)
+def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=DEFAULT_AS_OF, warehouse=None) -> DataFrame:
+    """Overwrite the four analyst datasets under ``dest``; rows written per dataset and tier.
+
+    With ``warehouse`` they are built from the tables stored there, whatever ``as_of``;
+    without, from the sheet rows.
+    """
+    t = Tiers(inputs, as_of) if warehouse is None else StoredTiers(inputs, warehouse)
 
     def publish(name, build):
         def step():
@@ -351,6 +424,32 @@ def publish_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, dest=None
     return publish_mart_datasets(spark, Inputs(spark, root), dest, as_of)
 
 
+def catch_up_warehouse(spark: SparkSession, root: str, last_run="2023-03-20", as_of=DEFAULT_AS_OF) -> DataFrame:
+    """A warehouse as ``last_run`` left it, brought up to date at ``as_of``."""
+    inputs, warehouse = Inputs(spark, root), fresh_folder(spark, "catch_up")
+    catch_up_tables(spark, inputs, warehouse, last_run)
+    return catch_up_tables(spark, inputs, warehouse, as_of)
+
+
+def publish_after_restatement(
+    spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period="2023-03", rate_month="2023-01"
+) -> DataFrame:
+    """Restate a closed month in the warehouse and publish the marts from it; totals per dataset, tier and period."""
+    inputs, folder = Inputs(spark, root), fresh_folder(spark, "restated")
+    warehouse, dest = f"{folder}/warehouse", f"{folder}/marts"
+    catch_up_tables(spark, inputs, warehouse, as_of)
+    for table in FACT_TABLES:
+        restate_table(spark, inputs, warehouse, table, rate_month, period)
+    publish_mart_datasets(spark, inputs, dest, as_of, warehouse)
+    totals = []
+    for name in MARTS:
+        converted = "closing" if name == "ThirdParty" else "amount_converted"
+        totals.append(spark.read.parquet(f"{dest}/{name}").groupBy("tier", "period").agg(
+            F.count(F.lit(1)).alias("rows"), F.sum(converted).cast("decimal(38,8)").alias("converted_total")
+        ).select(F.lit(name).alias("dataset"), "tier", "period", "rows", "converted_total"))
+    return _settled(totals)
+
+
 def _restate(spark, root, table, rate_month, period, before="2023-05"):
     """Closed tier of all months before ``before`` as the close loads them, then one month restated."""
     inputs = Inputs(spark, root)

@@ -5,12 +5,13 @@ hot entity or subject is pre-aggregated in every task before the shuffle and
 never gathered whole into one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.constants import DEFAULT_AS_OF, DEPOSIT_SHEET, EXPENSE_CUTOVER, NUMBER_WHITESPACE
+from ledgerloom.constants import DEFAULT_AS_OF, DEPOSIT_SHEET, EXPENSE_CUTOVER, FUND_SHEETS, NUMBER_WHITESPACE
 from ledgerloom.functions.dates import shift_month, us_week_no
 from ledgerloom.functions.text import norm_key
+from ledgerloom.operators.accounts import clean_accounts
 from ledgerloom.operators.dimensions import join_subjects
 from ledgerloom.operators.ledger import clean_ledger, parse_expenses
 from ledgerloom.operators.operations import clean_operations
@@ -314,3 +315,70 @@ def ledger_balance_tieout(spark: SparkSession, root: str) -> DataFrame:
         (z("income") - z("deposits")).cast(MONEY_TOTAL).alias("deposit_gap"),
         (z("outgo") - z("withdrawals")).cast(MONEY_TOTAL).alias("withdrawal_gap"),
     )
+
+
+def provider_fee_rates(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Monthly fees per provider or bank as a share of its income and outgo, in CNY.
+
+    An amount counts only next to a readable fee (and the other way round), so that a
+    bad cell does not shift the rate.
+    """
+    balances = _tiers(spark, root, as_of).balances()
+    totals = []
+    for side in ("income", "outgo"):
+        both = F.col(f"{side}_converted").isNotNull() & F.col(f"{side}_fee_converted").isNotNull()
+        totals += [F.sum(F.when(both, F.col(f"{c}_converted"))).cast(CONVERTED_TOTAL).alias(f"{c}_total") for c in (side, f"{side}_fee")]
+    out = balances.groupBy("period", norm_key("provider_name").alias("provider")).agg(F.count(F.lit(1)).alias("lines"), *totals)
+
+    def rate(fee, base):
+        return F.when(base != 0, fee.cast("double") / base.cast("double"))
+
+    income, income_fee, outgo, outgo_fee = (F.col(f"{c}_total") for c in ("income", "income_fee", "outgo", "outgo_fee"))
+    zero = F.lit(0).cast(CONVERTED_TOTAL)
+    return out.withColumns({
+        "income_fee_rate": rate(income_fee, income),
+        "outgo_fee_rate": rate(outgo_fee, outgo),
+        "fee_rate": rate(F.coalesce(income_fee, zero) + F.coalesce(outgo_fee, zero), F.coalesce(income, zero) + F.coalesce(outgo, zero)),
+    })
+
+
+def outstanding_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end balance of frozen funds and loans per entity, sheet and subject.
+
+    A balance is carried through months without entries up to the latest month of any
+    workbook; releases and repayments are negative amounts and lower it.
+    """
+    inputs, wb = _clean(spark, root)
+    position = ["entity", "sheet", "subject_l2"]
+    lines = clean_ledger(inputs.ledger_rows, wb).filter(F.col("sheet").isin(*FUND_SHEETS))
+    entered = lines.groupBy(*position, "period").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").cast(MONEY_TOTAL).alias("movement"))
+    latest = F.lit(wb.agg(F.max("period")).first()[0]).cast("date")
+    months = F.explode(F.sequence(F.min("period"), latest, F.expr("interval 1 month"))).alias("period")
+    empty = entered.groupBy(*position).agg(months).select(*position, "period", F.lit(0).cast("long"), F.lit(0).cast(MONEY_TOTAL))
+    monthly = entered.union(empty).groupBy(*position, "period").agg(
+        F.sum("lines").alias("lines"), F.sum("movement").cast(MONEY_TOTAL).alias("movement")
+    )
+    so_far = Window.partitionBy(*position).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("outstanding", F.sum("movement").over(so_far).cast(MONEY_TOTAL))
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's provider and status over time: one row per run of months with the same state.
+
+    A month in which the account is not listed ends a run.  Of several rows of an account
+    in a month, the first by file and row counts.
+    """
+    inputs, wb = _clean(spark, root)
+    periods = bounded_broadcast(wb.select("file_path", "period"), bound_by=wb)
+    listed = clean_accounts(inputs.account_rows, wb).filter(F.col("account_alias").isNotNull()).join(periods, "file_path")
+    states = listed.groupBy(norm_key("entity").alias("entity"), norm_key("account_alias").alias("account_alias"), "period").agg(
+        F.min(F.struct("file_path", "row_no", norm_key("provider_name").alias("provider_name"), norm_key("status").alias("status"))).alias("s")
+    ).select("entity", "account_alias", "period", "s.provider_name", "s.status")
+    by_month = Window.partitionBy("entity", "account_alias").orderBy("period")
+    same = F.lag("period").over(by_month) == F.add_months("period", -1)
+    for c in ("provider_name", "status"):
+        same &= F.lag(c).over(by_month).eqNullSafe(F.col(c))
+    runs = states.withColumn("starts", F.when(same, 0).otherwise(1)).withColumn("run", F.sum("starts").over(by_month))
+    return runs.groupBy("entity", "account_alias", "run", "provider_name", "status").agg(
+        F.min("period").alias("valid_from"), F.max("period").alias("valid_to")
+    ).select("entity", "account_alias", "valid_from", "valid_to", "provider_name", "status")
