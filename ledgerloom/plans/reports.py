@@ -5,6 +5,8 @@ hot entity or subject is pre-aggregated in every task before the shuffle and
 never gathered whole into one task.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -205,12 +207,24 @@ def approx_distinct_cards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate median and 95th percentile of ledger amounts per level-3 subject."""
+    """Approximate median and 95th percentile of ledger amounts per level-3 subject.
+
+    Amounts are counted in buckets whose ends differ by 1%, and the largest amount of the
+    bucket that holds the quantile stands for it.  Tasks send counts of at most a few
+    thousand buckets per subject, however many lines it has.
+    """
     inputs, wb = _clean(spark, root)
-    led = clean_ledger(inputs.ledger_rows, wb)
-    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.95], 100000)
-    return led.groupBy("subject_l3").agg(F.count(F.lit(1)).alias("lines"), q.alias("_q")).select(
-        "subject_l3", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")
+    amount = F.col("amount").cast("double")
+    # Above 0.0001, the smallest amount, the logarithm plus the offset is positive, so the sign can be put back.
+    bucket = F.when(amount == 0, 0).otherwise(F.signum(amount) * (F.floor(F.log(F.abs(amount)) / math.log(1.01)) + 1000))
+    counted = clean_ledger(inputs.ledger_rows, wb).groupBy("subject_l3", bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count("amount").alias("n"), F.max(amount).alias("most")
+    )
+    subject = Window.partitionBy("subject_l3")
+    placed = counted.withColumn("upto", F.sum("n").over(subject.orderBy("bucket"))).withColumn("total", F.sum("n").over(subject))
+    return placed.groupBy("subject_l3").agg(
+        F.sum("lines").alias("lines"),
+        *(F.min(F.when(100 * F.col("upto") >= percent * F.col("total"), F.col("most"))).alias(f"p{percent}") for percent in (50, 95)),
     )
 
 
