@@ -10,10 +10,11 @@ multisets decides.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +26,8 @@ from ledgerloom.session import fresh_folder
 SHINGLE, SIMILARITY = 5, 0.8
 #: A pair at the similarity limit shares no band with a probability of (1 - 0.8**7)**32, about 0.0005.
 BANDS, ROWS = 32, 7
-#: Row numbers with these bits flipped give four orders of the same rows.
-_ORDERS = (0, 0x155555555, 0x2CCCCCCCC, 0x30F0F0F0F)
+#: Bits of the sketch that rules out pairs before their shingles are moved.
+PARITIES = 1024
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,48 +141,76 @@ def _among(known: np.ndarray):
     return run
 
 
+def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements of each multiset, and for each of 1,024 hash buckets whether it holds an odd number of them."""
+    for batch in batches:
+        sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in batch.column(1)]
+        odd = [np.packbits(np.bincount(s & np.uint32(PARITIES - 1), minlength=PARITIES).astype(np.uint8) & 1).view(np.int64) for s in sets]
+        flat = np.concatenate(odd) if odd else np.empty(0, np.int64)
+        parity = lists(pa.array(flat), np.full(len(sets), PARITIES // 64))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), parity], ["node", "size", "parity"])
+
+
+def _may_link(a: str, b: str, similarity: float) -> Column:
+    """False only for pairs below ``similarity``: every bucket of different parity holds an element that one text has alone."""
+    words = (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITIES // 64))
+    return reduce(Column.__add__, words) <= (1 - similarity) / (1 + similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 1e-6
+
+
 def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str) -> DataFrame:
     """Classes (``node``, ``component``) of the texts ``nodes``, linked where candidates are similar enough.
 
-    In each band's group, a few pivots are compared with all other members and then
-    leave the group; members that the links found so far already join need no more
-    comparing.  Pivots grow fourfold from round to round until every pair of a group
-    is either compared or in one class.  A large group of near copies is done after
-    its first pivots, and no link that could join two classes is missed.
+    First every text is compared with the hub of each of its bands: the text that shares
+    the most bands with others.  Edited copies of one original are more like the least
+    edited of them than like each other, so hubs join most of a large group with few
+    comparisons.  Where a group still holds several classes, its least central members
+    are compared with those of other classes and then leave it, more of them in each
+    round, until every pair of a group is compared, in one class, or ruled out by the
+    parities of its elements.  No link that could join two classes is missed.
     """
+    spark = signed.sparkSession
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"))
-    # Four orders of the texts: the bands of a large group of near copies don't all start from the same pivot.
-    turn = F.element_at(F.array(*(F.lit(x) for x in _ORDERS)), (F.col("band").bitwiseAND(3) + 1).cast("int"))
-    groups = members.groupBy("band").agg(F.min(F.col("node").bitwiseXOR(turn)).alias("least"), F.max("node").alias("most"), F.min("node").alias("low"))
-    groups = groups.filter("low != most").select("band", F.col("least").bitwiseXOR(turn).alias("least"))
-    members = members.join(groups, "band").checkpoint()
-    pairs = members.filter("node != least").select(F.least("least", "node").alias("a"), F.greatest("least", "node").alias("b")).distinct().checkpoint()
+    groups = members.groupBy("band").agg(F.count("*").alias("others")).filter("others > 1")
+    members = stored(members.join(groups, "band"), "members")
+    central = members.groupBy("node").agg(F.sum("others").alias("central"))
+    members = stored(members.select("band", "node").join(central, "node"), "central")
+    hubs = members.groupBy("band").agg(F.max(F.struct("central", "node")).getField("node").alias("hub"))
+    members = members.join(hubs, "band").filter("node != hub")
+    pairs = stored(members.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "pairs")
     # Only texts with a candidate are moved to be compared.
     known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
-    signed.select("row", "shingles").mapInArrow(_among(known), "row bigint, shingles binary").write.parquet(f"{folder}/compared")
-    texts = signed.sparkSession.read.parquet(f"{folder}/compared")
-    members = members.filter("node != least").select("band", "node")
-    tested, found, width = pairs, None, 1
+    texts = stored(signed.select("row", "shingles").mapInArrow(_among(known), "row bigint, shingles binary"), "compared")
+    members = members.select("band", "node", "central")
+    tested, found, width = pairs, None, 4
     while True:
         sides = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
         links = sides.mapInArrow(_similar(similarity), "a bigint, b bigint")
-        found = components(links if found is None else found.toDF("a", "b").union(links)).checkpoint()
-        classed = members.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+        first = found is None
+        found = components(links if first else found.toDF("a", "b").union(links)).checkpoint()
+        classed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_groups = classed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).filter("open").select("band")
         classed = classed.join(open_groups, "band").checkpoint()
         if classed.isEmpty():
             return found
-        # Classes are named by their smallest member, so stragglers of a large class tend to come first.
-        rank = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("component"), "node"))
+        if first:
+            sketches = texts.mapInArrow(_parities, "node bigint, size bigint, parity array<bigint>")
+            classed = classed.join(sketches, "node").checkpoint()
+        rank = F.row_number().over(Window.partitionBy("band").orderBy("central", "node"))
         pivots = classed.withColumn("rank", rank).filter(F.col("rank") <= width).drop("rank").checkpoint()
+        apart = (F.col("m.band") == F.col("p.band")) & (F.col("m.component") != F.col("p.component"))
         pairs = (
-            classed.alias("m").join(pivots.alias("p"), "band").filter("m.component != p.component")
+            classed.alias("m").join(pivots.alias("p"), apart & _may_link("m", "p", similarity))
             .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
             .distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
         )
         tested = tested.union(pairs)
-        members = classed.select("band", "node").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
-        width *= 4
+        members = classed.drop("component").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
+        width *= 16
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:

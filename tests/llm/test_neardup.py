@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from ledgerloom.llm.neardup import bag_minhash, near_duplicates, without_near_duplicates
+from ledgerloom.llm.neardup import _may_link, _parities, bag_minhash, near_duplicates, without_near_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -70,3 +72,21 @@ def test_matches_all_pairs(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_parities_never_rule_out_a_similar_pair(spark):
+    rng = np.random.default_rng(5)
+    rows, similar = [], []
+    for size, changed in [(1, 0), (1, 1), (9, 1), (146, 10), (146, 16), (146, 17), (146, 40), (5000, 500), (5000, 1500)]:
+        x = np.unique(rng.integers(0, 2**32, size, dtype=np.uint32))
+        y = np.concatenate([x[changed:], rng.integers(0, 2**32, changed, dtype=np.uint32)])
+        shared = len(np.intersect1d(x, y))
+        similar.append(shared >= 0.8 * (len(x) + len(y) - shared))
+        rows += [x.tobytes(), y.tobytes()]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(rows))), pa.array(rows, pa.binary())], ["node", "shingles"])
+    sketches = [(r["node"] // 2, r["node"] % 2, r["size"], r["parity"]) for out in _parities([batch]) for r in out.to_pylist()]
+    table = spark.createDataFrame(sketches, "pair int, side int, size long, parity array<long>")
+    both = table.filter("side = 0").alias("a").join(table.filter("side = 1").alias("b"), F.col("a.pair") == F.col("b.pair"))
+    passed = [r[0] for r in both.orderBy("a.pair").select(_may_link("a", "b", 0.8)).collect()]
+    assert all(p for p, s in zip(passed, similar) if s)
+    assert not passed[1] and not passed[6]
