@@ -186,7 +186,7 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
     known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
     texts = stored(signed.select("row", "shingles").mapInArrow(_among(known), "row bigint, shingles binary"), "compared")
     members = members.select("band", "node", "central")
-    tested, found, width = pairs, None, 4
+    tested, found, width = pairs, None, 64
     while True:
         sides = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
         links = sides.mapInArrow(_similar(similarity), "a bigint, b bigint")
@@ -210,7 +210,7 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
         )
         tested = tested.union(pairs)
         members = classed.drop("component").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
-        width *= 16
+        width *= 64
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:
