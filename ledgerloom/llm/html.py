@@ -7,7 +7,7 @@ winning path.  A page without such a container falls back to its own best.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -33,6 +33,8 @@ _FURNITURE = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing sidebar "
     "social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
+#: Names that a page-wide wrapper may carry for one of its parts.  The others name additions to a page, and mere length makes none of those its article.
+_LAYOUT = frozenset("banner banners breadcrumb breadcrumbs footer header masthead menu nav navbar navigation sidebar toolbar widget widgets".split())
 _CONTENT = frozenset("article content entry main post story text".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -45,19 +47,62 @@ class Block(NamedTuple):
     linked: int
 
 
+class Mark(NamedTuple):
+    """What makes containers furniture: their path and names, and whether a wrapper of the page may look the same."""
+
+    path: str
+    names: frozenset[str]
+    layout: bool
+
+
+def _wrappers(marks: dict[int, Mark], articles: set[int], blocks: list[Block]) -> set[Mark]:
+    """Those of the ``marks`` whose containers wrap the page's article, and so are no furniture.
+
+    They hold the page's only articles, or most of the unlinked text.  The largest are
+    unwrapped first, then what is left outside of furniture is weighed against the next.
+    """
+    sizes: Counter = Counter()
+    for block in blocks:
+        article = max(articles.intersection(block.inside), default=0)
+        around = [i for i in block.inside if i in marks]
+        sizes[tuple(marks[i] for i in around), sum(i < article for i in around), article > 0] += max(0, len(block.text) - block.linked)
+    found: set[Mark] = set()
+    depth = dict.fromkeys(sizes, 0)
+    while True:
+        free = told = 0
+        held, stories = Counter(), Counter()
+        for key, size in sizes.items():
+            around, holding, article = key
+            while depth[key] < len(around) and around[depth[key]] in found:
+                depth[key] += 1
+            if depth[key] == len(around):
+                free += size
+                told += size * article
+            else:
+                held[around[depth[key]]] += size
+                stories[around[depth[key]]] += size * (depth[key] < holding)
+        # An article counts for more than other text, and a page that shows one needs no other.
+        wraps = [m for m in held if not told and stories[m] * (4 if m.layout else 1) > free or m.layout and held[m] > free * (10 if told else 2)]
+        if not wraps:
+            return found
+        found.add(max(wraps, key=lambda m: held[m]))
+
+
 def read_page(html: str) -> tuple[list[str], list[Block]]:
     """Paths of a page's containers, in page order, and its blocks outside scripts and furniture.
 
     Unclosed and stray tags are tolerated, as is a page that breaks off.
     """
     paths, blocks, parts = ["page"], [], []
-    open_: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number of its path, furniture
+    open_: list[tuple[str, int]] = [("", 0)]  # tag and number of its path
+    marks: dict[int, Mark] = {}
+    articles: set[int] = set()
     linked = links = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
-        if text and not any(x[2] for x in open_):
+        if text:
             blocks.append(Block(tuple(x[1] for x in open_), text, linked))
         parts.clear()
         linked = 0
@@ -91,8 +136,8 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
         if closing:
             for depth in range(len(open_) - 1, -1, -1):
                 if open_[depth][0] == tag:
-                    if any(x[2] for x in open_[depth:]) and not any(x[2] for x in open_[:depth]):
-                        parts.clear()
+                    if any(x[1] in marks for x in open_[depth:]):
+                        flush()
                     del open_[depth:]
                     break
             continue
@@ -105,12 +150,22 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
             furniture = True
         if furniture and tag in _INLINE:
             flush()
-        above = paths[open_[-1][1]]
-        open_.append((tag, len(paths), bool(furniture)))
+        if tag == "main":
+            for _, outer in open_:
+                marks.pop(outer, None)
+        number, above = len(paths), paths[open_[-1][1]]
+        open_.append((tag, number))
         paths.append(f"{above}/" + ".".join([tag, *sorted(set(classes))]))
+        if furniture:
+            by_name = tag not in _ASIDE and tag != "header"
+            marks[number] = Mark(paths[number], frozenset(words & _FURNITURE), tag in ("form", "head") or by_name and words & _FURNITURE <= _LAYOUT)
+        elif tag == "article":
+            articles.add(number)
     take(html[at:])
     flush()
-    return paths, blocks
+    wrappers = _wrappers(marks, articles, blocks)
+    dropped = {number for number, mark in marks.items() if mark not in wrappers}
+    return paths, [b for b in blocks if dropped.isdisjoint(b.inside)]
 
 
 def best_container(paths: list[str], blocks: list[Block]) -> str | None:

@@ -23,6 +23,22 @@ def test_templates(page):
     assert page_text(page, None) == TEXT
 
 
+@pytest.mark.parametrize("opening", [
+    "<div class='content-sidebar-wrap'><main>",
+    "<div class='has-comments'><main>",
+    "<div class='site has-sidebar'><article>",
+    "<div class='with-related'><form id='aspnetForm'><article>",
+    "<form id='aspnetForm'><div class='content'>",
+    "<div class='site has-sidebar'><span class='nav-open'><div>",
+    "<head><body><div>",
+])
+def test_wrappers_named_like_furniture_keep_the_article(opening):
+    closing = "".join(f"</{tag.split()[0].strip('<>')}>" for tag in reversed(opening.split("><")))
+    extras = "<div class='sidebar'><article><a href='/b'>Another story</a> in short</article></div><div class='comments'><p>" + "A long remark. " * 20 + "</p></div>"
+    assert page_text(f"<body>{NOISE}{opening}{ARTICLE}{closing}{extras}<footer>(c)</footer>", None) == TEXT
+    assert page_text(f"<body>{opening}{NOISE}{ARTICLE}{extras}{closing}<footer>(c)</footer>", None) == TEXT
+
+
 def test_host_vote_and_odd_rows(spark):
     page = "<body><div class='story{}'><p>{}</p></div><div class='extra'><p>{}</p></div></body>"
     rows = [(i, "http://h.example/" + str(i), page.format(i, "The story itself, told at length.", "Short.")) for i in range(9)]
