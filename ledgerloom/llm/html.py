@@ -20,12 +20,15 @@ from ledgerloom.session import fresh_folder
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_RAW = frozenset("script style title textarea noscript template iframe svg math".split())
+#: Elements whose content is not shown as text; annotations repeat a formula in another notation.
+_RAW = frozenset("script style title textarea noscript template iframe svg annotation annotation-xml".split())
 #: Elements that never hold the article's text.
 _ASIDE = frozenset("nav footer aside form button select menu dialog head".split())
 _CONTAINERS = frozenset("html body div section article main header table td figure ul ol dl span".split()) | _ASIDE
 _INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+    "mtable mtd mtext mtr munder munderover none semantics".split()
 )
 #: Class, id and role names of page furniture, as whole words.
 _FURNITURE = frozenset(
@@ -126,7 +129,7 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
             continue
         if tag == "a":
             links = 0 if closing else 1
-        if tag == "br":
+        if tag in ("br", "mtd"):
             parts.append(" ")
         elif tag not in _INLINE:
             flush()

@@ -39,6 +39,11 @@ def test_wrappers_named_like_furniture_keep_the_article(opening):
     assert page_text(f"<body>{opening}{NOISE}{ARTICLE}{extras}{closing}<footer>(c)</footer>", None) == TEXT
 
 
+def test_formulas_stay_in_their_sentence():
+    formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation encoding='application/x-tex'>E=mc^2</annotation></semantics></math>"
+    assert page_text(f"<article><p>So {formula} holds.</p><p><math><mtable><mtr><mtd>1</mtd><mtd>0</mtd></mtr></mtable></math></p></article>", None) == "So E=mc2 holds.\n1 0"
+
+
 def test_host_vote_and_odd_rows(spark):
     page = "<body><div class='story{}'><p>{}</p></div><div class='extra'><p>{}</p></div></body>"
     rows = [(i, "http://h.example/" + str(i), page.format(i, "The story itself, told at length.", "Short.")) for i in range(9)]
