@@ -156,11 +156,11 @@ def train(texts: list[str], labels: list[str], steps: int = 200, batch: int = 25
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Train on about ``sample_rows`` documents of each language of ``labelled`` (``text``, ``lang``).
 
-    Documents are chosen by a hash of their text; of each, ``sample_chars`` characters from a
-    place that the hash names are read.  Rows with a null ``text`` or ``lang`` teach nothing.
+    Documents are chosen by a hash of their text, and copies count once; of each, ``sample_chars`` characters
+    from a place that the hash names are read.  Rows with a null ``text`` or ``lang`` teach nothing.
     """
     known = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang", F.xxhash64("text").alias("key"))
-    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r.lang: r.n for r in known.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()}
     if not counts:
         return LanguageModel([], [])
     share = known.sparkSession.createDataFrame([(k, min(1.0, sample_rows / n)) for k, n in counts.items()], "lang string, share double")

@@ -48,5 +48,15 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert identify(docs.limit(0), model).count() == 0
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(7)
+    rows = [(speak(rng, lang, 40), lang) for lang in ("aa", "bb") for _ in range(60)]
+    copies = spark.range(200_000).selectExpr("'ka lo mi to' AS text", "'aa' AS lang")
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").union(copies), sample_rows=30)
+    assert model.languages == ["aa", "bb"]
+    new = spark.createDataFrame([(speak(rng, "aa", 40),) for _ in range(20)], "text string")
+    assert [r.lang_pred for r in identify(new, model).collect()] == ["aa"] * 20
+
+
 def test_one_language_only():
     assert train(["abc"], ["xx"]).languages == ["xx"]
