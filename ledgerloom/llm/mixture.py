@@ -50,7 +50,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, max_epochs: int = MAX_EPOCHS) ->
     """``docs`` with ``size``, ``source_size``, ``target`` and ``taken``, the words the mix takes of each document.
 
     The words taken of a source add up to its target, rounded: the document at the
-    cut gives its first words only.  Null and empty texts have size 0 and are not
+    cut counts in part.  Null and empty texts have size 0 and are not
     taken; repeated rows count each; a null source is a source of its own.  Other
     columns pass through, but for those of the names added here.  The same rows and seed give the same mix.
     """
@@ -83,16 +83,14 @@ def mix_sources(docs: DataFrame, seed: int = 0, max_epochs: int = MAX_EPOCHS) ->
 
 
 def mixed_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: one row per document and ``epoch`` (from 1), with ``text`` cut to the words that this epoch takes.
+    """The mix itself: one row per document and ``epoch`` (from 1), each with its whole ``text``.
 
-    Only the document at a source's cut loses words; documents of which nothing is taken are left out.
+    The document at a source's cut is taken or left as a whole, whichever brings the source nearer
+    to its target, and ``taken`` says so; documents of which nothing is taken are left out.
     """
     mixed = mix_sources(docs, seed).filter("taken > 0")
-    copies = mixed.withColumn("epoch", F.explode(F.expr("sequence(1L, cast(ceil(taken / size) as bigint))")))
-    left = F.col("taken") - (F.col("epoch") - 1) * F.col("size")
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    cut = F.array_join(F.slice(pieces, 1, left.cast("int")), "")
-    return copies.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(cut))
+    copies = mixed.withColumn("epoch", F.expr("(2 * taken + size) div (2 * size)")).filter("epoch > 0")
+    return copies.withColumn("taken", F.col("epoch") * F.col("size")).withColumn("epoch", F.explode(F.sequence(F.lit(1).cast("long"), "epoch")))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -46,14 +46,23 @@ def test_budgets_are_met_exactly(docs):
     assert sorted((str(r.doc_id), r.taken) for r in again) == sorted((str(r.doc_id), r.taken) for r in rows)
 
 
-def test_mix_writes_each_epoch(docs):
-    want = {}
+def test_mix_writes_whole_documents_in_each_epoch(docs):
+    want, parts = {}, {}
     for r in mix_sources(docs).collect():
         want[r.source] = want.get(r.source, 0) + r.taken
-    got = {}
+        if r["size"] and r.taken % r["size"]:
+            assert r.source not in parts
+            parts[r.source] = r.taken % r["size"], r["size"]
+    assert parts
+    for source, (part, size) in parts.items():
+        want[source] += size - part if 2 * part >= size else -part
+    whole = {(str(r.doc_id), r.text) for r in docs.collect()}
+    got, taken = {}, {}
     for r in mixed_documents(docs).collect():
+        assert (str(r.doc_id), r.text) in whole and 1 <= r.epoch <= 3
         got[r.source] = got.get(r.source, 0) + len(re.findall(r"[^\x20\x09-\x0D]+", r.text))
-    assert got == {s: n for s, n in want.items() if n}
+        taken[r.source] = taken.get(r.source, 0) + (r.taken if r.epoch == 1 else 0)
+    assert got == taken == {s: n for s, n in want.items() if n}
 
 
 def test_empty_table(spark):
