@@ -27,8 +27,8 @@ NEAREST, SHARED = 16, 4
 PIVOTS, MAX_PIVOTS = 4, 16384
 #: Vectors drawn for each pivot, from which it takes its place.
 DRAWN = 8
-#: Vectors of a list that are compared at a time.
-BLOCK = 1024
+#: Stored vectors, and guests, that are gathered to be compared; guests are taken ``STEP`` at a time.
+BLOCK, STEP = 4096, 256
 _DESCRIBED = "vec_id bigint, vector array<float>, part int, pivots array<int>, visits array<int>"
 
 
@@ -143,8 +143,9 @@ def _compare(limit: float, dims: int, shared: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for guests, stored in zip(batch.column(0), batch.column(1)):
-                found = compare(guests.values, stored.values)
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["vec_id", "links", "root"])
+                for first in range(0, len(guests.values), STEP):
+                    found = compare(guests.values.slice(first, STEP), stored.values)
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["vec_id", "links", "root"])
 
     return run
 
@@ -186,9 +187,10 @@ def linked_vectors(vectors: DataFrame, limit: float = LIMIT, pivots_per_root: in
     entry = F.collect_list(F.struct("vec_id", "vector", "pivots"))
     open_parts = F.broadcast(parts.filter("groups > 0"))
     stored = described.join(open_parts, "part").groupBy("part", dealt("blocks").alias("block")).agg(entry.alias("stored"))
-    guests = visits.join(open_parts, "part").groupBy("part", "blocks", dealt("groups").alias("group")).agg(entry.alias("guests"))
-    guests = guests.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = guests.join(stored, ["part", "block"]).select("guests", "stored")
+    # Guests are many: they stay where they were gathered, and what is stored comes to them.
+    stored = stored.join(open_parts.select("part", "groups"), "part").withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    guests = visits.join(open_parts, "part").groupBy("part", dealt("groups").alias("group")).agg(entry.alias("guests"))
+    met = guests.join(stored, ["part", "group"]).select("guests", "stored")
     found = met.mapInArrow(_compare(limit, dims, min(SHARED, len(pivots))), "vec_id bigint, links bigint, root bigint")
     cores = described.filter("part % 2 = 1").select("vec_id", "part").join(F.broadcast(parts), "part")
     found = found.union(cores.select("vec_id", F.col("n") - 1, "first")).checkpoint()
