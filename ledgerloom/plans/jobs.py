@@ -14,10 +14,8 @@ Warehouse layout under ``warehouse``::
 """
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.util import inheritable_thread_target
 from pyspark.sql import functions as F
 
 from ledgerloom.constants import DEFAULT_AS_OF
@@ -31,7 +29,7 @@ from ledgerloom.plans.conversion import KEYS, MEASURES, closed_table, hot_table,
 from ledgerloom.plans.marts import MARTS
 from ledgerloom.plans.tiers import Tiers, hot_months
 from ledgerloom.session import fresh_folder, shared_folder
-from ledgerloom.sources.sinks import read_table, replace_periods, replace_table
+from ledgerloom.sources.sinks import read_table, replace_periods, replace_table, run_all
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks
 
@@ -131,22 +129,6 @@ def _settled(frames) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
-# Independent table writes submitted at once; Spark's scheduler runs their
-# jobs side by side, so one table's last tasks overlap the next table's work.
-CONCURRENT_WRITES = 4
-
-
-def _run_all(spark: SparkSession, steps) -> list:
-    """Run independent write steps concurrently; results in the order given.
-
-    The first failure is raised after the other steps have finished, and each
-    step replaces whole tables or periods, so a rerun repairs a partial run.
-    """
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [f.result() for f in futures]
-
-
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
     # One row per rejected row or sheet and reason, even when a row was copied.
@@ -189,7 +171,7 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
     def error_step():
         replace_periods(_errors(inputs, months), wh.load_errors, months)
 
-    results = _run_all(spark, [fact(t) for t in FACT_TABLES] + [account_step, alert_step, error_step])
+    results = run_all(spark, [fact(t) for t in FACT_TABLES] + [account_step, alert_step, error_step])
     return _settled(results[: len(FACT_TABLES) + 1])
 
 
@@ -214,7 +196,7 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
     def error_step():
         replace_periods(_errors(inputs, [period]), wh.load_errors, [period])
 
-    results = _run_all(spark, [fact(t) for t in FACT_TABLES] + [error_step])
+    results = run_all(spark, [fact(t) for t in FACT_TABLES] + [error_step])
     return _settled(results[: len(FACT_TABLES)])
 
 
@@ -240,7 +222,7 @@ def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=D
 
         return step
 
-    _run_all(spark, [fact(t) for t in FACT_TABLES])
+    run_all(spark, [fact(t) for t in FACT_TABLES])
     refresh_hot_tables(spark, inputs, warehouse, as_of)
     return _settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
 
@@ -279,7 +261,7 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
     def error_step():
         replace_periods(_errors(inputs, periods, trim="from"), wh.load_errors, periods)
 
-    results = _run_all(spark, [fact(t) for t in tables] + [error_step])
+    results = run_all(spark, [fact(t) for t in tables] + [error_step])
     return _settled(results[: len(tables)])
 
 
@@ -368,7 +350,7 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
 
         return step
 
-    return _settled(_run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
+    return _settled(run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
 
 
 def _schema(spark, ddl):

@@ -5,15 +5,42 @@ so a month can be replaced without touching the others, and a re-run of a
 job replaces the same partitions instead of appending twice.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
+from pyspark.util import inheritable_thread_target
 
 from ledgerloom.functions.dates import as_date
 
 
+# Independent table writes submitted at once; Spark's scheduler runs their
+# jobs side by side, so one table's last tasks overlap the next table's work.
+CONCURRENT_WRITES = 4
+
+
+def run_all(spark: SparkSession, steps) -> list:
+    """Run independent write steps concurrently; results in the order given.
+
+    The first failure is raised after the other steps have finished, and each
+    step replaces whole tables or periods, so a rerun repairs a partial run.
+    """
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [f.result() for f in futures]
+
+
+def overwrite_folder(df: DataFrame, path: str) -> None:
+    """Write ``df`` over the plain Parquet folder at ``path``, for readers outside the jobs.
+
+    Spark empties the folder first, so ``df`` should be a settled result that only needs copying.
+    """
+    df.write.mode("overwrite").parquet(path)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Replace the whole table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

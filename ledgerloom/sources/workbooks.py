@@ -13,7 +13,7 @@ from ledgerloom.sources.tables import bounded_broadcast, derived_from
 LOCK_MARK = "~$"
 
 
-def _is_workbook(file_name) -> F.Column:
+def is_workbook(file_name) -> F.Column:
     return file_name.endswith("xlsx") & ~file_name.contains(LOCK_MARK)
 
 
@@ -23,7 +23,7 @@ def discover_workbooks(files: DataFrame, periods=None) -> DataFrame:
     ``periods`` (month starts) limits the listing; ``None`` keeps all.  The
     entity is the file name up to its first dot, case and spaces kept.
     """
-    out = files.filter(_is_workbook(F.col("file_name"))).select(
+    out = files.filter(is_workbook(F.col("file_name"))).select(
         "file_path",
         "file_name",
         F.substring_index("file_name", ".", 1).alias("entity"),
@@ -41,7 +41,7 @@ def ignored_files(files: DataFrame, *sheet_tables: DataFrame) -> DataFrame:
     ``sheet_tables`` are decoded sheet tables; their distinct paths are
     aggregated before the join so a large sheet table never shuffles whole.
     """
-    ignored = files.filter(~_is_workbook(F.col("file_name"))).select(
+    ignored = files.filter(~is_workbook(F.col("file_name"))).select(
         "file_path",
         "folder",
         "file_name",

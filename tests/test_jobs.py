@@ -143,7 +143,7 @@ def test_concurrent_writes_fail_after_the_other_steps_finish(spark, scratch):
         raise ValueError("step failed")
 
     with pytest.raises(ValueError, match="step failed"):
-        jobs._run_all(spark, [failing, slow_write])
+        jobs.run_all(spark, [failing, slow_write])
     assert written == ["slow"]
     assert spark.read.parquet(f"{scratch}/slow").count() == 1000
-    assert jobs._run_all(spark, [lambda: 1, lambda: 2, slow_write]) == [1, 2, "slow"]
+    assert jobs.run_all(spark, [lambda: 1, lambda: 2, slow_write]) == [1, 2, "slow"]
