@@ -12,7 +12,7 @@ from ledgerloom.operators.operations import clean_operations
 from ledgerloom.operators.report import reshape_daily_report
 from ledgerloom.plans.tiers import cutoff_day, hot_months
 from ledgerloom.sources.tables import Inputs
-from ledgerloom.sources.workbooks import discover_workbooks
+from ledgerloom.sources.workbooks import discover_workbooks, rows_of
 
 # Measures converted per table and the key and measure columns each
 # conversion result shows.
@@ -42,16 +42,16 @@ def result_columns(table: str) -> list:
 
 
 def loaded(inputs: Inputs, table: str, periods, trim="between", cutoff=None) -> DataFrame:
-    """A fact table freshly loaded from the workbooks of ``periods``."""
+    """A fact table freshly loaded from the workbooks of ``periods``, whose rows alone are read."""
     wb = discover_workbooks(inputs.workbook_files, periods)
     if table == "ledger":
-        return clean_ledger(inputs.ledger_rows, wb)
+        return clean_ledger(rows_of(inputs.ledger_rows, wb), wb)
     if table == "balance":
-        return clean_balances(inputs.balance_rows, wb)
+        return clean_balances(rows_of(inputs.balance_rows, wb), wb)
     if table == "operations":
-        return clean_operations(inputs.operation_rows, wb)
+        return clean_operations(rows_of(inputs.operation_rows, wb), wb)
     if table == "daily_report":
-        return reshape_daily_report(inputs.report_rows, wb, trim=trim, cutoff=cutoff)
+        return reshape_daily_report(rows_of(inputs.report_rows, wb), wb, trim=trim, cutoff=cutoff)
     raise ValueError(f"unknown table {table!r}")
 
 

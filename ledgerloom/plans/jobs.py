@@ -6,15 +6,13 @@ again (or after a stop) leaves the same tables as one uninterrupted run.
 
 Warehouse layout under ``warehouse``::
 
-    hot/<table>                    months M and M-1, replaced whole
+    hot/<table>/{a,b}              months M and M-1, replaced whole
     closed/<table>/period=...      one partition per closed month
-    accounts                       the account dimension, replaced whole
+    accounts/{a,b}                 the account dimension, replaced whole
     load_errors/period=...         rejected rows and sheets per loaded month
     alerts/period=...              zero-profit alerts
 """
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +25,11 @@ from ledgerloom.operators.ledger import ledger_errors
 from ledgerloom.operators.report import report_errors, zero_profit_alerts as zero_profit_alerts_of
 from ledgerloom.plans.conversion import KEYS, MEASURES, closed_table, hot_table, loaded, result_columns
 from ledgerloom.plans.marts import MARTS
-from ledgerloom.plans.tiers import Tiers, hot_months
+from ledgerloom.plans.tiers import Tiers, cutoff_day, hot_months
 from ledgerloom.session import fresh_folder, shared_folder
-from ledgerloom.sources.sinks import read_table, replace_periods, replace_table, run_all
+from ledgerloom.sources.sinks import overwrite_folder, read_current, read_table, replace_periods, replace_table, run_all
 from ledgerloom.sources.tables import Inputs
-from ledgerloom.sources.workbooks import discover_workbooks
+from ledgerloom.sources.workbooks import discover_workbooks, rows_of
 
 FACT_TABLES = ("ledger", "balance", "daily_report", "operations")
 SUMMARY_AMOUNT = {"ledger": "amount", "balance": "closing", "daily_report": "amount", "operations": "amount"}
@@ -85,7 +83,7 @@ class StoredTiers:
 
     def table(self, name: str) -> DataFrame:
         """Both tiers of a fact table, with ``tier``."""
-        hot = self.inputs.spark.read.parquet(self.warehouse.hot(name))
+        hot = read_current(self.inputs.spark, self.warehouse.hot(name))
         closed = self.warehouse.read(self.warehouse.closed(name), hot.schema)
         return hot.withColumn("tier", F.lit("hot")).unionByName(closed.withColumn("tier", F.lit("closed")))
 
@@ -102,7 +100,7 @@ class StoredTiers:
         return self.table("daily_report")
 
     def accounts(self) -> DataFrame:
-        return self.inputs.spark.read.parquet(self.warehouse.accounts)
+        return read_current(self.inputs.spark, self.warehouse.accounts)
 
 
 def table_summary(df: DataFrame, table: str, converted: bool = True) -> DataFrame:
@@ -131,8 +129,23 @@ def _settled(frames) -> DataFrame:
 
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
+    ledger, report = inputs.ledger_rows, inputs.report_rows
+    if periods is not None:
+        ledger, report = rows_of(ledger, wb), rows_of(report, wb)
     # One row per rejected row or sheet and reason, even when a row was copied.
-    return ledger_errors(inputs.ledger_rows, wb).unionByName(report_errors(inputs.report_rows, wb, trim)).distinct()
+    return ledger_errors(ledger, wb).unionByName(report_errors(report, wb, trim)).distinct()
+
+
+def _accounts(inputs: Inputs, as_of) -> DataFrame:
+    wb = discover_workbooks(inputs.workbook_files, hot_months(as_of))
+    return current_accounts(rows_of(inputs.account_rows, wb), wb, as_of).select(*ACCOUNT_COLUMNS)
+
+
+def _alerts(inputs: Inputs, as_of) -> tuple:
+    """The zero-profit alerts at ``as_of``, and the month they are about."""
+    month = cutoff_day(as_of).replace(day=1)
+    wb = discover_workbooks(inputs.workbook_files, [month])
+    return zero_profit_alerts_of(rows_of(inputs.report_rows, wb), wb, as_of).select("file_path", "entity", "day", "period"), month
 
 
 def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -148,14 +161,13 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
     def fact(table):
         def step():
             replace_table(hot_table(inputs, table, as_of), wh.hot(table))
-            return table_summary(spark.read.parquet(wh.hot(table)), table)
+            return table_summary(read_current(spark, wh.hot(table)), table)
 
         return step
 
     def account_step():
-        accounts = current_accounts(inputs.account_rows, discover_workbooks(inputs.workbook_files), as_of)
-        replace_table(accounts.select(*ACCOUNT_COLUMNS), wh.accounts)
-        acc = spark.read.parquet(wh.accounts).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
+        replace_table(_accounts(inputs, as_of), wh.accounts)
+        acc = read_current(spark, wh.accounts).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
         return acc.select(
             F.lit("accounts").alias("table_name"), "entity", F.lit(None).cast("date").alias("period"), "rows",
             F.lit(None).cast("decimal(38,4)").alias("amount_total"),
@@ -163,10 +175,8 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
         )
 
     def alert_step():
-        wb = discover_workbooks(inputs.workbook_files)
-        alerts = zero_profit_alerts_of(inputs.report_rows, wb, as_of)
-        alert_month = (as_date(as_of) - _dt.timedelta(days=2)).replace(day=1)
-        replace_periods(alerts.select("file_path", "entity", "day", "period"), wh.alerts, [alert_month])
+        alerts, month = _alerts(inputs, as_of)
+        replace_periods(alerts, wh.alerts, [month])
 
     def error_step():
         replace_periods(_errors(inputs, months), wh.load_errors, months)
@@ -219,10 +229,13 @@ def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=D
             if missing:
                 df = convert(loaded(inputs, table, missing), inputs.entity_map, inputs.fx_rates, MEASURES[table])
                 replace_periods(df, wh.closed(table), missing)
+            return missing
 
         return step
 
-    run_all(spark, [fact(t) for t in FACT_TABLES])
+    closed = sorted({p for missing in run_all(spark, [fact(t) for t in FACT_TABLES]) for p in missing})
+    if closed:
+        replace_periods(_errors(inputs, closed), wh.load_errors, closed)
     refresh_hot_tables(spark, inputs, warehouse, as_of)
     return _settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
 
@@ -291,9 +304,8 @@ def reload_tables(spark: SparkSession, inputs: Inputs, warehouse: str, periods=(
 def refresh_account_table(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild only the account dimension; returns the table read back."""
     wh = Warehouse(spark, warehouse)
-    accounts = current_accounts(inputs.account_rows, discover_workbooks(inputs.workbook_files), as_of)
-    replace_table(accounts.select(*ACCOUNT_COLUMNS), wh.accounts)
-    return spark.read.parquet(wh.accounts).select(*ACCOUNT_COLUMNS)
+    replace_table(_accounts(inputs, as_of), wh.accounts)
+    return read_current(spark, wh.accounts).select(*ACCOUNT_COLUMNS)
 
 
 def restate_table(spark, inputs: Inputs, warehouse: str, table: str, rate_month, period) -> DataFrame:
@@ -324,10 +336,8 @@ def write_load_errors(spark: SparkSession, inputs: Inputs, warehouse: str) -> Da
 def write_alerts(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the zero-profit alerts at ``as_of``; returns the table read back."""
     wh = Warehouse(spark, warehouse)
-    wb = discover_workbooks(inputs.workbook_files)
-    alerts = zero_profit_alerts_of(inputs.report_rows, wb, as_of)
-    month = (as_date(as_of) - _dt.timedelta(days=2)).replace(day=1)
-    replace_periods(alerts.select("file_path", "entity", "day", "period"), wh.alerts, [month])
+    alerts, month = _alerts(inputs, as_of)
+    replace_periods(alerts, wh.alerts, [month])
     return wh.read(wh.alerts, _schema(spark, ALERT_SCHEMA))
 
 
@@ -342,7 +352,8 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
     def publish(name, build):
         def step():
             path = f"{dest.rstrip('/')}/{name}"
-            replace_table(build(t), path)
+            # Settled first: analysts keep the old dataset until the new one only needs copying.
+            overwrite_folder(build(t).checkpoint(), path)
             return (
                 spark.read.parquet(path).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("dataset"), "tier", "rows")
@@ -350,6 +361,7 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
 
         return step
 
+    shared_folder(spark)
     return _settled(run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
 
 

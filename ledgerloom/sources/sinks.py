@@ -1,14 +1,14 @@
 """Writers of the job tables: whole-table replacement and per-period replacement.
 
-Tables are Parquet folders.  Closed-tier tables are partitioned by ``period``
+Tables are Parquet folders.  A table replaced whole has two folders that take turns, so
+readers keep the old rows until all new ones are written.  Closed-tier tables are partitioned by ``period``
 so a month can be replaced without touching the others, and a re-run of a
 job replaces the same partitions instead of appending twice.
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
@@ -41,9 +41,34 @@ def overwrite_folder(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+SLOTS = ("a", "b")
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The folder below ``path`` that holds the table as last written in full; None if there is none.
+
+    Spark marks a folder with ``_SUCCESS`` once all of its files are in place, and removes
+    the mark before it writes there again.
+    """
+    written = {}
+    for slot in SLOTS:
+        mark = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{slot}/_SUCCESS")
+        store = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+        if store.exists(mark):
+            written[f"{path}/{slot}"] = store.getFileStatus(mark).getModificationTime()
+    return max(written, key=written.get, default=None)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path`` with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the whole table at ``path`` with ``df``; until that has ended well, readers get the old rows."""
+    current = current_folder(df.sparkSession, path)
+    free = next(f"{path}/{slot}" for slot in SLOTS if f"{path}/{slot}" != current)
+    df.write.mode("overwrite").parquet(free)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path`` as :func:`replace_table` last left it."""
+    return spark.read.parquet(current_folder(spark, path) or path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,18 +99,22 @@ def replace_periods(df: DataFrame, path: str, periods) -> None:
     """
     spark = df.sparkSession
     wanted = sorted({as_date(p) for p in periods})
-    # Persisted once so finding the periods with rows does not recompute the
-    # job; lost blocks are recomputed from lineage.
-    df = df.filter(F.col("period").isin(wanted)).persist(StorageLevel.DISK_ONLY)
-    present = {r[0] for r in df.select("period").distinct().collect()}
+    if not wanted:
+        return
+    # Each month's rows are brought together in as many tasks as their size needs, so
+    # months get few files; the write itself counts which months have rows.
+    df = df.filter(F.col("period").isin(wanted)).hint("rebalance", "period")
+    rows = Observation()
+    counts = [F.count_if(F.col("period") == F.lit(p)).alias(p.isoformat()) for p in wanted]
     (
-        df.write.mode("overwrite")
+        df.observe(rows, *counts)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
-    df.unpersist()
-    stale = _stored_periods(spark, path, [p for p in wanted if p not in present], df.schema)
+    present = {p for p in wanted if rows.get.get(p.isoformat())}
+    stale = _stored_periods(spark, path, sorted(set(wanted) - present), df.schema)
     for p in sorted(stale):
         empty = df.limit(0).drop("period")
         empty.write.mode("overwrite").parquet(f"{path}/period={p.isoformat()}")

@@ -4,6 +4,8 @@ A workbook is ``<share>/<Y-M>/<entity>[.suffix].xlsx``.  Lock files (``~$``),
 CSV exports, notes and stale upper-case ``.XLSX`` copies are not read.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from ledgerloom.functions.dates import as_date, shift_month, period_of_folder
 from ledgerloom.sources.tables import bounded_broadcast, derived_from
 
 LOCK_MARK = "~$"
+# More folders than this are not worth naming in a filter.
+MAX_FOLDERS = 60
 
 
 def is_workbook(file_name) -> F.Column:
@@ -86,3 +90,18 @@ def attach_workbooks(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     """
     lineage = bounded_broadcast(workbooks.select("file_path", "entity", "period"), bound_by=workbooks)
     return rows.join(lineage, "file_path", "inner")
+
+
+def rows_of(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Sheet rows in the folders of ``workbooks``, a listing limited to some months.
+
+    The folders become a filter on the start of ``file_path``, which the Parquet scan
+    checks against the value range of each row group, so other months are not read.
+    Rows of other files in those folders stay in; joining the listing drops them.
+    """
+    folder = F.regexp_replace("file_path", "[^/]*$", "")
+    folders = sorted(r[0] for r in workbooks.select(folder).distinct().limit(MAX_FOLDERS + 1).collect())
+    if len(folders) > MAX_FOLDERS:
+        return rows
+    inside = reduce(lambda a, b: a | b, [F.col("file_path").startswith(f) for f in folders], F.lit(False))
+    return derived_from(rows.filter(inside), rows)

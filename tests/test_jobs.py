@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oracle import data_dir, rows_of_spark
 from ledgerloom.plans import jobs
 from ledgerloom.plans.conversion import closed_table
+from ledgerloom.sources.sinks import current_folder, read_current, replace_periods, replace_table
 from ledgerloom.sources.tables import Inputs
 
 AS_OF = dt.date(2023, 6, 15)
@@ -25,10 +26,10 @@ def inputs(spark):
 def test_refresh_hot_rerun_writes_identical_tables(spark, inputs, scratch):
     first = sorted(rows_of_spark(jobs.refresh_hot_tables(spark, inputs, scratch, AS_OF)), key=repr)
     wh = jobs.Warehouse(spark, scratch)
-    before = {t: snapshot(spark, wh.hot(t)) for t in jobs.FACT_TABLES}
+    before = {t: snapshot(spark, current_folder(spark, wh.hot(t))) for t in jobs.FACT_TABLES}
     second = sorted(rows_of_spark(jobs.refresh_hot_tables(spark, inputs, scratch, AS_OF)), key=repr)
     assert first == second
-    assert {t: snapshot(spark, wh.hot(t)) for t in jobs.FACT_TABLES} == before
+    assert {t: snapshot(spark, current_folder(spark, wh.hot(t))) for t in jobs.FACT_TABLES} == before
     periods = {r[2] for r in first if r[0] != "accounts"}
     assert periods <= {"2023-06-01", "2023-05-01"}
     assert {r[0] for r in first} == {"ledger", "balance", "daily_report", "operations", "accounts"}
@@ -147,3 +148,52 @@ def test_concurrent_writes_fail_after_the_other_steps_finish(spark, scratch):
     assert written == ["slow"]
     assert spark.read.parquet(f"{scratch}/slow").count() == 1000
     assert jobs.run_all(spark, [lambda: 1, lambda: 2, slow_write]) == [1, 2, "slow"]
+
+
+def test_failed_replacement_keeps_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    replace_table(spark.range(5), path)
+    old = read_current(spark, path)
+    failing = spark.range(900).select(F.when(F.col("id") == 899, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            replace_table(failing, path)
+        assert read_current(spark, path).count() == 5
+    replace_table(spark.range(7), path)
+    assert (read_current(spark, path).count(), old.count()) == (7, 5)
+    replace_table(spark.range(2), path)
+    assert read_current(spark, path).count() == 2
+
+
+def test_months_are_written_once_in_few_files(spark, scratch):
+    import glob
+
+    months = [dt.date(2023, m, 1) for m in range(1, 5)]
+    drawn = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(i):
+        drawn.add(1)
+        return i
+
+    period = F.element_at(F.array(*map(F.lit, months)), (F.col("id") % 3 + 1).cast("int"))
+    rows = spark.range(0, 3000, 1, 20).select(counted("id").alias("id"), period.alias("period"))
+    replace_periods(rows, scratch, months)
+    assert drawn.value == 3000
+    assert [len(glob.glob(f"{scratch}/period={m}/*.parquet")) for m in months] == [1, 1, 1, 0]
+    replace_periods(rows.filter("id < 0"), scratch, months[:1])
+    assert {r.period for r in spark.read.parquet(scratch).select("period").distinct().collect()} == set(months[1:3])
+
+
+@pytest.mark.parametrize("table", jobs.FACT_TABLES)
+def test_only_wanted_months_are_scanned(spark, inputs, table):
+    plan = closed_table(inputs, table, dt.date(2023, 4, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(file_path,/share/accounts/2023-4/)" in plan
+
+
+def test_caught_up_months_have_their_load_errors(spark, inputs, scratch):
+    jobs.catch_up_tables(spark, inputs, scratch, AS_OF)
+    wh = jobs.Warehouse(spark, scratch)
+    stored = wh.read(wh.load_errors, jobs._schema(spark, jobs.ERROR_SCHEMA)).filter("period < '2023-05-01'")
+    wanted = jobs._errors(inputs, None).filter("period < '2023-05-01'")
+    assert wanted.count() > 0 and sorted(rows_of_spark(stored.select(wanted.columns))) == sorted(rows_of_spark(wanted))
