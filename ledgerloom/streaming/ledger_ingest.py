@@ -4,7 +4,8 @@ Each micro-batch is cleaned with the same operators as the batch job (a row's
 result depends only on the row and its workbook), then written to a folder
 named after the batch id.  A batch replayed after a restart overwrites its
 own folder, so the table neither loses nor repeats rows; progress lives in
-the stream's checkpoint.
+the stream's checkpoint.  Rows whose workbook is not listed yet are tried again
+in every later batch.
 """
 
 from collections.abc import Callable
@@ -17,21 +18,26 @@ from ledgerloom.session import fresh_folder
 from ledgerloom.sources.sinks import append_batch
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks
+from ledgerloom.streaming.pending import keep_waiting, waiting_rows
 
 
 def start_ledger_ingest(
-    rows: DataFrame, workbooks: DataFrame | Callable[[], DataFrame], table: str, errors: str, checkpoint: str, available_now: bool = True
+    rows: DataFrame, workbooks: DataFrame | Callable[[], DataFrame], table: str, errors: str, checkpoint: str, available_now: bool = True,
+    pending: str | None = None,
 ) -> StreamingQuery:
     """Start the ingestion of a streaming DataFrame of ledger sheet rows.
 
     ``workbooks`` is the workbook listing, or a function that reads it; the function is
     called for every micro-batch, so workbooks listed after the start are loaded too.
-    Cleaned rows go to ``table`` and rejected rows to ``errors``, one sub-folder per
-    micro-batch.
+    Cleaned rows go to ``table``, rejected rows to ``errors`` and rows that wait for their
+    workbook to ``pending`` (next to ``table``, unless given), one sub-folder per micro-batch.
     """
+    pending = pending or f"{table}_pending"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         listed = workbooks() if callable(workbooks) else workbooks
+        batch = batch.unionByName(waiting_rows(batch, batch_id, pending))
+        keep_waiting(batch, listed, batch_id, pending)
         typed = typed_ledger_rows(batch, listed).persist()
         append_batch(ledger_from_typed(typed), table, batch_id)
         append_batch(ledger_errors_from_typed(typed), errors, batch_id)

@@ -7,45 +7,46 @@ A status that turns false withdraws an earlier alert.  Statuses are written
 per batch id, so a replayed batch overwrites itself, and the state store in
 the checkpoint carries the workbook states across restarts.  Only changes
 are written: each alert once per workbook, and a withdrawal only for an
-alert that was raised.
+alert that was raised.  The workbook listing is looked up last, so reports may
+arrive before their workbook is listed; their statuses wait until it is.
 """
 
 import datetime as _dt
 import json
+from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerloom.constants import BAD_DEBT_MARKER, CASH_MARKER, DEFAULT_AS_OF, PROFIT_MARKER
-from ledgerloom.functions.dates import as_date, parse_day_header
+from ledgerloom.functions.dates import as_date, parse_day_header, period_of_folder
 from ledgerloom.functions.text import numeric_text
 from ledgerloom.operators.report import cut_cells
 from ledgerloom.session import fresh_folder, ship_package
 from ledgerloom.sources.sinks import append_batch
 from ledgerloom.sources.tables import Inputs, bounded_broadcast
 from ledgerloom.sources.workbooks import discover_workbooks
+from ledgerloom.streaming.pending import keep_waiting, waiting_rows
 
 STATUS_SCHEMA = "file_path string, entity string, period date, day date, alert boolean"
-STATE_SCHEMA = "entity string, period date, cash_row int, bad_row int, profits string, alerted boolean"
+CHANGE_SCHEMA = "file_path string, day date, alert boolean"
+STATE_SCHEMA = "cash_row int, bad_row int, profits string, alerted boolean"
 
 
-def marker_cells(rows: DataFrame, workbooks: DataFrame, day: _dt.date) -> DataFrame:
-    """Report rows of the cutoff day's month reduced to what an alert needs.
+def marker_cells(rows: DataFrame, day: _dt.date) -> DataFrame:
+    """Report rows in the folders of the cutoff day's month reduced to what an alert needs.
 
     Only marker items survive; each keeps whether its row has a cell for the
     cutoff day (after the cutoff trim) and that cell's amount.
     """
-    period = day.replace(day=1)
-    current = bounded_broadcast(
-        workbooks.filter(F.col("period") == F.lit(period)).select("file_path", "entity", "period"), bound_by=workbooks
-    )
-    marked = rows.filter(F.col("item").isin(PROFIT_MARKER, CASH_MARKER, BAD_DEBT_MARKER)).join(current, "file_path")
+    folder = F.element_at(F.split("file_path", "/"), -2)
+    marked = rows.filter(F.col("item").isin(PROFIT_MARKER, CASH_MARKER, BAD_DEBT_MARKER) & (period_of_folder(folder) == F.lit(day.replace(day=1))))
     cells = F.filter(cut_cells(F.col("cells"), day), lambda c: parse_day_header(c["header"]) == F.lit(day))
     first = F.get(F.array_sort(cells), 0)
     return marked.select(
-        "file_path", "entity", "period", "row_no", "item",
+        "file_path", "row_no", "item",
         first.isNotNull().alias("has_day"),
         numeric_text(first["value"]).cast("double").alias("amount"),
     )
@@ -66,14 +67,13 @@ def update_status(day: _dt.date):
 
     def step(key, batches, state):
         if state.exists:
-            entity, period, cash_row, bad_row, profits, alerted = state.get
+            cash_row, bad_row, profits, alerted = state.get
             profits = [tuple(p) for p in json.loads(profits)]
         else:
-            entity = period = cash_row = bad_row = None
+            cash_row = bad_row = None
             profits, alerted = [], False
         for pdf in batches:
             for row in pdf.itertuples(index=False):
-                entity, period = row.entity, row.period
                 r = int(row.row_no)
                 if row.item == CASH_MARKER:
                     cash_row = r if cash_row is None else min(cash_row, r)
@@ -83,26 +83,39 @@ def update_status(day: _dt.date):
                     amount = None if pd.isna(row.amount) else float(row.amount)
                     profits.append((r, bool(row.has_day), amount))
         alert = _alert_of(cash_row, bad_row, profits)
-        state.update((entity, period, cash_row, bad_row, json.dumps(profits), alert))
+        state.update((cash_row, bad_row, json.dumps(profits), alert))
         # Only changes are written: an alert once, and its withdrawal if disproved.
         if alert != bool(alerted):
-            yield pd.DataFrame(
-                {"file_path": [key[0]], "entity": [entity], "period": [period], "day": [day], "alert": [alert]}
-            )
+            yield pd.DataFrame({"file_path": [key[0]], "day": [day], "alert": [alert]})
 
     return step
 
 
-def start_profit_alerts(rows: DataFrame, workbooks: DataFrame, as_of, events: str, checkpoint: str, available_now=True):
-    """Start the alert stream over a streaming DataFrame of report rows."""
+def start_profit_alerts(
+    rows: DataFrame, workbooks: DataFrame | Callable[[], DataFrame], as_of, events: str, checkpoint: str, available_now=True,
+    pending: str | None = None,
+):
+    """Start the alert stream over a streaming DataFrame of report rows.
+
+    ``workbooks`` is the workbook listing, or a function that reads it for every micro-batch.
+    Changes go to ``events``, and those of workbooks not listed yet to ``pending`` (next to it, unless given).
+    """
     ship_package(rows.sparkSession)
-    day = as_date(as_of) - _dt.timedelta(days=2)
-    statuses = marker_cells(rows, workbooks, day).groupBy("file_path").applyInPandasWithState(
-        update_status(day), STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    day, pending = as_date(as_of) - _dt.timedelta(days=2), pending or f"{events}_pending"
+    statuses = marker_cells(rows, day).groupBy("file_path").applyInPandasWithState(
+        update_status(day), CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, events, batch_id)
+        listed = workbooks() if callable(workbooks) else workbooks
+        batch = batch.persist()  # the states are updated once
+        older = waiting_rows(batch, batch_id, pending).join(batch.select("file_path"), "file_path", "left_anti")
+        changes = batch.unionByName(older)
+        keep_waiting(changes, listed, batch_id, pending)
+        current = listed.filter(F.col("period") == F.lit(day.replace(day=1))).select("file_path", "entity", "period")
+        known = changes.join(bounded_broadcast(current, bound_by=listed), "file_path")
+        append_batch(known.select("file_path", "entity", "period", "day", "alert"), events, batch_id)
+        batch.unpersist()
 
     writer = statuses.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -132,9 +145,8 @@ def report_rows_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_profit_alerts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the alert stream over all report rows under ``root``; the alerts in force."""
     out = fresh_folder(spark, "alert_stream")
-    inputs = Inputs(spark, root)
     query = start_profit_alerts(
-        report_rows_stream(spark, root), discover_workbooks(inputs.workbook_files), as_of,
+        report_rows_stream(spark, root), lambda: discover_workbooks(Inputs(spark, root).workbook_files), as_of,
         f"{out}/events", f"{out}/_checkpoint",
     )
     query.awaitTermination()

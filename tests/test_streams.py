@@ -93,3 +93,43 @@ def test_profit_alert_state_survives_restart(spark, scratch):
     run()
     got = [(r["file_path"], r["day"]) for r in profit_alerts.current_alerts(spark, f"{scratch}/ev").collect()]
     assert got == [(path, dt.date(2023, 6, 13))]
+
+
+def test_rows_wait_for_their_workbook(spark, scratch):
+    import builders as b
+
+    early, late, note = "/s/2023-6/early.xlsx", "/s/2023-6/late.xlsx", "/s/2023-6/note.csv"
+    b.files(spark, [early]).write.parquet(f"{scratch}/files")
+
+    def listing():
+        return discover_workbooks(spark.read.parquet(f"{scratch}/files"))
+
+    def ledger(path, row_no):
+        return {"file_path": path, "sheet": "充值提现", "row_no": row_no, "amount": "5"}
+
+    def report(path):
+        return b.report(spark, path, ["2023/6/13"], [(4, "三、利润", ["0"]), (6, "九、可分配现金", ["1"]), (7, "坏帐", ["1"])])
+
+    def run():
+        rows = spark.readStream.schema(sheet.schema).parquet(f"{scratch}/ledger_in/*")
+        ledger_ingest.start_ledger_ingest(rows, listing, f"{scratch}/ledger", f"{scratch}/errors", f"{scratch}/ck1").awaitTermination()
+        rows = spark.readStream.schema(report(early).schema).parquet(f"{scratch}/report_in/*")
+        profit_alerts.start_profit_alerts(rows, listing, dt.date(2023, 6, 15), f"{scratch}/ev", f"{scratch}/ck2").awaitTermination()
+        loaded = spark.read.parquet(f"{scratch}/ledger").select("entity", "row_no").collect()
+        return sorted(map(tuple, loaded)), sorted(r.entity for r in profit_alerts.current_alerts(spark, f"{scratch}/ev").collect())
+
+    sheet = b.table(spark, b.LEDGER_FIELDS, [ledger(early, 3), ledger(late, 3), ledger(late, 4), ledger(note, 3)])
+    sheet.coalesce(1).write.parquet(f"{scratch}/ledger_in/1")
+    report(early).union(report(late)).coalesce(1).write.parquet(f"{scratch}/report_in/1")
+    assert run() == ([("early", 3)], ["early"])
+    assert spark.read.parquet(f"{scratch}/ledger_pending").select("file_path").distinct().count() == 1
+
+    # Still not listed when the next rows arrive; listed before those after them.
+    for number, new in enumerate((early, late, early), 2):
+        b.table(spark, b.LEDGER_FIELDS, [ledger(new, 10 * number)]).coalesce(1).write.parquet(f"{scratch}/ledger_in/{number}")
+        report(f"/s/2023-6/other{number}.xlsx").coalesce(1).write.parquet(f"{scratch}/report_in/{number}")
+        if number == 3:
+            b.files(spark, [late]).write.mode("append").parquet(f"{scratch}/files")
+        got = run()
+        assert got[0] == sorted([("early", 3), ("early", 20)] + [("late", n) for n in (3, 4, 30) if number > 2] + [("early", 40)] * (number > 3))
+        assert got[1] == ["early"] + ["late"] * (number > 2)
