@@ -44,22 +44,23 @@ def drop_shared_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documen
     empty text.  Rows with a null id keep all their lines.  Other columns pass through.
     """
     shared = shared_lines(docs, min_length, min_documents)
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n", -1)).alias("line")).select("doc_id", _key(F.col("line")).alias("key"))
-    found = lines.filter(F.char_length("key") >= min_length).select("doc_id", _hash(F.col("key")).alias("hash")).distinct()
+    # Hashed and split once for each document, below what works on single lines; the hash tells rows apart that repeat an id.
+    split = docs.withColumns({"__lines": F.split(F.coalesce("text", F.lit("")), "\n", -1), "__key": F.xxhash64("text"), "text": F.lit(None)})
+    lines = split.select("doc_id", F.col("__key").alias("text"), F.posexplode("__lines").alias("at", "line"))
+    keys = lines.select("doc_id", "text", "at", _key(F.col("line")).alias("key")).filter(F.char_length("key") >= min_length)
     drops = (
-        found.join(shared, "hash").filter(F.col("doc_id") > F.col("home"))
-        .groupBy(F.col("doc_id").alias("__id")).agg(F.map_from_entries(F.collect_list(F.struct("hash", F.lit(True)))).alias("__drops"))
-    )
-    split = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    joined = docs.join(drops, F.col("doc_id") == F.col("__id"), "left").withColumn("__lines", split)
-    kept = F.when(F.col("__drops").isNull(), F.col("__lines")).otherwise(
-        F.filter("__lines", lambda line: F.element_at("__drops", _hash(_key(line))).isNull())
+        keys.select("doc_id", "text", "at", _hash(F.col("key")).alias("hash")).join(shared, "hash").filter(F.col("doc_id") > F.col("home"))
+        .groupBy(F.col("doc_id").alias("__id"), F.col("text").alias("__text")).agg(F.collect_set("at").alias("__drops"))
     )
+    joined = split.join(drops, (F.col("doc_id") == F.col("__id")) & (F.col("__key") == F.col("__text")), "left")
+    # By position, in one pass: documents may have millions of lines.
+    stay = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), "__drops")
+    kept = F.when(F.col("__drops").isNull(), F.col("__lines")).otherwise(F.transform(stay, lambda at: F.get("__lines", at)))
     return (
         joined.withColumn("__kept", kept)
         .withColumns({"text": F.array_join("__kept", "\n"), "n_lines": F.size("__lines").cast("long"),
                       "n_dropped": (F.size("__lines") - F.size("__kept")).cast("long")})
-        .drop("__id", "__drops", "__lines", "__kept")
+        .drop("__key", "__id", "__text", "__drops", "__lines", "__kept")
     )
 
 
