@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.cache import per_application
 from ledgerloom.functions.dates import us_week_no
 from ledgerloom.functions.text import norm_key
-from ledgerloom.sources.tables import bounded_broadcast
+from ledgerloom.sources.tables import bounded_broadcast, join_dimension
 
 ENTITY_ATTRS = (
     "division_no", "office_no", "entity_code", "group_no", "settle_time",
@@ -62,14 +62,15 @@ def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -
 
     Adds ``acc_alias``, ``acc_provider``, ``acc_memo``, ``acc_card_bank``,
     ``provider_code`` and ``bank_tier``.  The provider is the one the matched
-    account names, not the fact's own.  Each side is broadcast after its
-    bound is checked, so the fact side never shuffles.
+    account names, not the fact's own.  Both mappings are broadcast if their bounds
+    allow it.  The account list grows with the entities; beyond the bound, facts shuffle
+    in salted parts, so that neither a busy account nor facts without one fill a task.
     """
     acc_cols, provider_cols, fact_keys, provider_key = _account_join_columns()
     acc = accounts.select(*acc_cols)
     providers = provider_map.select(*provider_cols)
     keyed = df.select("*", *fact_keys)
-    out = keyed.join(bounded_broadcast(acc, bound_by=accounts), ["_ak", "_aek"], "left").drop("_ak", "_aek")
+    out = join_dimension(keyed, acc, ["_ak", "_aek"], bound_by=accounts).drop("_ak", "_aek")
     out = out.select("*", provider_key)
     return out.join(bounded_broadcast(providers, bound_by=provider_map), "_pk", "left").drop("_pk")
 
@@ -85,3 +86,8 @@ def week_bounds(days: DataFrame, keys=("tier",), by_year: bool = False) -> DataF
     if by_year:
         week = week.withColumn("year", F.year("day"))
     return week.groupBy(*group).agg(F.min("day").alias("week_start"), F.max("day").alias("week_end"))
+
+
+def merged_week_bounds(bounds: DataFrame, keys=("tier",)) -> DataFrame:
+    """Bounds of several months, each as :func:`week_bounds` gives them, as one per week number and ``keys``."""
+    return bounds.groupBy(*keys, "week_no").agg(F.min("week_start").alias("week_start"), F.max("week_end").alias("week_end"))

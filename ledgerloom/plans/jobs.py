@@ -11,6 +11,7 @@ Warehouse layout under ``warehouse``::
     accounts/{a,b}                 the account dimension, replaced whole
     load_errors/period=...         rejected rows and sheets per loaded month
     alerts/period=...              zero-profit alerts
+    week_bounds/{hot,closed}       first and last report day per month and week number
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from ledgerloom.functions.dates import as_date, month_range, shift_month
 from ledgerloom.functions.text import CONVERTED
 from ledgerloom.operators.accounts import ACCOUNT_COLUMNS, current_accounts
 from ledgerloom.operators.currency import convert, restate as restate_of, restate_pairs
+from ledgerloom.operators.dimensions import merged_week_bounds, week_bounds
 from ledgerloom.operators.ledger import ledger_errors
 from ledgerloom.operators.report import report_errors, zero_profit_alerts as zero_profit_alerts_of
 from ledgerloom.plans.conversion import KEYS, MEASURES, closed_table, hot_table, loaded, result_columns
@@ -66,6 +68,9 @@ class Warehouse:
     def alerts(self):
         return f"{self.root}/alerts"
 
+    def week_bounds(self, tier):
+        return f"{self.root}/week_bounds/{tier}"
+
     def read(self, path, schema) -> DataFrame:
         return read_table(self.spark, path, schema)
 
@@ -99,6 +104,12 @@ class StoredTiers:
     def daily_report(self) -> DataFrame:
         return self.table("daily_report")
 
+    def week_bounds(self) -> DataFrame:
+        """Merged from what was stored per month, so the report itself is not read for them."""
+        hot = read_current(self.inputs.spark, self.warehouse.week_bounds("hot"))
+        closed = self.warehouse.read(self.warehouse.week_bounds("closed"), hot.schema)
+        return merged_week_bounds(hot.withColumn("tier", F.lit("hot")).unionByName(closed.withColumn("tier", F.lit("closed"))))
+
     def accounts(self) -> DataFrame:
         return read_current(self.inputs.spark, self.warehouse.accounts)
 
@@ -127,6 +138,24 @@ def _settled(frames) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
+def _store_hot(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
+    """Replace a hot table, with the week bounds if it is the daily report; the table read back."""
+    replace_table(df, wh.hot(table))
+    written = read_current(wh.spark, wh.hot(table))
+    if table == "daily_report":
+        replace_table(week_bounds(written, keys=("period",)), wh.week_bounds("hot"))
+    return written
+
+
+def _store_closed(df: DataFrame, wh: Warehouse, table: str, periods) -> DataFrame:
+    """Replace months of a closed table, with their week bounds if it is the daily report; those months read back."""
+    replace_periods(df, wh.closed(table), periods)
+    written = wh.read(wh.closed(table), df.schema).filter(F.col("period").isin(list(periods)))
+    if table == "daily_report":
+        replace_periods(week_bounds(written, keys=("period",)), wh.week_bounds("closed"), periods)
+    return written
+
+
 def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
     ledger, report = inputs.ledger_rows, inputs.report_rows
@@ -160,8 +189,7 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
 
     def fact(table):
         def step():
-            replace_table(hot_table(inputs, table, as_of), wh.hot(table))
-            return table_summary(read_current(spark, wh.hot(table)), table)
+            return table_summary(_store_hot(hot_table(inputs, table, as_of), wh, table), table)
 
         return step
 
@@ -196,10 +224,7 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
 
     def fact(table):
         def step():
-            df = closed_table(inputs, table, period, others="copy")
-            replace_periods(df, wh.closed(table), [period])
-            written = read_table(spark, wh.closed(table), df.schema).filter(F.col("period") == F.lit(period))
-            return table_summary(written, table)
+            return table_summary(_store_closed(closed_table(inputs, table, period, others="copy"), wh, table, [period]), table)
 
         return step
 
@@ -228,7 +253,7 @@ def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=D
             missing = sorted(set(periods) - {r[0] for r in known})
             if missing:
                 df = convert(loaded(inputs, table, missing), inputs.entity_map, inputs.fx_rates, MEASURES[table])
-                replace_periods(df, wh.closed(table), missing)
+                _store_closed(df, wh, table, missing)
             return missing
 
         return step
@@ -265,9 +290,7 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
                 df = restate_pairs(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], pairs)
             else:
                 df = df.withColumns({f"{c}_converted": F.lit(None).cast(CONVERTED) for c in MEASURES[table]})
-            replace_periods(df, wh.closed(table), periods)
-            written = read_table(spark, wh.closed(table), df.schema).filter(F.col("period").isin(periods))
-            return table_summary(written, table, converted=pairs is not None)
+            return table_summary(_store_closed(df, wh, table, periods), table, converted=pairs is not None)
 
         return step
 

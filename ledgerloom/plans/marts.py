@@ -16,7 +16,6 @@ from ledgerloom.operators.dimensions import (
     join_accounts,
     join_entities,
     join_subjects,
-    week_bounds,
 )
 from ledgerloom.plans.tiers import Tiers
 from ledgerloom.sources.tables import Inputs
@@ -32,7 +31,7 @@ DAILY_REPORT_MART = [
 def daily_report_mart_of(t: Tiers) -> DataFrame:
     report = t.daily_report()
     # At most 2 tiers x 54 weeks: a proven bound, so broadcasting is safe.
-    bounds = F.broadcast(week_bounds(report.select("tier", "day")))
+    bounds = F.broadcast(t.week_bounds())
     out = join_subjects(join_entities(report, t.inputs.entity_map), t.inputs.subject_map)
     out = out.withColumn("week_no", us_week_no("day")).join(bounds, ["tier", "week_no"], "left")
     return out.select(*DAILY_REPORT_MART)

@@ -18,6 +18,7 @@ from ledgerloom.functions.dates import as_date, shift_month
 from ledgerloom.operators.accounts import current_accounts
 from ledgerloom.operators.balances import BALANCE_MONEY, clean_balances
 from ledgerloom.operators.currency import convert
+from ledgerloom.operators.dimensions import week_bounds
 from ledgerloom.operators.ledger import clean_ledger
 from ledgerloom.operators.operations import clean_operations
 from ledgerloom.operators.report import reshape_daily_report
@@ -74,6 +75,10 @@ class Tiers:
         )
         return self._convert(_tiered(df, self.as_of), ["amount"])
 
+    def week_bounds(self) -> DataFrame:
+        """First and last report day per tier and week number."""
+        return week_bounds(self.daily_report().select("tier", "day"))
+
     def accounts(self) -> DataFrame:
         return current_accounts(self.inputs.account_rows, self.workbooks, self.as_of)
 

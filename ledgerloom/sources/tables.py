@@ -65,6 +65,23 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound_b
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Parts that the rows of one key are dealt to where a join can't broadcast.
+SALTS = 16
+
+
+def join_dimension(df: DataFrame, dim: DataFrame, keys: list, bound_by: DataFrame) -> DataFrame:
+    """Left join of fact rows to a mapping that may be too large to broadcast.
+
+    Beyond the bound, both sides shuffle on the keys and a salt: the rows of a hot key,
+    and those whose key is NULL and matches nothing, go to ``SALTS`` tasks each instead of one.
+    """
+    if row_bound(dim, BROADCAST_MAX_ROWS, bound_by) <= BROADCAST_MAX_ROWS:
+        return df.join(F.broadcast(dim), keys, "left")
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(SALTS)).cast("int"))
+    copies = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 

@@ -232,6 +232,31 @@ def test_account_join_multiplies_and_keeps_fact_alias(spark):
     assert [r["acc_alias"] for r in got if r["account_alias"] == "zzz"] == [None]
 
 
+def test_account_join_beyond_the_broadcast_bound(spark, monkeypatch):
+    from ledgerloom.sources import tables
+
+    accounts = spark.createDataFrame(
+        [("e", f"a{i % 90}", "p", f"m{i}", None) for i in range(100)],
+        "entity string, account_alias string, provider_name string, memo string, card_bank string",
+    )
+    providers = spark.createDataFrame([("P", "code", "1")], "provider_name string, provider_code string, bank_tier string")
+    # A third of the facts has no account, another third the same one.
+    alias = F.when(F.col("id") % 3 == 1, "a1").when(F.col("id") % 3 == 2, F.concat(F.lit("a"), F.col("id") % 120))
+    facts = spark.range(6000).select("id", F.lit("e").alias("entity"), alias.alias("account_alias"))
+    small = sorted(map(str, join_accounts(facts, accounts, providers).collect()))
+    monkeypatch.setattr(tables, "BROADCAST_MAX_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        large = join_accounts(facts, accounts, providers)
+        assert sorted(map(str, large.collect())) == small
+        per_task = large.filter("account_alias IS NULL").groupBy(F.spark_partition_id()).count().collect()
+        assert len(per_task) == 4 and max(r["count"] for r in per_task) < 1200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_clean_balances_and_accounts_cells(spark):
     path = "/s/2023-6/e.xlsx"
     wb = discover_workbooks(b.files(spark, [path]))

@@ -87,6 +87,9 @@ def test_caught_up_warehouse_equals_a_new_one(spark, scratch):
         stored, rebuilt = build(jobs.StoredTiers(inputs, scratch)), build(Tiers(inputs, dt.date(2023, 6, 15)))
         assert stored.columns == rebuilt.columns
         assert sorted(rows_of_spark(stored), key=repr) == sorted(rows_of_spark(rebuilt), key=repr), name
+    # Week bounds are stored per month, so the report is read once for each tier.
+    plan = marts.MARTS["Daily"](jobs.StoredTiers(inputs, scratch))._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "item#" in line and "col_no#" in line for line in plan.splitlines()) == 2
 
 
 def test_restated_month_reaches_the_marts(spark, scratch):
