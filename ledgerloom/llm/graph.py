@@ -1,5 +1,6 @@
-"""Connected components of a large graph, by star contraction."""
+"""Connected components: of a large graph by star contraction, and of a small one within a task."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +29,18 @@ def components(edges: DataFrame) -> DataFrame:
         seen = state
     stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return stars.union(stars.select("component", "component").distinct())
+
+
+def least_in_reach(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each node, the smallest of ``ids`` in reach over the edges ``a`` - ``b``."""
+    order = np.argsort(ids, kind="stable")
+    place = np.argsort(order)
+    a, b, root = place[a], place[b], np.arange(len(ids))
+    while (root[a] != root[b]).any():
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], least)
+        np.minimum.at(root, root[b], least)
+        root = root[root]
+    while (root != root[root]).any():
+        root = root[root]
+    return ids[order][root][place]

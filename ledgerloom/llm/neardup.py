@@ -10,24 +10,23 @@ multisets decides.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.llm import bitmap
 from ledgerloom.llm.bytescan import gram_hashes, lists, mix, row_hashes, span_hashes, text_slices, words
-from ledgerloom.llm.graph import components
+from ledgerloom.llm.graph import components, least_in_reach
 from ledgerloom.session import fresh_folder
 
 SHINGLE, SIMILARITY = 5, 0.8
 #: A pair at the similarity limit shares no band with a probability of (1 - 0.8**7)**32, about 0.0005.
 BANDS, ROWS = 32, 7
-#: Bits of the sketch that rules out pairs before their shingles are moved.
-PARITIES = 1024
+#: Bytes of shingles that are gathered to be compared.
+GATHERED = 1 << 23
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -141,20 +140,52 @@ def _among(known: np.ndarray):
     return run
 
 
-def _parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements of each multiset, and for each of 1,024 hash buckets whether it holds an odd number of them."""
-    for batch in batches:
-        sets = [np.frombuffer(v.as_buffer(), np.uint32) for v in batch.column(1)]
-        odd = [np.packbits(np.bincount(s & np.uint32(PARITIES - 1), minlength=PARITIES).astype(np.uint8) & 1).view(np.int64) for s in sets]
-        flat = np.concatenate(odd) if odd else np.empty(0, np.int64)
-        parity = lists(pa.array(flat), np.full(len(sets), PARITIES // 64))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()), parity], ["node", "size", "parity"])
+def _elements(multisets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All elements of a column of multisets, and how many each row has."""
+    ((_, data, offsets),) = text_slices(multisets, 1 << 62)
+    return data.view(np.uint32), np.diff(offsets) // 4
+
 
+def joined_classes(band: int, members: pa.StructArray, pivots: pa.StructArray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Edges between classes that a similar pair of a member and a pivot joins: at most one for each class.
 
-def _may_link(a: str, b: str, similarity: float) -> Column:
-    """False only for pairs below ``similarity``: every bucket of different parity holds an element that one text has alone."""
-    words = (F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITIES // 64))
-    return reduce(Column.__add__, words) <= (1 - similarity) / (1 + similarity) * (F.col(f"{a}.size") + F.col(f"{b}.size")) + 1e-6
+    The members' elements are sorted once, so that a pivot's overlap with all of them takes
+    one look-up.  Pairs that share several bands are left to the first one.
+    """
+    element, sizes = _elements(members.field("shingles"))
+    order = np.argsort(element, kind="stable")
+    owner = np.repeat(np.arange(len(sizes)), sizes)[order]
+    known, start, count = np.unique(element[order], return_index=True, return_counts=True)
+    of_member, of_pivot = (side.field("component").to_numpy() for side in (members, pivots))
+    bands, pivot_bands = (side.field("bands").flatten().to_numpy().reshape(len(side), -1) for side in (members, pivots))
+    element, pivot_sizes = _elements(pivots.field("shingles"))
+    links = [], []
+    for i, (end, size) in enumerate(zip(np.cumsum(pivot_sizes), pivot_sizes)):
+        wanted = element[end - size : end]
+        at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        at = at[known[at] == wanted]
+        found = count[at]
+        place = np.arange(found.sum()) + np.repeat(start[at] - np.cumsum(found) + found, found)
+        shared = np.bincount(owner[place], minlength=len(sizes))
+        near = np.flatnonzero((shared >= limit * (sizes + size - shared) - 1e-9) & (of_member != of_pivot[i]))
+        first = (bands[near] == pivot_bands[i]).argmax(axis=1)
+        near = near[pivot_bands[i][first] == band]
+        links[0].append(of_member[near])
+        links[1].append(np.full(len(near), of_pivot[i]))
+    a, b = map(np.concatenate, links)
+    classes = np.unique(np.concatenate([a, b]))
+    roots = least_in_reach(np.searchsorted(classes, a), np.searchsorted(classes, b), classes)
+    return classes[classes != roots], roots[classes != roots]
+
+
+def _meet(limit: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, members, pivots in zip(*batch.columns):
+                edges = joined_classes(band.as_py(), members.values, pivots.values, limit)
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in edges], ["a", "b"])
+
+    return run
 
 
 def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str) -> DataFrame:
@@ -165,8 +196,9 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
     edited of them than like each other, so hubs join most of a large group with few
     comparisons.  Where a group still holds several classes, its least central members
     are compared with those of other classes and then leave it, more of them in each
-    round, until every pair of a group is compared, in one class, or ruled out by the
-    parities of its elements.  No link that could join two classes is missed.
+    round, until every pair of a group is compared or in one class.  No link that could
+    join two classes is missed.  For that, a group's texts are gathered in blocks of bounded
+    size; no text is copied for each pair.
     """
     spark = signed.sparkSession
 
@@ -174,41 +206,43 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"))
+    size = F.octet_length("shingles").cast("long")
+    members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"), size.alias("size"))
     groups = members.groupBy("band").agg(F.count("*").alias("others")).filter("others > 1")
     members = stored(members.join(groups, "band"), "members")
     central = members.groupBy("node").agg(F.sum("others").alias("central"))
-    members = stored(members.select("band", "node").join(central, "node"), "central")
+    members = stored(members.select("band", "node", "size").join(central, "node"), "central")
     hubs = members.groupBy("band").agg(F.max(F.struct("central", "node")).getField("node").alias("hub"))
     members = members.join(hubs, "band").filter("node != hub")
     pairs = stored(members.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "pairs")
     # Only texts with a candidate are moved to be compared.
     known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
-    texts = stored(signed.select("row", "shingles").mapInArrow(_among(known), "row bigint, shingles binary"), "compared")
-    members = members.select("band", "node", "central")
-    tested, found, width = pairs, None, 64
+    texts = signed.select("row", "shingles", "bands").mapInArrow(_among(known), "row bigint, shingles binary, bands array<bigint>")
+    texts = stored(texts.withColumnRenamed("row", "node"), "compared")
+    one = texts.select("node", "shingles")
+    sides = pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b").select("a", "b", "x", "y")
+    found = components(sides.mapInArrow(_similar(similarity), "a bigint, b bigint")).checkpoint()
+
+    def gathered(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The texts of each band in parts of about ``GATHERED`` bytes, and the number of parts."""
+        parts = rows.groupBy("band").agg(F.ceil(F.sum("size") / GATHERED).cast("int").alias("parts"))
+        part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+        rows = rows.join(parts, "band").select("band", part, "node", "component").join(texts, "node")
+        return rows.groupBy("band", "part").agg(F.collect_list(F.struct("component", "shingles", "bands")).alias(name)), parts
+
+    members, width = members.select("band", "node", "size", "central"), 64
     while True:
-        sides = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
-        links = sides.mapInArrow(_similar(similarity), "a bigint, b bigint")
-        first = found is None
-        found = components(links if first else found.toDF("a", "b").union(links)).checkpoint()
         classed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_groups = classed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).filter("open").select("band")
         classed = classed.join(open_groups, "band").checkpoint()
         if classed.isEmpty():
             return found
-        if first:
-            sketches = texts.mapInArrow(_parities, "node bigint, size bigint, parity array<bigint>")
-            classed = classed.join(sketches, "node").checkpoint()
         rank = F.row_number().over(Window.partitionBy("band").orderBy("central", "node"))
         pivots = classed.withColumn("rank", rank).filter(F.col("rank") <= width).drop("rank").checkpoint()
-        apart = (F.col("m.band") == F.col("p.band")) & (F.col("m.component") != F.col("p.component"))
-        pairs = (
-            classed.alias("m").join(pivots.alias("p"), apart & _may_link("m", "p", similarity))
-            .select(F.least("m.node", "p.node").alias("a"), F.greatest("m.node", "p.node").alias("b"))
-            .distinct().join(tested, ["a", "b"], "left_anti").checkpoint()
-        )
-        tested = tested.union(pairs)
+        others, parts = gathered(classed, "members")
+        asked = gathered(pivots, "pivots")[0].drop("part").join(parts, "band").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        links = others.join(asked, ["band", "part"]).select("band", "members", "pivots").mapInArrow(_meet(similarity), "a bigint, b bigint")
+        found = components(found.toDF("a", "b").union(links)).checkpoint()
         members = classed.drop("component").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
         width *= 64
 

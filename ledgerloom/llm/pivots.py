@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.graph import components
+from ledgerloom.llm.graph import components, least_in_reach
 from ledgerloom.llm.vectors import finite, matrix, one_per_id, width
 
 LIMIT = 0.9
@@ -85,21 +85,6 @@ def _describe(pivots: np.ndarray, limit: float):
     return run
 
 
-def _roots(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each node, the smallest of ``ids`` in reach over the edges ``a`` - ``b``."""
-    order = np.argsort(ids, kind="stable")
-    place = np.argsort(order)
-    a, b, root = place[a], place[b], np.arange(len(ids))
-    while (root[a] != root[b]).any():
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], least)
-        np.minimum.at(root, root[b], least)
-        root = root[root]
-    while (root != root[root]).any():
-        root = root[root]
-    return ids[order][root][place]
-
-
 def _compare(limit: float, dims: int, shared: int):
     """For each vector with links between the guests and the stored vectors of a block: their number, and the smallest id it is joined to.
 
@@ -136,7 +121,7 @@ def _compare(limit: float, dims: int, shared: int):
         touched = np.unique(np.concatenate([a, b + len(guest)]))
         if len(touched):
             # A vector may be guest and stored; the join of both is made by its id later.
-            roots = _roots(np.searchsorted(touched, a), np.searchsorted(touched, b + len(guest)), ids[touched])
+            roots = least_in_reach(np.searchsorted(touched, a), np.searchsorted(touched, b + len(guest)), ids[touched])
             return ids[touched], links[touched], roots
         return ids[:0], links[:0], ids[:0]
 

@@ -6,9 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
 
-from ledgerloom.llm.neardup import _may_link, _parities, bag_minhash, near_duplicates, without_near_duplicates
+from ledgerloom.llm import neardup
+from ledgerloom.llm.neardup import bag_minhash, joined_classes, near_duplicates, without_near_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -74,19 +74,40 @@ def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_parities_never_rule_out_a_similar_pair(spark):
+def test_large_group_near_the_limit(spark, monkeypatch):
+    """Copies that are often too different from each other, compared in many small parts."""
+    monkeypatch.setattr(neardup, "GATHERED", 20_000)
+    rng = random.Random(6)
+    text = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(260):
+        changed = list(text)
+        for _ in range(rng.choice([1, 2, 2, 3, 3, 4])):
+            changed[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        docs.append((i, " ".join(changed)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    want = expected(docs)
+    assert 10 < len({c for _, c in want}) < 250
+    assert sorted((r.doc_id, r.class_id) for r in near_duplicates(frame).collect()) == want
+
+
+def test_blocks_join_classes_of_similar_pairs():
     rng = np.random.default_rng(5)
-    rows, similar = [], []
-    for size, changed in [(1, 0), (1, 1), (9, 1), (146, 10), (146, 16), (146, 17), (146, 40), (5000, 500), (5000, 1500)]:
-        x = np.unique(rng.integers(0, 2**32, size, dtype=np.uint32))
-        y = np.concatenate([x[changed:], rng.integers(0, 2**32, changed, dtype=np.uint32)])
-        shared = len(np.intersect1d(x, y))
-        similar.append(shared >= 0.8 * (len(x) + len(y) - shared))
-        rows += [x.tobytes(), y.tobytes()]
-    batch = pa.RecordBatch.from_arrays([pa.array(range(len(rows))), pa.array(rows, pa.binary())], ["node", "shingles"])
-    sketches = [(r["node"] // 2, r["node"] % 2, r["size"], r["parity"]) for out in _parities([batch]) for r in out.to_pylist()]
-    table = spark.createDataFrame(sketches, "pair int, side int, size long, parity array<long>")
-    both = table.filter("side = 0").alias("a").join(table.filter("side = 1").alias("b"), F.col("a.pair") == F.col("b.pair"))
-    passed = [r[0] for r in both.orderBy("a.pair").select(_may_link("a", "b", 0.8)).collect()]
-    assert all(p for p, s in zip(passed, similar) if s)
-    assert not passed[1] and not passed[6]
+    base = rng.integers(0, 2**32, 200, dtype=np.uint32)
+    sets = [np.sort(np.concatenate([base[k:], rng.integers(0, 2**32, k, dtype=np.uint32)])) for k in rng.integers(0, 40, 60)]
+    classes, bands = rng.permutation(60) // 2, rng.integers(0, 3, (60, 4))
+
+    def side(rows):
+        return pa.array([{"component": int(classes[i]), "shingles": sets[i].tobytes(), "bands": (bands[i] * 4 + range(4)).tolist()} for i in rows],
+                        pa.struct([("component", pa.int64()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+
+    rows = [i for i in range(60) if bands[i, 1] == 2]
+    nodes = {int(classes[i]): int(classes[i]) for i in rows}
+    pairs = [(i, j) for i in rows for j in rows[:7] if classes[i] != classes[j] and not (bands[i, 0] == bands[j, 0])]
+    near = [(i, j) for i, j in pairs if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))]
+    assert near and len(near) < len(pairs)
+    for _ in nodes:
+        for i, j in near:
+            nodes[int(classes[i])] = nodes[int(classes[j])] = min(nodes[int(classes[i])], nodes[int(classes[j])])
+    a, b = joined_classes(9, side(rows), side(rows[:7]), 0.8)
+    assert dict(zip(a.tolist(), b.tolist())) == {x: y for x, y in nodes.items() if x != y}
