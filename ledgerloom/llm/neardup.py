@@ -27,6 +27,8 @@ SHINGLE, SIMILARITY = 5, 0.8
 BANDS, ROWS = 32, 7
 #: Bytes of shingles that are gathered to be compared.
 GATHERED = 1 << 23
+#: Texts of each group that are compared with all others of it in one round.
+PIVOTS = 4096
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,18 +148,17 @@ def _elements(multisets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint32), np.diff(offsets) // 4
 
 
-def joined_classes(band: int, members: pa.StructArray, pivots: pa.StructArray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+def joined_classes(members: pa.StructArray, pivots: pa.StructArray, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """Edges between classes that a similar pair of a member and a pivot joins: at most one for each class.
 
     The members' elements are sorted once, so that a pivot's overlap with all of them takes
-    one look-up.  Pairs that share several bands are left to the first one.
+    one look-up.
     """
     element, sizes = _elements(members.field("shingles"))
     order = np.argsort(element, kind="stable")
     owner = np.repeat(np.arange(len(sizes)), sizes)[order]
     known, start, count = np.unique(element[order], return_index=True, return_counts=True)
     of_member, of_pivot = (side.field("component").to_numpy() for side in (members, pivots))
-    bands, pivot_bands = (side.field("bands").flatten().to_numpy().reshape(len(side), -1) for side in (members, pivots))
     element, pivot_sizes = _elements(pivots.field("shingles"))
     links = [], []
     for i, (end, size) in enumerate(zip(np.cumsum(pivot_sizes), pivot_sizes)):
@@ -168,8 +169,6 @@ def joined_classes(band: int, members: pa.StructArray, pivots: pa.StructArray, l
         place = np.arange(found.sum()) + np.repeat(start[at] - np.cumsum(found) + found, found)
         shared = np.bincount(owner[place], minlength=len(sizes))
         near = np.flatnonzero((shared >= limit * (sizes + size - shared) - 1e-9) & (of_member != of_pivot[i]))
-        first = (bands[near] == pivot_bands[i]).argmax(axis=1)
-        near = near[pivot_bands[i][first] == band]
         links[0].append(of_member[near])
         links[1].append(np.full(len(near), of_pivot[i]))
     a, b = map(np.concatenate, links)
@@ -181,8 +180,8 @@ def joined_classes(band: int, members: pa.StructArray, pivots: pa.StructArray, l
 def _meet(limit: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for band, members, pivots in zip(*batch.columns):
-                edges = joined_classes(band.as_py(), members.values, pivots.values, limit)
+            for members, pivots in zip(*batch.columns):
+                edges = joined_classes(members.values, pivots.values, limit)
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in edges], ["a", "b"])
 
     return run
@@ -195,8 +194,7 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
     the most bands with others.  Edited copies of one original are more like the least
     edited of them than like each other, so hubs join most of a large group with few
     comparisons.  Where a group still holds several classes, its least central members
-    are compared with those of other classes and then leave it, more of them in each
-    round, until every pair of a group is compared or in one class.  No link that could
+    are compared with those of other classes and then leave it, round by round, until every pair of a group is compared or in one class.  No link that could
     join two classes is missed.  For that, a group's texts are gathered in blocks of bounded
     size; no text is copied for each pair.
     """
@@ -206,19 +204,18 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    size = F.octet_length("shingles").cast("long")
-    members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"), size.alias("size"))
+    members = signed.join(nodes, F.col("row") == F.col("node"), "left_semi").select(F.explode("bands").alias("band"), F.col("row").alias("node"))
     groups = members.groupBy("band").agg(F.count("*").alias("others")).filter("others > 1")
     members = stored(members.join(groups, "band"), "members")
     central = members.groupBy("node").agg(F.sum("others").alias("central"))
-    members = stored(members.select("band", "node", "size").join(central, "node"), "central")
+    members = stored(members.select("band", "node").join(central, "node"), "central")
     hubs = members.groupBy("band").agg(F.max(F.struct("central", "node")).getField("node").alias("hub"))
     members = members.join(hubs, "band").filter("node != hub")
     pairs = stored(members.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "pairs")
     # Only texts with a candidate are moved to be compared.
     known = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row")
-    texts = signed.select("row", "shingles", "bands").mapInArrow(_among(known), "row bigint, shingles binary, bands array<bigint>")
-    texts = stored(texts.withColumnRenamed("row", "node"), "compared")
+    texts = signed.select("row", "shingles").mapInArrow(_among(known), "node bigint, shingles binary")
+    texts = stored(texts.withColumn("size", F.octet_length("shingles")), "compared")
     one = texts.select("node", "shingles")
     sides = pairs.join(one.toDF("a", "x"), "a").join(one.toDF("b", "y"), "b").select("a", "b", "x", "y")
     found = components(sides.mapInArrow(_similar(similarity), "a bigint, b bigint")).checkpoint()
@@ -227,24 +224,23 @@ def _links(signed: DataFrame, nodes: DataFrame, similarity: float, folder: str)
         """The texts of each band in parts of about ``GATHERED`` bytes, and the number of parts."""
         parts = rows.groupBy("band").agg(F.ceil(F.sum("size") / GATHERED).cast("int").alias("parts"))
         part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
-        rows = rows.join(parts, "band").select("band", part, "node", "component").join(texts, "node")
-        return rows.groupBy("band", "part").agg(F.collect_list(F.struct("component", "shingles", "bands")).alias(name)), parts
+        rows = rows.join(parts, "band").select("band", part, "node", "component").join(one, "node")
+        return rows.groupBy("band", "part").agg(F.collect_list(F.struct("component", "shingles")).alias(name)), parts
 
-    members, width = members.select("band", "node", "size", "central"), 64
+    members = members.select("band", "node", "central")
     while True:
         classed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_groups = classed.groupBy("band").agg((F.min("component") != F.max("component")).alias("open")).filter("open").select("band")
-        classed = classed.join(open_groups, "band").checkpoint()
+        classed = classed.join(open_groups, "band").join(texts.select("node", "size"), "node").checkpoint()
         if classed.isEmpty():
             return found
         rank = F.row_number().over(Window.partitionBy("band").orderBy("central", "node"))
-        pivots = classed.withColumn("rank", rank).filter(F.col("rank") <= width).drop("rank").checkpoint()
+        pivots = classed.withColumn("rank", rank).filter(F.col("rank") <= PIVOTS).drop("rank").checkpoint()
         others, parts = gathered(classed, "members")
         asked = gathered(pivots, "pivots")[0].drop("part").join(parts, "band").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        links = others.join(asked, ["band", "part"]).select("band", "members", "pivots").mapInArrow(_meet(similarity), "a bigint, b bigint")
+        links = others.join(asked, ["band", "part"]).select("members", "pivots").mapInArrow(_meet(similarity), "a bigint, b bigint")
         found = components(found.toDF("a", "b").union(links)).checkpoint()
-        members = classed.drop("component").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
-        width *= 64
+        members = classed.drop("component", "size").join(pivots.select("band", "node"), ["band", "node"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, keep: list[str] | None = None) -> DataFrame:

@@ -77,6 +77,7 @@ def test_empty_table(spark):
 def test_large_group_near_the_limit(spark, monkeypatch):
     """Copies that are often too different from each other, compared in many small parts."""
     monkeypatch.setattr(neardup, "GATHERED", 20_000)
+    monkeypatch.setattr(neardup, "PIVOTS", 25)
     rng = random.Random(6)
     text = [f"w{i}" for i in range(150)]
     docs = []
@@ -95,19 +96,19 @@ def test_blocks_join_classes_of_similar_pairs():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**32, 200, dtype=np.uint32)
     sets = [np.sort(np.concatenate([base[k:], rng.integers(0, 2**32, k, dtype=np.uint32)])) for k in rng.integers(0, 40, 60)]
-    classes, bands = rng.permutation(60) // 2, rng.integers(0, 3, (60, 4))
+    classes = rng.permutation(60) // 2
 
     def side(rows):
-        return pa.array([{"component": int(classes[i]), "shingles": sets[i].tobytes(), "bands": (bands[i] * 4 + range(4)).tolist()} for i in rows],
-                        pa.struct([("component", pa.int64()), ("shingles", pa.binary()), ("bands", pa.list_(pa.int64()))]))
+        return pa.array([{"component": int(classes[i]), "shingles": sets[i].tobytes()} for i in rows],
+                        pa.struct([("component", pa.int64()), ("shingles", pa.binary())]))
 
-    rows = [i for i in range(60) if bands[i, 1] == 2]
+    rows = list(range(20))
     nodes = {int(classes[i]): int(classes[i]) for i in rows}
-    pairs = [(i, j) for i in rows for j in rows[:7] if classes[i] != classes[j] and not (bands[i, 0] == bands[j, 0])]
+    pairs = [(i, j) for i in rows for j in rows[:7] if classes[i] != classes[j]]
     near = [(i, j) for i, j in pairs if len(np.intersect1d(sets[i], sets[j])) >= 0.8 * len(np.union1d(sets[i], sets[j]))]
     assert near and len(near) < len(pairs)
     for _ in nodes:
         for i, j in near:
             nodes[int(classes[i])] = nodes[int(classes[j])] = min(nodes[int(classes[i])], nodes[int(classes[j])])
-    a, b = joined_classes(9, side(rows), side(rows[:7]), 0.8)
+    a, b = joined_classes(side(rows), side(rows[:7]), 0.8)
     assert dict(zip(a.tolist(), b.tolist())) == {x: y for x, y in nodes.items() if x != y}
