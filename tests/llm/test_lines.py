@@ -40,3 +40,10 @@ def test_matches_direct_rebuild(spark, least):
 
 def test_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_very_many_shared_lines(spark):
+    """Looking each line up among all dropped ones would take minutes here."""
+    text = "\n".join(f"shared line {i}" for i in range(150_000))
+    got = drop_shared_lines(spark.createDataFrame([(1, text), (2, f"own words\n{text}\nlast words")], "doc_id long, text string"))
+    assert sorted((r.doc_id, len(r.text), r.n_lines, r.n_dropped) for r in got.collect()) == [(1, len(text), 150_000, 0), (2, 20, 150_002, 150_000)]
