@@ -124,19 +124,24 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``response`` (response or revisit), ``request`` and ``metadata``.
 
-    Captures without a request or metadata record have null there.
+    Captures without a request or metadata record have null there; records that belong to no
+    response or revisit are left out, and one read twice counts once.  The nested records hold
+    all columns of ``records`` but ``concurrent_to``: drop ``payload`` where it is not needed,
+    and it is not moved.
     """
-    whole = F.struct("id", "type", "target_uri", "digest", "length", "payload", "fields")
-    main = records.filter("type IN ('response', 'revisit')").select("id", whole.alias("response"))
-    sides = [records.filter(F.col("type") == kind).select(F.col("concurrent_to").alias("id"), whole.alias(kind)) for kind in ("request", "metadata")]
-    return main.join(sides[0], "id", "left").join(sides[1], "id", "left").drop("id")
+    record = F.struct(*(c for c in records.columns if c != "concurrent_to"))
+    main = F.col("type").isin("response", "revisit")
+    kinds = {"response": main, "request": F.col("type") == "request", "metadata": F.col("type") == "metadata"}
+    capture = F.when(main, F.col("id")).otherwise(F.col("concurrent_to"))
+    joined = records.groupBy(capture.alias("capture")).agg(*(F.first(F.when(kind, record), ignorenulls=True).alias(name) for name, kind in kinds.items()))
+    return joined.filter("capture IS NOT NULL AND response IS NOT NULL").drop("capture")
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """For each page: how its archive stores it, after writing the archives and reading them back."""
     path = fresh_folder(spark, "warc")
     write_archives(spark.read.parquet(f"{root}/pages.parquet"), path)
-    found = captures(read_records(spark, path)).select(
+    found = captures(read_records(spark, path).drop("payload")).select(
         F.expr("try_cast(metadata.fields['page-id'] AS bigint)").alias("page_id"), F.col("response.length").alias("length"),
         F.col("response.digest").alias("payload_digest"), F.col("response.type").alias("record_type"),
     ).checkpoint()
