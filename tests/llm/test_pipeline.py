@@ -22,3 +22,20 @@ def test_stages_take_effect(spark, scratch):
     assert ids and not ids & {100, 101, 102, 103}
     assert not any("A common line" in r.text for r in rows)
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+def test_other_columns_long_texts_and_empty_tables(spark, scratch):
+    clashing = ["score", "first", "class_id", "size", "epoch", "n_lines", "id", "a.b", "other"]
+    docs = [(i, f"the {i} of and to " * 5 + f"word{i} " * (200_000 if i == 7 else 9), "en", "s", 0, *(f"{c} {i}" for c in clashing)) for i in range(12)]
+    docs.append((None, None, None, None, None, *(None for _ in clashing)))
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{c}` string" for c in clashing)
+    spark.createDataFrame(docs, schema).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, "no such passage")], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, scratch)
+    rows = found.collect()
+    assert found.columns[: 5 + len(clashing)] == ["doc_id", "text", "lang", "source", "n_chars", *clashing] and "taken" in found.columns
+    assert {r.doc_id for r in rows} == set(range(12))
+    assert all(r[c] == f"{c} {r.doc_id}" for r in rows for c in clashing)
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/none/benchmark.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
