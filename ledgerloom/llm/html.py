@@ -3,7 +3,8 @@
 Pages of one host share a template.  Every page scores its containers and votes for
 the path of the best one: its tags and classes from the top, with numbers generalised.
 Spark counts the votes per host, and each page is then read again at its host's
-winning path.  A page without such a container falls back to its own best.
+winning path.  A page without such a container falls back to its own best.  A headline and lead
+that stand beside the container, above it, belong to the text as well.
 """
 
 import re
@@ -34,11 +35,15 @@ _INLINE = frozenset(
 _FURNITURE = frozenset(
     "ad ads advert adverts advertisement adsense banner banners breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer header "
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies respond share sharing sidebar "
-    "social sponsor sponsored subscribe subscription toolbar widget widgets".split()
+    "social sponsor sponsored subscribe subscription toolbar widget widgets "
+    "anuncio anuncios comentarios commentaires kommentare pubblicita publicidad publicite werbung".split()
 )
 #: Names that a page-wide wrapper may carry for one of its parts.  The others name additions to a page, and mere length makes none of those its article.
 _LAYOUT = frozenset("banner banners breadcrumb breadcrumbs footer header masthead menu nav navbar navigation sidebar toolbar widget widgets".split())
 _CONTENT = frozenset("article content entry main post story text".split())
+#: Names that an article's own header may carry besides ``header``, as opposed to the header of the site.
+_STORY = frozenset("article entry post story".split())
+_TITLE = _STORY | {"headline", "title"}
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -48,6 +53,7 @@ class Block(NamedTuple):
     inside: tuple[int, ...]
     text: str
     linked: int
+    headline: bool = False
 
 
 class Mark(NamedTuple):
@@ -101,12 +107,13 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
     marks: dict[int, Mark] = {}
     articles: set[int] = set()
     linked = links = at = 0
+    headline = False
 
     def flush() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(tuple(x[1] for x in open_), text, linked))
+            blocks.append(Block(tuple(x[1] for x in open_), text, linked, headline))
         parts.clear()
         linked = 0
 
@@ -134,6 +141,7 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
         elif tag not in _INLINE:
             flush()
             links = 0
+            headline = tag == "h1" and not closing
         if tag not in _CONTAINERS:
             continue
         if closing:
@@ -148,7 +156,11 @@ def read_page(html: str) -> tuple[list[str], list[Block]]:
         classes = re.sub(r"\d+", "0", names.get("class", "")).split()
         words = {w.lower() for value in names.values() for w in _WORDS.findall(value)}
         within = {x[0] for x in open_}
-        furniture = tag in _ASIDE or tag == "header" and not within & {"article", "main"} or tag not in ("html", "body", "article", "main") and words & _FURNITURE
+        named = words & _FURNITURE
+        if named == {"header"} and (words & _STORY or "article" in within):
+            named = frozenset()
+        site_header = tag == "header" and not within & {"article", "main"} and not words & _STORY
+        furniture = tag in _ASIDE or site_header or tag not in ("html", "body", "article", "main") and named
         if tag == "article" and words & {"comment", "comments", "reply"}:
             furniture = True
         if furniture and tag in _INLINE:
@@ -187,8 +199,26 @@ def best_container(paths: list[str], blocks: list[Block]) -> str | None:
     return max((p for p in own if own[p] > 0), key=lambda p: (score(p), p)) if whole > 0 else None
 
 
+def _opening(paths: list[str], blocks: list[Block], chosen: set[int]) -> list[Block]:
+    """The headline and lead above the ``chosen`` containers, if these hold no headline themselves.
+
+    The headline stands beside the first chosen container or one around it, by itself or in
+    a header or container named for titles.  Blocks that are mostly links are no lead.
+    """
+    inside = [bool(chosen.intersection(b.inside)) for b in blocks]
+    first = inside.index(True)
+    above = [at for at in range(first) if blocks[at].headline]
+    if not above or any(b.headline for b, within in zip(blocks, inside) if within):
+        return []
+    for container in set(blocks[above[-1]].inside) - set(blocks[first].inside):
+        tag, *classes = paths[container].rpartition("/")[2].split(".")
+        if tag != "header" and not {w.lower() for c in classes for w in _WORDS.findall(c)} & _TITLE:
+            return []
+    return [b for b in blocks[above[-1] : first] if 2 * b.linked <= len(b.text)]
+
+
 def page_text(html: str, voted: str | None) -> str:
-    """Text of the containers at the voted path, one block a line."""
+    """Text of the containers at the voted path, with the headline and lead above them, one block a line."""
     paths, blocks = read_page(html)
     chosen = {i for i, p in enumerate(paths) if p == voted}
     if not any(chosen.intersection(b.inside) for b in blocks):
@@ -196,7 +226,7 @@ def page_text(html: str, voted: str | None) -> str:
         chosen = {i for i, p in enumerate(paths) if p == best}
         if best is None:
             return "\n".join(b.text for b in blocks)
-    return "\n".join(b.text for b in blocks if chosen.intersection(b.inside))
+    return "\n".join(b.text for b in [*_opening(paths, blocks, chosen), *(b for b in blocks if chosen.intersection(b.inside))])
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

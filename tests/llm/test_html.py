@@ -39,6 +39,23 @@ def test_wrappers_named_like_furniture_keep_the_article(opening):
     assert page_text(f"<body>{opening}{NOISE}{ARTICLE}{extras}{closing}<footer>(c)</footer>", None) == TEXT
 
 
+@pytest.mark.parametrize("page", [
+    "<article><header class='entry-header'><h1>Title</h1></header><p>Lead.</p>{}</article>",
+    "<div class='post'><header class='entry-header'><h1>Title</h1></header><p>Lead.</p><div class='entry-content'>{}</div></div>",
+    "<main><h1>Title</h1><p>Lead.</p><p><a href='/'>Start</a></p><article>{}</article></main>",
+    "<h1>Title</h1><p>Lead.</p><div class='entry-content'>{}</div>",
+    "<main><div class='werbung'>Jetzt kaufen</div><div class='post-title'><h1>Title</h1></div><p>Lead.</p><article>{}<div class='publicidad'>Compre</div></article></main>",
+])
+def test_headline_and_lead_belong_to_the_article(page):
+    story = "<p>" + "The story, told at length. " * 20 + "</p>"
+    top = "<header><h1>Site</h1></header><div class='top'><h1>The Daily Site</h1></div>"
+    assert page_text(f"<body>{top}{NOISE}{page.format(story)}<footer>(c)</footer></body>", None) == "Title\nLead.\n" + ("The story, told at length. " * 20).strip()
+
+
+def test_name_of_the_site_is_no_headline():
+    assert page_text("<body><div id='all'><div class='top'><h1>Site</h1></div><p>Since 1999</p><div class='content'><p>" + "Told at length. " * 20 + "</p></div></div>", None).startswith("Told")
+
+
 def test_formulas_stay_in_their_sentence():
     formula = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow><annotation encoding='application/x-tex'>E=mc^2</annotation></semantics></math>"
     assert page_text(f"<article><p>So {formula} holds.</p><p><math><mtable><mtr><mtd>1</mtd><mtd>0</mtd></mtr></mtable></math></p></article>", None) == "So E=mc2 holds.\n1 0"
