@@ -2,9 +2,10 @@
 
 Each vector, relative to the mean, is turned by a random rotation into ``CODE_BITS``
 dimensions, of which only the signs are kept, with its length and the share of it
-that the signs explain.  From these, a task estimates a query's distance to thousands
-of vectors with one matrix product, and bounds the error.  Vectors whose least
-possible distance beats a query's k-th largest possible one are reranked exactly.
+that the signs explain.  From these, a task estimates the distances of many queries
+to a block of vectors with one matrix product, and bounds the error.  The exact
+distances of the best estimates limit how far a query's k-th nearest can be; the
+vectors whose least possible distance is within that limit are reranked exactly.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CODE_BITS, BLOCK = 256, 4096
+from ledgerloom.llm.vectors import by_blocks, finite, matrix, one_per_id, width
+
+CODE_BITS, BLOCK = 1024, 8192
+#: Queries compared with a block at once.
+CHUNK = 256
+#: Best estimates of a query in a block whose exact distances set its limit; at least ``k`` are taken.
+PROBES = 50
 #: Standard deviations of the estimate that the bounds allow for.
-CONFIDENCE = 3.0
+CONFIDENCE = 2.0
 
 
 def rotation(dims: int, bits: int, seed: int = 7) -> np.ndarray:
@@ -47,88 +54,97 @@ def distance_bounds(queries: np.ndarray, codes: np.ndarray, length: np.ndarray,
 def _encoder(turn: np.ndarray, centre: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, len(centre))
-            codes, length, explained = encode((vectors - centre).astype(np.float32), turn)
+            codes, length, explained = encode((matrix(batch.column(1), len(centre)) - centre).astype(np.float32), turn)
             packed = pa.array([c.tobytes() for c in codes], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), packed, pa.array(length, pa.float32()), pa.array(explained, pa.float32())], ["vec_id", "code", "length", "explained"]
+                [*batch.columns, packed, pa.array(length, pa.float32()), pa.array(explained, pa.float32())], ["vec_id", "embedding", "code", "length", "explained"]
             )
 
     return run
 
 
-def _candidates(turn: np.ndarray, centre: np.ndarray, k: int):
-    """Of each block of vectors, those that may be among a query's ``k`` nearest."""
+def rerank(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest vectors of each query, given bounds of the squared distances.
+
+    Returns query numbers, vector numbers and exact distances.  ``own`` and ``ids`` are the
+    ids of queries and vectors; a query does not find its own id.
+    """
+
+    def exact(query: np.ndarray, at: np.ndarray) -> np.ndarray:
+        return np.concatenate([((vectors[at[i : i + BLOCK]] - queries[query[i : i + BLOCK]]) ** 2).sum(axis=1) for i in range(0, len(at), BLOCK)] or [np.empty(0)])
+
+    itself = own[:, None] == ids
+    low, estimate = np.where(itself, np.inf, low), np.where(itself, np.inf, low + high)
+    limit, probes = np.full(len(queries), np.inf), max(k, PROBES)
+    if len(ids) > probes:
+        best = np.argpartition(estimate, probes - 1, axis=1)[:, :probes]
+        squares = exact(np.repeat(np.arange(len(queries)), probes), best.ravel()).reshape(best.shape)
+        squares[np.take_along_axis(itself, best, axis=1)] = np.inf
+        limit = np.partition(squares, k - 1, axis=1)[:, k - 1]
+    query, at = np.nonzero((low <= limit[:, None]) & ~itself)
+    squares = exact(query, at)
+    order = np.lexsort((ids[at], squares, query))
+    query, at, squares = query[order], at[order], squares[order]
+    near = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[near], at[near], np.sqrt(squares[near])
+
+
+def _search(turn: np.ndarray, centre: np.ndarray, k: int):
+    """The ``k`` nearest to each query within each block of vectors."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for asked, coded in zip(batch.column(0), batch.column(1)):
+            for asked, coded in zip(batch.column("queries"), batch.column("coded")):
                 asked, coded = asked.values, coded.values
-                wanted = asked.field(0).to_numpy()
-                queries = asked.field(1).flatten().to_numpy(zero_copy_only=False).reshape(len(wanted), -1)
-                ids = coded.field(0).to_numpy()
-                codes = np.frombuffer(b"".join(coded.field(1).to_pylist()), np.uint8).reshape(len(ids), -1)
-                low, high = distance_bounds((queries - centre).astype(np.float32), codes, coded.field(2).to_numpy(), coded.field(3).to_numpy(), turn)
-                low[wanted[:, None] == ids], high[wanted[:, None] == ids] = np.inf, np.inf
-                limit = np.partition(high, k - 1, axis=1)[:, k - 1] if len(ids) >= k else np.full(len(wanted), np.inf)
-                query, at = np.nonzero((low <= limit[:, None]) & np.isfinite(low))
-                arrays = [wanted[query], ids[at], low[query, at].astype(np.float64), limit[query].astype(np.float64)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], ["query_id", "vec_id", "low", "high"])
+                own, queries = asked.field("vec_id").to_numpy(), matrix(asked.field("embedding"), len(centre))
+                ids, vectors = coded.field("vec_id").to_numpy(), matrix(coded.field("embedding"), len(centre))
+                codes = np.frombuffer(b"".join(coded.field("code").to_pylist()), np.uint8).reshape(len(ids), -1)
+                length, explained = coded.field("length").to_numpy(), coded.field("explained").to_numpy()
+                for i in range(0, len(own), CHUNK):
+                    some = queries[i : i + CHUNK]
+                    low, high = distance_bounds((some - centre).astype(np.float32), codes, length, explained, turn)
+                    query, at, score = rerank(some, own[i : i + CHUNK], vectors, ids, low, high, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[i + query]), pa.array(ids[at]), pa.array(score)], ["query_id", "vec_id", "score"])
 
     return run
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of rows that can be compared.
+    """``vec_id`` and ``embedding`` (doubles) of rows that can be compared, one for each id.
 
     Null, empty and zero vectors, and vectors with null or non-finite components, take no
-    part; nor do null ids and vectors that are not of the most common length.
+    part; nor do null ids.  If rows repeat an id with different vectors, the least counts.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).filter(
-        F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    )
-    lengths = good.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    return good.filter(F.size("embedding") == (lengths.dims if lengths else 0))
+    good = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    return one_per_id(good.filter(finite("embedding") & F.exists("embedding", lambda x: x != 0)))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors nearest to each query by Euclidean distance, ties to the smaller ``vec_id``.
 
     Both tables hold ``vec_id`` and ``embedding``; see :func:`usable` for rows that are left
-    out.  A query is not its own neighbour.  Returns ``query_id``, ``rank`` from 1, ``vec_id``
-    and ``score``, the exact distance; fewer rows if there are fewer vectors.  Of equal
-    vectors, only the ``k`` + 1 with the smallest ids can be among the nearest, so any
-    number of copies costs no more.  Rows that repeat an id count once.
+    out.  Vectors of different lengths are compared as if the shorter ended in zeros.  A query
+    is not its own neighbour.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``,
+    the exact distance; fewer rows if there are fewer vectors.  Of equal vectors, only the
+    ``k`` + 1 with the smallest ids can be among the nearest, so any number of copies costs
+    no more.
     """
-    vectors, queries = usable(vectors).dropDuplicates(["vec_id"]), usable(queries).dropDuplicates(["vec_id"])
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    vectors = vectors.withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy").checkpoint()
-    queries = queries.checkpoint()
-    n, asked = vectors.count(), queries.count()
-    means = vectors.select(F.posexplode("embedding").alias("at", "x")).groupBy("at").agg(F.avg("x").alias("x")).orderBy("at").collect()
-    centre = np.array([r.x for r in means])
-    if not n or not asked:
-        return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0.0).alias("score")).limit(0)
-    turn = rotation(len(centre), max(CODE_BITS, len(centre)))
-    coded = vectors.mapInArrow(_encoder(turn, centre), "vec_id bigint, code binary, length float, explained float")
-    query_blocks, blocks = -(-asked // BLOCK), -(-n // BLOCK)
-
-    def block(count: int):
-        return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
-
-    coded = coded.groupBy(block(blocks).alias("block")).agg(F.collect_list(F.struct("vec_id", "code", "length", "explained")).alias("coded"))
-    asked_blocks = queries.groupBy(block(query_blocks).alias("asked")).agg(F.collect_list(F.struct("vec_id", "embedding")).alias("queries"))
-    meetings = coded.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))).join(asked_blocks, "asked")
-    meetings = meetings.select("queries", "coded").repartition(query_blocks * blocks)
-    found = meetings.mapInArrow(_candidates(turn, centre, k), "query_id bigint, vec_id bigint, low double, high double").checkpoint()
-    limits = found.groupBy("query_id").agg(F.min("high").alias("limit"))
-    pairs = found.join(limits, "query_id").filter("low <= limit").select("query_id", "vec_id")
-    pairs = pairs.join(vectors, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
-    squares = F.aggregate(F.zip_with("embedding", "query", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda total, x: total + x)
-    ranked = pairs.select("query_id", "vec_id", F.sqrt(squares).alias("score"))
+    vectors = usable(vectors).withColumn("copy", F.row_number().over(same)).filter(F.col("copy") <= k + 1).drop("copy").checkpoint()
+    queries = usable(queries).checkpoint()
+    dims = max(width(vectors, "embedding"), width(queries, "embedding"), 1)
+    sums = vectors.select(F.posexplode("embedding").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x")).collect()
+    centre = np.zeros(dims)
+    centre[[r["at"] for r in sums]] = [r.x for r in sums]
+    centre /= max(1, vectors.count())
+    turn = rotation(dims, max(CODE_BITS, dims))
+    coded = vectors.mapInArrow(_encoder(turn, centre), "vec_id bigint, embedding array<double>, code binary, length float, explained float")
+    blocks, asked = by_blocks(coded.checkpoint(), BLOCK, "coded").checkpoint(), by_blocks(queries, BLOCK, "queries")
+    last = blocks.agg(F.coalesce(F.max("coded_no"), F.lit(0))).first()[0]
+    meetings = asked.withColumn("coded_no", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(blocks, "coded_no")
+    found = meetings.select("queries", "coded").mapInArrow(_search(turn, centre, k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return ranked.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,40 @@
 
 import numpy as np
 
-from ledgerloom.llm.neighbours import distance_bounds, encode, nearest, rotation
+from ledgerloom.llm.neighbours import distance_bounds, embedding_neighbours, encode, nearest, rerank, rotation
 
 
 def test_bounds_hold():
     rng = np.random.default_rng(1)
-    vectors, turn = rng.standard_normal((3000, 64)).astype(np.float32), rotation(64, 256)
+    vectors, turn = rng.standard_normal((3000, 64)).astype(np.float32), rotation(64, 1024)
     low, high = distance_bounds(vectors[:50], *encode(vectors, turn), turn)
     exact = ((vectors[:50, None] - vectors) ** 2).sum(axis=2)
-    assert ((low <= exact) & (exact <= high)).mean() > 0.995
+    assert ((low <= exact) & (exact <= high)).mean() > 0.94
+
+
+def test_few_vectors_are_reranked():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((20, 64))
+    vectors = centres[rng.integers(0, 20, 6000)] + rng.standard_normal((6000, 64)) * 0.5
+    ids, turn = np.arange(6000), rotation(64, 1024)
+    low, high = distance_bounds(vectors[:200].astype(np.float32), *encode(vectors.astype(np.float32), turn), turn)
+    query, at, score = rerank(vectors[:200], ids[:200], vectors, ids, low, high, 10)
+    exact = np.sqrt(((vectors[:200, None] - vectors) ** 2).sum(axis=2))
+    exact[ids[:200], ids[:200]] = np.inf
+    tenth = np.sort(exact, axis=1)[:, 9]
+    assert (np.bincount(query) == 10).all() and np.allclose(score, exact[query, at])
+    assert (score <= tenth[query] + 1e-9).mean() > 0.95
+    assert (low <= tenth[:, None] ** 2).sum(axis=1).mean() < 300
+
+
+def test_registered_search_reaches_its_recall(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    table = np.float32(rng.standard_normal((1200, 64)) + 2 * rng.standard_normal((12, 64))[np.arange(1200) % 12]).astype(float)
+    spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(table)], "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = {(r.query_id, r.vec_id) for r in embedding_neighbours(spark, str(tmp_path)).collect()}
+    exact = ((table[::100, None] - table) ** 2).sum(axis=2)
+    best = {(100 * q, int(j)) for q, row in enumerate(exact) for j in np.argsort(row)[1:11]}
+    assert len(got) == 120 and len(got & best) >= 114
 
 
 def test_matches_brute_force(spark):
