@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import bitmap
 from ledgerloom.llm.bytescan import mix, span_hashes, text_slices
-from ledgerloom.session import fresh_folder
+from ledgerloom.session import discard_folder, fresh_folder
 
 SPAN = 400
 #: Lengths of the strings that name segments, from coarse segments to fine ones.
@@ -142,26 +142,31 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, grams: tuple[int, ...] = G
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     texts = keyed.filter(F.octet_length("text") >= span).select("key", "text")
     schema = "key bigint, id bigint, start bigint, n bigint, mark bigint, content bigint, near boolean"
-    folder, levels, spans = fresh_folder(docs.sparkSession, "substrings"), [], None
+    levels, spans = [], None
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}")
-        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+    def stored(table: DataFrame, name: str) -> tuple[DataFrame, str]:
+        folder = fresh_folder(docs.sparkSession, name)
+        table.write.parquet(folder)
+        return docs.sparkSession.read.parquet(folder), folder
 
     for gram in grams:
-        found = stored(texts.mapInArrow(_survey(span, gram, levels), schema), f"segments-{gram}")
+        found, folder = stored(texts.mapInArrow(_survey(span, gram, levels), schema), "segments")
         contents = found.groupBy("mark", "content").agg(F.count("*").alias("copies"), F.max("near").alias("near"), F.min("id").alias("id")).checkpoint()
         settled = contents.filter("copies > 1").select("mark", "content")
         whole = found.join(settled, ["mark", "content"]).select("key", "start", (F.col("start") + F.col("n") + (span - 1)).alias("end"))
+        whole, _ = stored(whole, "spans")
         spans = whole if spans is None else spans.union(whole)
+        # Of the segments, only the spans that repeat and the counted contents are needed from here on.
+        discard_folder(docs.sparkSession, folder)
         shared = contents.groupBy("mark").agg(F.count("*").alias("contents"), F.min("copies").alias("least"), F.max("near").alias("near"))
         # One copy of each segment whose minimizer other segments share is looked into.
         open_ = contents.join(shared.filter("least = 1 AND (contents > 1 OR near)").select("mark"), "mark")
         levels = [*levels, (gram, bitmap.build(open_.select("id"), "id"))]
     strings = texts.mapInArrow(_strings(span, levels), "key bigint, start bigint, h1 bigint, h2 bigint")
-    strings = stored(strings, "strings")
+    strings, folder = stored(strings, "strings")
     again = strings.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2")
-    singles = strings.join(again, ["h1", "h2"]).select("key", "start", (F.col("start") + span).alias("end"))
+    singles, _ = stored(strings.join(again, ["h1", "h2"]).select("key", "start", (F.col("start") + span).alias("end")), "spans")
+    discard_folder(docs.sparkSession, folder)
     spans = spans.union(singles).groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
