@@ -51,3 +51,11 @@ DEFAULT_AS_OF = _dt.date(2023, 6, 15)
 # Level-2 subjects of the deposit sheet: deposits and withdrawals.
 DEPOSIT_SUBJECT = "充值"
 WITHDRAWAL_SUBJECT = "提现"
+
+# Status of an account that is no longer in use.
+CANCELLED = "注销"
+
+# Settlement cycles: weekly, half-monthly and monthly.
+WEEKLY = "周结"
+HALF_MONTHLY = "半月结"
+MONTHLY = "月结"

@@ -4,7 +4,7 @@ import pytest
 
 from oracle import assert_same, data_dir, duck
 from ledgerloom.plans import checks, checks_sql, cleaning, cleaning_sql, conversion, conversion_sql, jobs, jobs_sql
-from ledgerloom.plans import marts, reports, reports_sql
+from ledgerloom.plans import marts, reconciliation, reconciliation_sql, reports, reports_sql, settlement, settlement_sql
 
 CASES = {
     "discover_workbooks": (cleaning.discover_workbooks, cleaning_sql.DISCOVER_WORKBOOKS_SQL),
@@ -73,6 +73,9 @@ CASES = {
     "reload_periods": (jobs.reload_periods, jobs_sql.RELOAD_PERIODS_SQL),
     "backfill_periods": (jobs.backfill_periods, jobs_sql.BACKFILL_PERIODS_SQL),
     "publish_marts": (jobs.publish_marts, jobs_sql.PUBLISH_MARTS_SQL),
+    "ledger_account_conflicts": (reconciliation.ledger_account_conflicts, reconciliation_sql.LEDGER_ACCOUNT_CONFLICTS_SQL),
+    "report_ledger_tieout": (reconciliation.report_ledger_tieout, reconciliation_sql.REPORT_LEDGER_TIEOUT_SQL),
+    "settlement_statements": (settlement.settlement_statements, settlement_sql.SETTLEMENT_STATEMENTS_SQL),
     "workbook_month_status": (checks.workbook_month_status, checks_sql.WORKBOOK_MONTH_STATUS_SQL),
 }
 
