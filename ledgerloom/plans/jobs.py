@@ -125,7 +125,7 @@ def table_summary(df: DataFrame, table: str, converted: bool = True) -> DataFram
     ).select(F.lit(table).alias("table_name"), "entity", "period", "rows", "amount_total", "converted_total")
 
 
-def _settled(frames) -> DataFrame:
+def settled(frames) -> DataFrame:
     """Union of summary frames, materialized in a reliable checkpoint.
 
     A summary read lazily from the tables would break once a later run
@@ -138,7 +138,7 @@ def _settled(frames) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
-def _store_hot(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
+def store_hot(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
     """Replace a hot table, with the week bounds if it is the daily report; the table read back."""
     replace_table(df, wh.hot(table))
     written = read_current(wh.spark, wh.hot(table))
@@ -147,7 +147,7 @@ def _store_hot(df: DataFrame, wh: Warehouse, table: str) -> DataFrame:
     return written
 
 
-def _store_closed(df: DataFrame, wh: Warehouse, table: str, periods) -> DataFrame:
+def store_closed(df: DataFrame, wh: Warehouse, table: str, periods) -> DataFrame:
     """Replace months of a closed table, with their week bounds if it is the daily report; those months read back."""
     replace_periods(df, wh.closed(table), periods)
     written = wh.read(wh.closed(table), df.schema).filter(F.col("period").isin(list(periods)))
@@ -156,7 +156,7 @@ def _store_closed(df: DataFrame, wh: Warehouse, table: str, periods) -> DataFram
     return written
 
 
-def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
+def period_errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, periods)
     ledger, report = inputs.ledger_rows, inputs.report_rows
     if periods is not None:
@@ -165,12 +165,12 @@ def _errors(inputs: Inputs, periods, trim="between") -> DataFrame:
     return ledger_errors(ledger, wb).unionByName(report_errors(report, wb, trim)).distinct()
 
 
-def _accounts(inputs: Inputs, as_of) -> DataFrame:
+def dimension_accounts(inputs: Inputs, as_of) -> DataFrame:
     wb = discover_workbooks(inputs.workbook_files, hot_months(as_of))
     return current_accounts(rows_of(inputs.account_rows, wb), wb, as_of).select(*ACCOUNT_COLUMNS)
 
 
-def _alerts(inputs: Inputs, as_of) -> tuple:
+def month_alerts(inputs: Inputs, as_of) -> tuple:
     """The zero-profit alerts at ``as_of``, and the month they are about."""
     month = cutoff_day(as_of).replace(day=1)
     wb = discover_workbooks(inputs.workbook_files, [month])
@@ -189,12 +189,12 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
 
     def fact(table):
         def step():
-            return table_summary(_store_hot(hot_table(inputs, table, as_of), wh, table), table)
+            return table_summary(store_hot(hot_table(inputs, table, as_of), wh, table), table)
 
         return step
 
     def account_step():
-        replace_table(_accounts(inputs, as_of), wh.accounts)
+        replace_table(dimension_accounts(inputs, as_of), wh.accounts)
         acc = read_current(spark, wh.accounts).groupBy("entity").agg(F.count(F.lit(1)).alias("rows"))
         return acc.select(
             F.lit("accounts").alias("table_name"), "entity", F.lit(None).cast("date").alias("period"), "rows",
@@ -203,14 +203,14 @@ def refresh_hot_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_o
         )
 
     def alert_step():
-        alerts, month = _alerts(inputs, as_of)
+        alerts, month = month_alerts(inputs, as_of)
         replace_periods(alerts, wh.alerts, [month])
 
     def error_step():
-        replace_periods(_errors(inputs, months), wh.load_errors, months)
+        replace_periods(period_errors(inputs, months), wh.load_errors, months)
 
     results = run_all(spark, [fact(t) for t in FACT_TABLES] + [account_step, alert_step, error_step])
-    return _settled(results[: len(FACT_TABLES) + 1])
+    return settled(results[: len(FACT_TABLES) + 1])
 
 
 def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -224,15 +224,15 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
 
     def fact(table):
         def step():
-            return table_summary(_store_closed(closed_table(inputs, table, period, others="copy"), wh, table, [period]), table)
+            return table_summary(store_closed(closed_table(inputs, table, period, others="copy"), wh, table, [period]), table)
 
         return step
 
     def error_step():
-        replace_periods(_errors(inputs, [period]), wh.load_errors, [period])
+        replace_periods(period_errors(inputs, [period]), wh.load_errors, [period])
 
     results = run_all(spark, [fact(t) for t in FACT_TABLES] + [error_step])
-    return _settled(results[: len(FACT_TABLES)])
+    return settled(results[: len(FACT_TABLES)])
 
 
 def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -253,16 +253,16 @@ def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=D
             missing = sorted(set(periods) - {r[0] for r in known})
             if missing:
                 df = convert(loaded(inputs, table, missing), inputs.entity_map, inputs.fx_rates, MEASURES[table])
-                _store_closed(df, wh, table, missing)
+                store_closed(df, wh, table, missing)
             return missing
 
         return step
 
     closed = sorted({p for missing in run_all(spark, [fact(t) for t in FACT_TABLES]) for p in missing})
     if closed:
-        replace_periods(_errors(inputs, closed), wh.load_errors, closed)
+        replace_periods(period_errors(inputs, closed), wh.load_errors, closed)
     refresh_hot_tables(spark, inputs, warehouse, as_of)
-    return _settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
+    return settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
 
 
 def _tier_totals(df: DataFrame, table: str) -> DataFrame:
@@ -290,15 +290,15 @@ def _load_periods(spark, inputs, warehouse, periods, pairs=None) -> DataFrame:
                 df = restate_pairs(df, inputs.entity_map, inputs.fx_rates, MEASURES[table], pairs)
             else:
                 df = df.withColumns({f"{c}_converted": F.lit(None).cast(CONVERTED) for c in MEASURES[table]})
-            return table_summary(_store_closed(df, wh, table, periods), table, converted=pairs is not None)
+            return table_summary(store_closed(df, wh, table, periods), table, converted=pairs is not None)
 
         return step
 
     def error_step():
-        replace_periods(_errors(inputs, periods, trim="from"), wh.load_errors, periods)
+        replace_periods(period_errors(inputs, periods, trim="from"), wh.load_errors, periods)
 
     results = run_all(spark, [fact(t) for t in tables] + [error_step])
-    return _settled(results[: len(tables)])
+    return settled(results[: len(tables)])
 
 
 def backfill_tables(
@@ -327,7 +327,7 @@ def reload_tables(spark: SparkSession, inputs: Inputs, warehouse: str, periods=(
 def refresh_account_table(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rebuild only the account dimension; returns the table read back."""
     wh = Warehouse(spark, warehouse)
-    replace_table(_accounts(inputs, as_of), wh.accounts)
+    replace_table(dimension_accounts(inputs, as_of), wh.accounts)
     return read_current(spark, wh.accounts).select(*ACCOUNT_COLUMNS)
 
 
@@ -352,14 +352,14 @@ def write_load_errors(spark: SparkSession, inputs: Inputs, warehouse: str) -> Da
     """Write the load errors of all discovered workbooks; returns the table read back."""
     wh = Warehouse(spark, warehouse)
     periods = [r[0] for r in discover_workbooks(inputs.workbook_files).select("period").distinct().collect()]
-    replace_periods(_errors(inputs, None), wh.load_errors, periods)
+    replace_periods(period_errors(inputs, None), wh.load_errors, periods)
     return wh.read(wh.load_errors, _schema(spark, ERROR_SCHEMA))
 
 
 def write_alerts(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write the zero-profit alerts at ``as_of``; returns the table read back."""
     wh = Warehouse(spark, warehouse)
-    alerts, month = _alerts(inputs, as_of)
+    alerts, month = month_alerts(inputs, as_of)
     replace_periods(alerts, wh.alerts, [month])
     return wh.read(wh.alerts, _schema(spark, ALERT_SCHEMA))
 
@@ -385,7 +385,7 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
         return step
 
     shared_folder(spark)
-    return _settled(run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
+    return settled(run_all(spark, [publish(name, build) for name, build in MARTS.items()]))
 
 
 def _schema(spark, ddl):
@@ -464,7 +464,7 @@ def publish_after_restatement(
         totals.append(spark.read.parquet(f"{dest}/{name}").groupBy("tier", "period").agg(
             F.count(F.lit(1)).alias("rows"), F.sum(converted).cast("decimal(38,8)").alias("converted_total")
         ).select(F.lit(name).alias("dataset"), "tier", "period", "rows", "converted_total"))
-    return _settled(totals)
+    return settled(totals)
 
 
 def _restate(spark, root, table, rate_month, period, before="2023-05"):

@@ -34,7 +34,7 @@ def test_refresh_hot_rerun_writes_identical_tables(spark, inputs, scratch):
     assert periods <= {"2023-06-01", "2023-05-01"}
     assert {r[0] for r in first} == {"ledger", "balance", "daily_report", "operations", "accounts"}
     errors = wh.read(wh.load_errors, jobs._schema(spark, jobs.ERROR_SCHEMA))
-    expected = jobs._errors(inputs, [dt.date(2023, 6, 1), dt.date(2023, 5, 1)])
+    expected = jobs.period_errors(inputs, [dt.date(2023, 6, 1), dt.date(2023, 5, 1)])
     assert sorted(rows_of_spark(errors.select(*expected.columns)), key=repr) == sorted(
         rows_of_spark(expected), key=repr)
 
@@ -195,5 +195,5 @@ def test_caught_up_months_have_their_load_errors(spark, inputs, scratch):
     jobs.catch_up_tables(spark, inputs, scratch, AS_OF)
     wh = jobs.Warehouse(spark, scratch)
     stored = wh.read(wh.load_errors, jobs._schema(spark, jobs.ERROR_SCHEMA)).filter("period < '2023-05-01'")
-    wanted = jobs._errors(inputs, None).filter("period < '2023-05-01'")
+    wanted = jobs.period_errors(inputs, None).filter("period < '2023-05-01'")
     assert wanted.count() > 0 and sorted(rows_of_spark(stored.select(wanted.columns))) == sorted(rows_of_spark(wanted))
