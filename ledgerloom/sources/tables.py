@@ -35,7 +35,8 @@ def derived_from(df: DataFrame, source: DataFrame) -> DataFrame:
     for joins to a table with a unique key.  The bound of ``df`` is then the
     row count of ``source`` (or of what ``source`` itself derives from).
     """
-    _SOURCE[df] = source
+    if df is not source:
+        _SOURCE[df] = source
     return df
 
 
