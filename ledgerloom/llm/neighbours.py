@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.vectors import by_blocks, finite, matrix, one_per_id, width
+from ledgerloom.llm.vectors import by_blocks, finite, matrix, meetings, one_per_id, width
 
 CODE_BITS, BLOCK = 1024, 8192
 #: Queries compared with a block at once.
@@ -140,9 +140,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     turn = rotation(dims, max(CODE_BITS, dims))
     coded = vectors.mapInArrow(_encoder(turn, centre), "vec_id bigint, embedding array<double>, code binary, length float, explained float")
     blocks, asked = by_blocks(coded.checkpoint(), BLOCK, "coded").checkpoint(), by_blocks(queries, BLOCK, "queries")
-    last = blocks.agg(F.coalesce(F.max("coded_no"), F.lit(0))).first()[0]
-    meetings = asked.withColumn("coded_no", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(blocks, "coded_no")
-    found = meetings.select("queries", "coded").mapInArrow(_search(turn, centre, k), "query_id bigint, vec_id bigint, score double")
+    found = meetings(asked, blocks, "coded_no").select("queries", "coded").mapInArrow(_search(turn, centre, k), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -39,3 +39,13 @@ def by_blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
     blocks = max(1, -(-rows.count() // size))
     number = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias(f"{name}_no")
     return rows.groupBy(number).agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+
+
+def meetings(asked: DataFrame, blocks: DataFrame, number: str) -> DataFrame:
+    """Each row of ``asked`` beside each of ``blocks``, two tables of :func:`by_blocks`; ``number`` counts the ``blocks``.
+
+    Both sides are shuffled.  A broadcast would send the driver a copy of ``asked`` for every
+    block, though ``asked`` itself looks small enough for one.
+    """
+    last = blocks.agg(F.coalesce(F.max(number), F.lit(0))).first()[0]
+    return asked.withColumn(number, F.explode(F.sequence(F.lit(0), F.lit(last)))).hint("merge").join(blocks, number)

@@ -62,3 +62,10 @@ def test_matches_brute_force(spark):
     assert set(got) == {i for i, _ in vectors if i % 20 == 0 or i == 3} and hits >= 0.99 * total
     assert nearest(frame.limit(0), frame).count() == 0
     assert nearest(frame.filter("vec_id < 4"), frame.filter("vec_id = 1")).count() == 3
+
+
+def test_queries_are_not_copied_through_the_driver(spark):
+    frame = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(60)], "vec_id long, embedding array<float>")
+    found = nearest(frame, frame.filter("vec_id % 20 = 0"))
+    assert found.count() == 30 and len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
