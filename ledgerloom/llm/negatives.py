@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.vectors import by_blocks, finite, matrix, one_per_id, width
+from ledgerloom.llm.vectors import by_blocks, finite, matrix, meetings, one_per_id, width
 
 POSITIVES, NEGATIVES = 5, 3
 #: Percent of a positive's score that a hard negative has.
@@ -163,10 +163,8 @@ def hard_negatives(
 
     def met(anchors: DataFrame) -> DataFrame:
         """Each block of anchors beside each block of rows."""
-        asked = by_blocks(anchors, ANCHOR_BLOCK, "anchors")
-        return asked.withColumn("rows_no", F.explode(F.sequence(F.lit(0), F.lit(last)))).join(blocks, "rows_no").select("anchors", "rows")
+        return meetings(by_blocks(anchors, ANCHOR_BLOCK, "anchors"), blocks, "rows_no").select("anchors", "rows")
 
-    last = blocks.agg(F.max("rows_no")).first()[0] or 0
     near = met(anchors).mapInArrow(_positives(dims, positives), "anchor_id bigint, positive_id bigint, positive_score double")
     order = Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id")
     near = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= positives).drop("rank")

@@ -50,6 +50,13 @@ def test_no_rows(spark):
     assert [tuple(r) for r in hard_negatives(rows, rows.filter(F.col("vec_id") == 2)).collect()] == [(2, 1, 1, 3, 5.0, 4.0)]
 
 
+def test_anchors_are_not_copied_through_the_driver(spark):
+    rows = spark.createDataFrame([(1, 1, [1.0, 2.0]), (2, 1, [1.0, 2.0]), (3, 2, [1.0, 1.5])], SCHEMA)
+    found = hard_negatives(rows, rows)
+    assert {r.anchor_id for r in found.collect()} == {1, 2}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounds_hold_and_save_work():
     vectors, _ = sample(np.random.default_rng(4))
     anchors, scores = vectors[:300:3].astype(float), vectors[:300:3].astype(float) @ vectors.T.astype(float)
