@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ledger import clean_ledger
 from ledgerloom.plans.share import load_share, load_share_tables
+from ledgerloom.sources import xlsx
 from ledgerloom.sources.decode import DAILY_SHEETS, share_files
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks
@@ -90,6 +91,15 @@ def test_share_folder(spark, scratch):
     assert listed.folder == "2023-6" and listed.size_bytes > 0 and listed.modified_at is not None
 
 
+def test_rows_may_end_in_any_piece(monkeypatch):
+    data = workbook({"s": [[i, f"text {i}", None, i + 0.5] for i in range(1, 60)]})
+    whole = list(Workbook(data).rows("s"))
+    assert whole[9] == (10, [(1, "10", "number"), (2, "text 10", "text"), (4, "10.5", "number")]) and len(whole) == 59
+    for size in (1, 7, 300):
+        monkeypatch.setattr(xlsx, "PIECE", size)
+        assert list(Workbook(data).rows("s")) == whole
+
+
 def test_shared_texts_and_numbers():
     shared = "<si><r><t>收支</t></r><r><t>调整</t></r><rPh><t>guide</t></rPh></si>"
     book = Workbook(workbook({"s": [["<c t='s'><v>0</v></c>", "<c t='b'><v>1</v></c>", "<c t='str'><v>x_x000D_</v></c>"]]}, shared))
