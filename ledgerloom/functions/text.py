@@ -48,7 +48,7 @@ def null_sentinel(c) -> Column:
 
 
 def _space_trimmed(c) -> Column:
-    return F.btrim(_col(c), F.lit(" "))
+    return F.trim(_col(c))
 
 
 def is_numeric_text(c) -> Column:

@@ -89,6 +89,9 @@ def _typed_columns():
         .when(is_long & c("_star") & ~star_ok, "note_one_star")
     )
     foreign = is_long & star_ok
+    # Quantity, unit price and duration.  As one array, so that the code Spark generates for a
+    # row stays short enough to be compiled; beyond 8,000 bytes Java interprets it.
+    numbers = long_only(F.transform(F.slice(mp, 2, 3), lambda part: comma_number(part)))
     final = [
         c("file_path"),
         c("sheet"),
@@ -111,9 +114,9 @@ def _typed_columns():
         c("handler"),
         F.when(structured, c("_mu")).otherwise(c("memo")).alias("memo"),
         F.when(is_long | is_short, F.get(mp, 0)).alias("subject_l4"),
-        long_only(comma_number(F.get(mp, 1))).alias("quantity"),
-        long_only(comma_number(F.get(mp, 2))).alias("unit_price"),
-        long_only(comma_number(F.get(mp, 3))).alias("duration"),
+        F.get(numbers, 0).alias("quantity"),
+        F.get(numbers, 1).alias("unit_price"),
+        F.get(numbers, 2).alias("duration"),
         F.when(is_long, F.get(mp, 4)).when(is_short, F.get(mp, 1)).alias("counterparty"),
         F.when(is_long, c("_lnote")).when(is_short, F.get(mp, 2)).alias("note"),
         long_only(F.when(c("_lnote").contains(PREPAID_WORD), F.lit("Y"))).alias("prepaid"),

@@ -102,18 +102,18 @@ def replace_periods(df: DataFrame, path: str, periods) -> None:
     if not wanted:
         return
     # Each month's rows are brought together in as many tasks as their size needs, so
-    # months get few files; the write itself counts which months have rows.
+    # months get few files; the write itself gathers which months have rows.  One set of
+    # months costs a row the same however many there are, unlike a counter for each.
     df = df.filter(F.col("period").isin(wanted)).hint("rebalance", "period")
     rows = Observation()
-    counts = [F.count_if(F.col("period") == F.lit(p)).alias(p.isoformat()) for p in wanted]
     (
-        df.observe(rows, *counts)
+        df.observe(rows, F.collect_set(F.col("period").cast("date")).alias("periods"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("period")
         .parquet(path)
     )
-    present = {p for p in wanted if rows.get.get(p.isoformat())}
+    present = set(rows.get.get("periods") or ())
     stale = _stored_periods(spark, path, sorted(set(wanted) - present), df.schema)
     for p in sorted(stale):
         empty = df.limit(0).drop("period")
