@@ -51,10 +51,12 @@ def _account_join_columns():
         F.col("provider_name").alias("acc_provider"),
         F.col("memo").alias("acc_memo"),
         F.col("card_bank").alias("acc_card_bank"),
+        # The key to the provider is made here, once per account instead of once per fact row.
+        norm_key("provider_name").alias("_pk"),
     ]
     providers = [norm_key("provider_name").alias("_pk"), F.col("provider_code"), F.col("bank_tier")]
     fact_keys = [norm_key("account_alias").alias("_ak"), norm_key("entity").alias("_aek")]
-    return acc, providers, fact_keys, norm_key("acc_provider").alias("_pk")
+    return acc, providers, fact_keys
 
 
 def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -> DataFrame:
@@ -66,12 +68,11 @@ def join_accounts(df: DataFrame, accounts: DataFrame, provider_map: DataFrame) -
     allow it.  The account list grows with the entities; beyond the bound, facts shuffle
     in salted parts, so that neither a busy account nor facts without one fill a task.
     """
-    acc_cols, provider_cols, fact_keys, provider_key = _account_join_columns()
+    acc_cols, provider_cols, fact_keys = _account_join_columns()
     acc = accounts.select(*acc_cols)
     providers = provider_map.select(*provider_cols)
     keyed = df.select("*", *fact_keys)
     out = join_dimension(keyed, acc, ["_ak", "_aek"], bound_by=accounts).drop("_ak", "_aek")
-    out = out.select("*", provider_key)
     return out.join(bounded_broadcast(providers, bound_by=provider_map), "_pk", "left").drop("_pk")
 
 

@@ -12,8 +12,8 @@ from ledgerloom.functions.dates import as_date, period_of_folder, shift_month
 from ledgerloom.operators.currency import convert
 from ledgerloom.plans.conversion import MEASURES, hot_table, loaded
 from ledgerloom.plans.jobs import (
-    FACT_TABLES, SUMMARY_AMOUNT, StoredTiers, Warehouse, catch_up_tables, dimension_accounts, month_alerts, period_errors,
-    publish_mart_datasets, settled, store_closed, store_hot,
+    FACT_TABLES, SUMMARY_AMOUNT, StoredTiers, Warehouse, dimension_accounts, month_alerts, period_errors,
+    publish_mart_datasets, settled, store_closed, store_hot, store_missing_months,
 )
 from ledgerloom.plans.share import load_share_tables
 from ledgerloom.plans.tiers import hot_months
@@ -137,6 +137,6 @@ def _totals(df: DataFrame, table: str) -> DataFrame:
 def add_inbox_workbooks(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, periods=None) -> DataFrame:
     """A warehouse of the share's workbooks, with those of ``workbook_contents`` added to it."""
     inputs, folder = Inputs(spark, root), fresh_folder(spark, "inbox")
-    catch_up_tables(spark, inputs, f"{folder}/warehouse", as_of)
+    store_missing_months(spark, inputs, f"{folder}/warehouse", as_of)
     files = spark.read.parquet(f"{inputs.root}/workbook_contents.parquet")
     return add_workbooks(inputs, files, f"{folder}/warehouse", f"{folder}/marts", as_of, periods)

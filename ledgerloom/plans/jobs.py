@@ -29,7 +29,7 @@ from ledgerloom.plans.conversion import KEYS, MEASURES, closed_table, hot_table,
 from ledgerloom.plans.marts import MARTS
 from ledgerloom.plans.tiers import Tiers, cutoff_day, hot_months
 from ledgerloom.session import fresh_folder, shared_folder
-from ledgerloom.sources.sinks import overwrite_folder, read_current, read_table, replace_periods, replace_table, run_all
+from ledgerloom.sources.sinks import publish_folder, read_current, read_table, replace_periods, replace_table, run_all
 from ledgerloom.sources.tables import Inputs
 from ledgerloom.sources.workbooks import discover_workbooks, rows_of
 
@@ -235,14 +235,13 @@ def close_period_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_
     return settled(results[: len(FACT_TABLES)])
 
 
-def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def store_missing_months(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> None:
     """Close every month before the hot tier that is not stored yet, then rebuild the hot tier.
 
     Months already closed stay as they are.  Closing comes first, so a run stopped half-way
-    loses no month and can be repeated.  Works on an empty warehouse too.  Returns rows and
-    totals per table, tier and period.
+    loses no month and can be repeated.  Works on an empty warehouse too.
     """
-    wh, stored = Warehouse(spark, warehouse), StoredTiers(inputs, warehouse)
+    wh = Warehouse(spark, warehouse)
     first_hot = min(hot_months(as_of))
     periods = discover_workbooks(inputs.workbook_files).select("period").filter(F.col("period") < F.lit(first_hot)).distinct()
     periods = sorted(r[0] for r in periods.collect())
@@ -262,6 +261,12 @@ def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=D
     if closed:
         replace_periods(period_errors(inputs, closed), wh.load_errors, closed)
     refresh_hot_tables(spark, inputs, warehouse, as_of)
+
+
+def catch_up_tables(spark: SparkSession, inputs: Inputs, warehouse: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bring the warehouse up to date as :func:`store_missing_months` does; rows and totals per table, tier and period."""
+    store_missing_months(spark, inputs, warehouse, as_of)
+    stored = StoredTiers(inputs, warehouse)
     return settled([_tier_totals(stored.table(t), t) for t in FACT_TABLES])
 
 
@@ -375,8 +380,7 @@ def publish_mart_datasets(spark: SparkSession, inputs: Inputs, dest: str, as_of=
     def publish(name, build):
         def step():
             path = f"{dest.rstrip('/')}/{name}"
-            # Settled first: analysts keep the old dataset until the new one only needs copying.
-            overwrite_folder(build(t).checkpoint(), path)
+            publish_folder(build(t), path)
             return (
                 spark.read.parquet(path).groupBy("tier").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("dataset"), "tier", "rows")
@@ -444,7 +448,7 @@ def publish_marts(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, dest=None
 def catch_up_warehouse(spark: SparkSession, root: str, last_run="2023-03-20", as_of=DEFAULT_AS_OF) -> DataFrame:
     """A warehouse as ``last_run`` left it, brought up to date at ``as_of``."""
     inputs, warehouse = Inputs(spark, root), fresh_folder(spark, "catch_up")
-    catch_up_tables(spark, inputs, warehouse, last_run)
+    store_missing_months(spark, inputs, warehouse, last_run)
     return catch_up_tables(spark, inputs, warehouse, as_of)
 
 
@@ -454,7 +458,7 @@ def publish_after_restatement(
     """Restate a closed month in the warehouse and publish the marts from it; totals per dataset, tier and period."""
     inputs, folder = Inputs(spark, root), fresh_folder(spark, "restated")
     warehouse, dest = f"{folder}/warehouse", f"{folder}/marts"
-    catch_up_tables(spark, inputs, warehouse, as_of)
+    store_missing_months(spark, inputs, warehouse, as_of)
     for table in FACT_TABLES:
         restate_table(spark, inputs, warehouse, table, rate_month, period)
     publish_mart_datasets(spark, inputs, dest, as_of, warehouse)

@@ -6,6 +6,7 @@ so a month can be replaced without touching the others, and a re-run of a
 job replaces the same partitions instead of appending twice.
 """
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +42,30 @@ def overwrite_folder(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def publish_folder(df: DataFrame, path: str) -> None:
+    """Replace the plain Parquet folder at ``path``, for readers outside the jobs, by ``df``.
+
+    All rows are first written to a new folder beside it, so readers keep the old ones until the
+    new files only need moving.  The mark of a folder written in full moves last.
+    """
+    spark, (parent, _, name) = df.sparkSession, path.rstrip("/").rpartition("/")
+    staged = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = hadoop_path(staged)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    try:
+        df.write.parquet(staged)
+        # Spark empties the old folder; until the files have moved it is not marked as complete.
+        empty = spark.read.parquet(staged).limit(0)
+        empty.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+        files = [status.getPath() for status in store.listStatus(folder)]
+        for file in sorted(files, key=lambda f: f.getName() == "_SUCCESS"):
+            if not store.rename(file, hadoop_path(f"{path}/{file.getName()}")):
+                raise OSError(f"cannot move {file} to {path}")
+    finally:
+        store.delete(folder, True)
+
+
 SLOTS = ("a", "b")
 
 

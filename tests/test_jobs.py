@@ -1,6 +1,8 @@
 """Table jobs: re-runs, restarts, per-period replacement and publishing."""
 
 import datetime as dt
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 from oracle import data_dir, rows_of_spark
 from ledgerloom.plans import jobs
 from ledgerloom.plans.conversion import closed_table
-from ledgerloom.sources.sinks import current_folder, read_current, replace_periods, replace_table
+from ledgerloom.session import shared_folder
+from ledgerloom.sources.sinks import current_folder, publish_folder, read_current, replace_periods, replace_table
 from ledgerloom.sources.tables import Inputs
 
 AS_OF = dt.date(2023, 6, 15)
@@ -108,6 +111,28 @@ def test_publish_marts_overwrites_datasets(spark, inputs, scratch):
         assert spark.read.parquet(f"{scratch}/{name}").count() == total
 
 
+def test_publishing_writes_each_dataset_once(spark, inputs, scratch):
+    checkpoints = Path(urlparse(shared_folder(spark)).path)
+    before = set(checkpoints.glob("rdd-*"))
+    jobs.publish_mart_datasets(spark, inputs, scratch, AS_OF)
+    # Only the counts returned are settled; no dataset is stored a second time on its way.
+    assert len(set(checkpoints.glob("rdd-*")) - before) == 1
+    assert {p.name for p in Path(scratch).iterdir()} == {"Daily", "ThirdParty", "log", "Operation"}
+
+
+def test_published_folder_keeps_its_rows_until_the_new_ones_are_written(spark, scratch):
+    path = f"{scratch}/numbers"
+    publish_folder(spark.range(5), path)
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        publish_folder(broken, path)
+    assert spark.read.parquet(path).count() == 5
+    assert [p.name for p in Path(scratch).iterdir()] == ["numbers"]
+    publish_folder(spark.range(3), path)
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1, 2]
+    assert Path(path, "_SUCCESS").exists()
+
+
 def _with_duplicate_rate(spark, inputs, month):
     from decimal import Decimal
 
